@@ -46,3 +46,15 @@ def calendar_parts(date: Column | str) -> list[Column]:
         F.month(date).cast("int").alias("month"),
         F.dayofmonth(date).cast("int").alias("day"),
     ]
+
+
+def us_date_sql(column: str) -> str:
+    """The same parse as ``parse_us_date`` written as DuckDB SQL, for reference queries."""
+    pattern = "'^\\s*(\\d{1,2})/(\\d{1,2})/(\\d{1,4})(\\D|$)'"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({column}, {pattern}, {i})"
+
+    iso = f"lpad({part(3)}, 4, '0') || '-' || lpad({part(1)}, 2, '0') || '-' || lpad({part(2)}, 2, '0')"
+    return (f"CASE WHEN regexp_matches({part(3)}, '[1-9]') "
+            f"THEN CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE) END")

@@ -141,7 +141,7 @@ def supplier_catalog_summary(
     ).join(sold.withColumn("_sold", F.lit(1)), "product_key", "left")
     catalog = products.groupBy("supplier_key").agg(
         F.count(F.lit(1)).alias("products"),
-        F.avg("price").cast("double").alias("catalog_avg_price"),
+        F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("catalog_avg_price"),
         F.count("_sold").alias("sold_products"),
     )
     weighted = mart_suppliers.select("supplier_key", F.col("avg_product_price").alias("sales_avg_price"))
@@ -330,3 +330,108 @@ def mart_time_from(monthly: DataFrame) -> DataFrame:
         F.col("revenue_exact").cast("double").alias("revenue"),
         per_order_average("revenue_exact", "orders").alias("avg_order"),
     )
+
+
+# Reference SQL (DuckDB) for the exact reports above, without the pre-aggregation.
+
+COUNTRY_YEAR_REVENUE_SQL = """
+SELECT c.country, CAST(d.year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY c.country, d.year
+"""
+
+CUSTOMER_RFM_SQL = """
+WITH j AS (
+  SELECT f.customer_key, c.customer_email, d.full_date, f.sale_total_price
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+  JOIN dim_date d ON f.date_key = d.date_key)
+SELECT customer_key, customer_email, max(full_date) AS last_purchase,
+       CAST(date_diff('day', max(full_date), (SELECT max(full_date) FROM j)) AS INTEGER) AS recency_days,
+       CAST(count(*) AS BIGINT) AS frequency, CAST(sum(sale_total_price) AS DOUBLE) AS monetary
+FROM j GROUP BY customer_key, customer_email
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT f.customer_key, d.year * 12 + d.month - 1 AS mi
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+  JOIN dim_date d ON f.date_key = d.date_key),
+co AS (SELECT customer_key, min(mi) AS ci FROM m GROUP BY customer_key),
+sz AS (SELECT ci, count(*) AS cohort_size FROM co GROUP BY ci)
+SELECT CAST(co.ci // 12 AS INTEGER) AS cohort_year, CAST(co.ci % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(m.mi - co.ci AS INTEGER) AS months_since, CAST(count(*) AS BIGINT) AS active,
+       CAST(any_value(sz.cohort_size) AS BIGINT) AS cohort_size
+FROM m JOIN co ON m.customer_key = co.customer_key JOIN sz ON sz.ci = co.ci
+GROUP BY co.ci, m.mi - co.ci
+"""
+
+STORE_MONTHLY_REVENUE_SQL = """
+SELECT s.store_key, s.store_name, CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY s.store_key, s.store_name, d.year, d.month
+"""
+
+CATEGORY_QUARTER_REVENUE_SQL = """
+WITH g AS (
+  SELECT p.category, d.year, d.quarter, CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+         CAST(sum(f.sale_quantity) AS BIGINT) AS qty
+  FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_date d ON f.date_key = d.date_key
+  GROUP BY p.category, d.year, d.quarter)
+SELECT category, CAST(year AS INTEGER) AS year, CAST(quarter AS INTEGER) AS quarter, revenue, qty,
+       CASE WHEN sum(revenue) OVER (PARTITION BY year, quarter) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY year, quarter) END AS share
+FROM g
+"""
+
+EXPIRED_PRODUCT_SALES_SQL = """
+SELECT p.product_key, p.product_name, p.expiry_date, CAST(count(*) AS BIGINT) AS expired_sales,
+       min(d.full_date) AS first_expired_sale, CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+JOIN dim_date d ON f.date_key = d.date_key
+WHERE p.expiry_date IS NOT NULL AND p.expiry_date < d.full_date
+GROUP BY p.product_key, p.product_name, p.expiry_date
+"""
+
+STORES_SHARING_NAMES_SQL = """
+SELECT store_name, CAST(count(*) AS BIGINT) AS stores,
+       list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL))) AS cities
+FROM dim_store WHERE store_name IS NOT NULL
+GROUP BY store_name HAVING count(*) >= 2
+"""
+
+SALES_ENRICHED_SQL = """
+SELECT f.sales_key, d.full_date, c.customer_email, c.country AS customer_country,
+       s.store_name, s.country AS store_country, p.product_name, p.category, p.price,
+       su.supplier_name, f.sale_quantity, f.sale_total_price
+FROM fact_sales f
+LEFT JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+LEFT JOIN dim_store s ON f.store_key = s.store_key
+LEFT JOIN dim_product p ON f.product_key = p.product_key
+LEFT JOIN dim_supplier su ON p.supplier_key = su.supplier_key
+"""
+
+
+def _supplier_catalog_summary_sql() -> str:
+    from salesmart.plans.marts import MART_SUPPLIERS_SQL
+
+    return f"""
+SELECT s.supplier_key, s.supplier_name,
+       CAST(count(p.product_key) AS BIGINT) AS products,
+       CAST(sum(p.price) AS DOUBLE) / nullif(count(p.price), 0) AS catalog_avg_price,
+       CAST(count(p.product_key) FILTER (WHERE p.product_key IN (SELECT product_key FROM fact_sales))
+            AS BIGINT) AS sold_products,
+       any_value(ms.avg_product_price) AS sales_avg_price
+FROM dim_supplier s
+LEFT JOIN dim_product p ON p.supplier_key = s.supplier_key
+LEFT JOIN ({MART_SUPPLIERS_SQL}) ms ON ms.supplier_key = s.supplier_key
+GROUP BY s.supplier_key, s.supplier_name
+"""
+
+
+SUPPLIER_CATALOG_SUMMARY_SQL = _supplier_catalog_summary_sql()

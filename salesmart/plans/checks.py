@@ -146,3 +146,64 @@ def mart_reconciliation(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
         F.col("fact_exact").cast("double").alias("fact_revenue"),
         (F.col("fact_exact") - F.col("mart_exact")).cast("double").alias("missing_revenue"),
     )
+
+
+# Reference SQL (DuckDB) for the checks.
+
+def _key_report_sql() -> str:
+    parts = [
+        f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_keys,
+       CAST((SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1))
+            AS BIGINT) AS repeated_keys
+FROM {t}"""
+        for t, k in STAR_KEYS.items()
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, null_keys = 0 AND repeated_keys = 0 AS ok FROM ({body}) r"
+
+
+CHECK_STAR_KEYS_SQL = _key_report_sql()
+
+LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ("sale_records", "fact_sales", "dim_customer", "dim_product")
+)
+
+ORPHAN_FACT_KEYS_SQL = """
+SELECT 'customer' AS dimension, CAST(count(*) AS BIGINT) AS fact_rows, CAST(sum(sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_key = f.customer_key)
+UNION ALL
+SELECT 'seller', count(*), CAST(sum(sale_total_price) AS DOUBLE)
+FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_seller d WHERE d.seller_key = f.seller_key)
+UNION ALL
+SELECT 'store', count(*), CAST(sum(sale_total_price) AS DOUBLE)
+FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_store d WHERE d.store_key = f.store_key)
+UNION ALL
+SELECT 'product', count(*), CAST(sum(sale_total_price) AS DOUBLE)
+FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_key = f.product_key)
+UNION ALL
+SELECT 'date', count(*), CAST(sum(sale_total_price) AS DOUBLE)
+FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)
+UNION ALL
+SELECT 'supplier', count(*), CAST(sum(f.sale_total_price) AS DOUBLE)
+FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key
+WHERE NOT EXISTS (SELECT 1 FROM dim_supplier s WHERE s.supplier_key = p.supplier_key)
+"""
+
+
+def _mart_reconciliation_sql() -> str:
+    from salesmart.plans.marts import SIX_MARTS_SQL
+
+    totals = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart_name, sum(CAST(revenue AS DECIMAL(38,2))) AS mart_exact FROM ({sql}) m_{i}"
+        for i, (name, sql) in enumerate(SIX_MARTS_SQL.items())
+    )
+    return f"""
+SELECT mart_name, CAST(mart_exact AS DOUBLE) AS mart_revenue, CAST(fact_exact AS DOUBLE) AS fact_revenue,
+       CAST(fact_exact - mart_exact AS DOUBLE) AS missing_revenue
+FROM ({totals}) t, (SELECT sum(sale_total_price) AS fact_exact FROM fact_sales) ft
+"""
+
+
+MART_RECONCILIATION_SQL = _mart_reconciliation_sql()

@@ -191,3 +191,105 @@ def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB or Spark SQL over tables registered under their names), used by the
+# tests to check the DataFrame plans above.  Each states what the mart returns, without the
+# pre-aggregation.
+
+MART_PRODUCTS_SQL = """
+SELECT p.product_key, p.product_name, p.category,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CAST(sum(f.sale_quantity) AS BIGINT) AS qty,
+       CAST(p.rating AS DOUBLE) AS avg_rating,
+       CAST(p.reviews AS BIGINT) AS reviews
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY p.product_key, p.product_name, p.category, p.rating, p.reviews
+"""
+
+MART_CUSTOMERS_SQL = """
+SELECT c.customer_key, c.customer_email, c.country,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(f.sale_total_price) AS DOUBLE) / count(*) AS avg_check
+FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+GROUP BY c.customer_key, c.customer_email, c.country
+"""
+
+MART_TIME_SQL = """
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CAST(sum(f.sale_total_price) AS DOUBLE) / count(*) AS avg_order
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.year, d.month
+"""
+
+MART_STORES_SQL = """
+SELECT s.store_key, s.store_name, s.city, s.country,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CAST(sum(f.sale_total_price) AS DOUBLE) / count(*) AS avg_check
+FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key
+GROUP BY s.store_key, s.store_name, s.city, s.country
+"""
+
+# The price mean is rounded half-up to six places in integer arithmetic, which is exact for
+# non-negative two-place prices in both engines.
+MART_SUPPLIERS_SQL = """
+SELECT s.supplier_key, s.supplier_name, s.country,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CASE WHEN count(p.price) > 0 THEN
+         CAST((20000 * CAST(sum(p.price) * 100 AS BIGINT) + count(p.price)) // (2 * count(p.price)) AS DOUBLE)
+         / 1000000
+       END AS avg_product_price
+FROM fact_sales f
+JOIN dim_product p ON f.product_key = p.product_key
+JOIN dim_supplier s ON p.supplier_key = s.supplier_key
+GROUP BY s.supplier_key, s.supplier_name, s.country
+"""
+
+MART_QUALITY_SQL = """
+SELECT p.product_key, p.product_name,
+       CAST(p.rating AS DOUBLE) AS rating, CAST(p.reviews AS BIGINT) AS reviews,
+       CAST(sum(f.sale_quantity) AS BIGINT) AS qty,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY p.product_key, p.product_name, p.rating, p.reviews
+"""
+
+MART_SELLERS_SQL = """
+SELECT s.seller_key, s.seller_email, s.country,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+       CAST(sum(f.sale_total_price) AS DOUBLE) / count(*) AS avg_check
+FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_key
+GROUP BY s.seller_key, s.seller_email, s.country
+"""
+
+MART_CUSTOMERS_STRICT_SQL = """
+SELECT customer_key, coalesce(customer_email, '') AS customer_email, coalesce(country, '') AS country,
+       coalesce(revenue, 0) AS revenue, coalesce(orders, 0) AS orders, coalesce(avg_check, 0) AS avg_check
+FROM (""" + MART_CUSTOMERS_SQL + """) m
+"""
+
+
+def _mart_totals_sql(marts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS revenue FROM ({sql}) m_{i}"
+        for i, (name, sql) in enumerate(marts.items())
+    )
+
+
+SIX_MARTS_SQL = {
+    "mart_products": MART_PRODUCTS_SQL,
+    "mart_customers": MART_CUSTOMERS_SQL,
+    "mart_time": MART_TIME_SQL,
+    "mart_stores": MART_STORES_SQL,
+    "mart_suppliers": MART_SUPPLIERS_SQL,
+    "mart_quality": MART_QUALITY_SQL,
+}
+
+# Rows and revenue per mart, as the mart build reports them.
+MART_TOTALS_SQL = _mart_totals_sql(SIX_MARTS_SQL)

@@ -66,3 +66,44 @@ def store_rank_in_country(mart_stores: DataFrame) -> DataFrame:
         "store_key", "store_name", "country", "revenue",
         F.rank().over(by_country).cast("int").alias("rank"),
     )
+
+
+# Reference SQL for the reports, over the marts' reference SQL.
+
+def _top_sql(mart_sql: str, order: str, n: int) -> str:
+    return f"SELECT * FROM ({mart_sql}) m ORDER BY {order} LIMIT {n}"
+
+
+def _reference_sql() -> dict[str, str]:
+    from salesmart.plans.marts import (MART_CUSTOMERS_SQL, MART_PRODUCTS_SQL, MART_QUALITY_SQL,
+                                       MART_STORES_SQL, MART_SUPPLIERS_SQL, MART_TIME_SQL)
+
+    return {
+        "top_products": _top_sql(MART_PRODUCTS_SQL, "revenue DESC NULLS LAST, product_key", 10),
+        "top_customers": _top_sql(MART_CUSTOMERS_SQL, "revenue DESC NULLS LAST, customer_key", 10),
+        "top_stores": _top_sql(MART_STORES_SQL, "revenue DESC NULLS LAST, store_key", 5),
+        "top_suppliers": _top_sql(MART_SUPPLIERS_SQL, "revenue DESC NULLS LAST, supplier_key", 5),
+        "top_rated_products": _top_sql(
+            MART_QUALITY_SQL, "rating DESC NULLS LAST, reviews DESC NULLS LAST, product_key", 10),
+        "monthly_trend": f"SELECT * FROM ({MART_TIME_SQL}) m ORDER BY year, month",
+        "monthly_yoy_growth": f"""
+            SELECT c.year, c.month, c.revenue, p.revenue AS prior_revenue,
+                   CASE WHEN p.revenue <> 0 THEN (c.revenue - p.revenue) / p.revenue END AS growth
+            FROM ({MART_TIME_SQL}) c LEFT JOIN ({MART_TIME_SQL}) p
+              ON p.year = c.year - 1 AND p.month = c.month""",
+        "store_rank_in_country": f"""
+            SELECT store_key, store_name, country, revenue,
+                   CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rank
+            FROM ({MART_STORES_SQL}) m""",
+    }
+
+
+REPORTS_SQL = _reference_sql()
+TOP_PRODUCTS_SQL = REPORTS_SQL["top_products"]
+TOP_CUSTOMERS_SQL = REPORTS_SQL["top_customers"]
+TOP_STORES_SQL = REPORTS_SQL["top_stores"]
+TOP_SUPPLIERS_SQL = REPORTS_SQL["top_suppliers"]
+TOP_RATED_PRODUCTS_SQL = REPORTS_SQL["top_rated_products"]
+MONTHLY_TREND_SQL = REPORTS_SQL["monthly_trend"]
+MONTHLY_YOY_GROWTH_SQL = REPORTS_SQL["monthly_yoy_growth"]
+STORE_RANK_IN_COUNTRY_SQL = REPORTS_SQL["store_rank_in_country"]

@@ -159,3 +159,103 @@ def product_price_drift(staging: DataFrame) -> DataFrame:
         "product_name", "category", "supplier_email", F.col("prices").cast("long").alias("prices"),
         "min_price", "max_price",
     )
+
+
+# Reference SQL (DuckDB) for the staging checks.
+
+def _staging_null_profile_sql() -> str:
+    from salesmart.schemas import STAGING
+
+    parts = []
+    for i, f in enumerate(STAGING.fields):
+        empty = f"count(*) FILTER (WHERE {f.name} = '')" if f.dataType.typeName() == "string" else "0"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, {i + 1} AS position, CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS null_count, "
+            f"CAST({empty} AS BIGINT) AS empty_count FROM sale_records"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_NULL_PROFILE_SQL = _staging_null_profile_sql()
+
+
+def _repeated_staging_records_sql() -> str:
+    from salesmart.schemas import STAGING
+
+    columns = ", ".join(f.name for f in STAGING.fields)
+    return f"""
+SELECT source_file, id, sale_date, customer_email, sale_total_price, CAST(count(*) AS BIGINT) AS copies
+FROM sale_records GROUP BY {columns} HAVING count(*) > 1
+"""
+
+
+REPEATED_STAGING_RECORDS_SQL = _repeated_staging_records_sql()
+
+
+def _conflicting_customer_attributes_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {a}) + max(CASE WHEN {a} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{a}' END"
+        for a in CUSTOMER_ATTRIBUTES
+    )
+    return f"""
+SELECT customer_email, rows, conflicts FROM (
+  SELECT customer_email, CAST(count(*) AS BIGINT) AS rows,
+         list_filter([{flags}], lambda x: x IS NOT NULL) AS conflicts
+  FROM sale_records WHERE customer_email IS NOT NULL GROUP BY customer_email) t
+WHERE len(conflicts) > 0
+"""
+
+
+CONFLICTING_CUSTOMER_ATTRIBUTES_SQL = _conflicting_customer_attributes_sql()
+
+
+def _unparsed_sale_dates_sql() -> str:
+    from salesmart.functions.dates import us_date_sql
+
+    return f"""
+SELECT sale_date, CAST(count(*) AS BIGINT) AS rows FROM sale_records
+WHERE ({us_date_sql('sale_date')}) IS NULL GROUP BY sale_date
+"""
+
+
+UNPARSED_SALE_DATES_SQL = _unparsed_sale_dates_sql()
+
+
+def _parse_date_texts_sql() -> str:
+    from salesmart.functions.dates import us_date_sql
+
+    texts = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS source_column, {c} AS raw_text FROM sale_records" for c in DATE_TEXT_COLUMNS
+    )
+    return f"""
+SELECT source_column, raw_text, parsed_date,
+       CAST(year(parsed_date) * 10000 + month(parsed_date) * 100 + day(parsed_date) AS INTEGER) AS date_key,
+       rows
+FROM (SELECT source_column, raw_text, {us_date_sql('raw_text')} AS parsed_date,
+             CAST(count(*) AS BIGINT) AS rows
+      FROM ({texts}) t GROUP BY source_column, raw_text) p
+"""
+
+
+PARSE_DATE_TEXTS_SQL = _parse_date_texts_sql()
+
+STAGING_TOTAL_AUDIT_SQL = """
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE sale_total_price IS NULL) AS BIGINT) AS null_totals,
+       CAST(count(*) FILTER (WHERE sale_total_price < 0) AS BIGINT) AS negative_totals,
+       CAST(count(*) FILTER (WHERE sale_total_price IS NOT NULL AND product_price IS NOT NULL
+                             AND sale_quantity IS NOT NULL
+                             AND sale_total_price <> product_price * sale_quantity) AS BIGINT) AS mismatched,
+       CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS total
+FROM sale_records GROUP BY source_file
+"""
+
+PRODUCT_PRICE_DRIFT_SQL = """
+SELECT product_name, coalesce(product_category, '') AS category, coalesce(supplier_email, '') AS supplier_email,
+       CAST(count(DISTINCT product_price) AS BIGINT) AS prices, min(product_price) AS min_price,
+       max(product_price) AS max_price
+FROM sale_records WHERE product_name IS NOT NULL
+GROUP BY product_name, coalesce(product_category, ''), coalesce(product_brand, ''), coalesce(supplier_email, '')
+HAVING count(DISTINCT product_price) >= 2
+"""

@@ -192,3 +192,23 @@ def entity_keys(staging: DataFrame) -> DataFrame:
     ])
     keys = staging.select(F.inline(pairs)).distinct()
     return keys.select("entity", "natural_key", F.xxhash64("natural_key").alias("surrogate_key"))
+
+
+def _star_row_counts_sql() -> str:
+    from salesmart.functions.dates import us_date_sql
+
+    product_key = ("coalesce(product_name, '') || '||' || coalesce(product_category, '') || '||' || "
+                   "coalesce(product_brand, '') || '||' || coalesce(supplier_email, '')")
+    return f"""
+SELECT 'dim_customer' AS table_name, CAST(count(DISTINCT customer_email) AS BIGINT) AS row_count FROM sale_records
+UNION ALL SELECT 'dim_seller', count(DISTINCT seller_email) FROM sale_records
+UNION ALL SELECT 'dim_store', count(DISTINCT store_email) FROM sale_records
+UNION ALL SELECT 'dim_supplier', count(DISTINCT supplier_email) FROM sale_records
+UNION ALL SELECT 'dim_product', count(DISTINCT {product_key}) FROM sale_records WHERE product_name IS NOT NULL
+UNION ALL SELECT 'dim_date', count(DISTINCT {us_date_sql('sale_date')}) FROM sale_records
+UNION ALL SELECT 'fact_sales', count(*) FROM sale_records WHERE ({us_date_sql('sale_date')}) IS NOT NULL
+"""
+
+
+# Rows per star table built from staging (DuckDB reference SQL; hashes are not needed to count).
+STAR_ROW_COUNTS_SQL = _star_row_counts_sql()

@@ -1,0 +1,74 @@
+"""Every job with reference SQL returns the same rows as that SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from salesmart import jobs
+from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
+from tests.compare import assert_same_rows
+
+UNORDERED = {
+    "build_star": (jobs.build_star, star.STAR_ROW_COUNTS_SQL),
+    "mart_products": (jobs.mart_products, marts.MART_PRODUCTS_SQL),
+    "mart_customers": (jobs.mart_customers, marts.MART_CUSTOMERS_SQL),
+    "mart_time": (jobs.mart_time, marts.MART_TIME_SQL),
+    "mart_stores": (jobs.mart_stores, marts.MART_STORES_SQL),
+    "mart_suppliers": (jobs.mart_suppliers, marts.MART_SUPPLIERS_SQL),
+    "mart_quality": (jobs.mart_quality, marts.MART_QUALITY_SQL),
+    "mart_sellers": (jobs.mart_sellers, marts.MART_SELLERS_SQL),
+    "mart_customers_strict": (jobs.mart_customers_strict, marts.MART_CUSTOMERS_STRICT_SQL),
+    "build_marts": (jobs.build_marts, marts.MART_TOTALS_SQL),
+    "monthly_yoy_growth": (jobs.monthly_yoy_growth, reports.MONTHLY_YOY_GROWTH_SQL),
+    "store_rank_in_country": (jobs.store_rank_in_country, reports.STORE_RANK_IN_COUNTRY_SQL),
+    "country_year_revenue": (jobs.country_year_revenue, analytics.COUNTRY_YEAR_REVENUE_SQL),
+    "customer_rfm": (jobs.customer_rfm, analytics.CUSTOMER_RFM_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
+    "store_monthly_revenue": (jobs.store_monthly_revenue, analytics.STORE_MONTHLY_REVENUE_SQL),
+    "category_quarter_revenue": (jobs.category_quarter_revenue, analytics.CATEGORY_QUARTER_REVENUE_SQL),
+    "expired_product_sales": (jobs.expired_product_sales, analytics.EXPIRED_PRODUCT_SALES_SQL),
+    "supplier_catalog_summary": (jobs.supplier_catalog_summary, analytics.SUPPLIER_CATALOG_SUMMARY_SQL),
+    "stores_sharing_names": (jobs.stores_sharing_names, analytics.STORES_SHARING_NAMES_SQL),
+    "sales_enriched": (jobs.sales_enriched, analytics.SALES_ENRICHED_SQL),
+    "check_star_keys": (jobs.check_star_keys, checks.CHECK_STAR_KEYS_SQL),
+    "layer_row_counts": (jobs.layer_row_counts, checks.LAYER_ROW_COUNTS_SQL),
+    "orphan_fact_keys": (jobs.orphan_fact_keys, checks.ORPHAN_FACT_KEYS_SQL),
+    "mart_reconciliation": (jobs.mart_reconciliation, checks.MART_RECONCILIATION_SQL),
+    "staging_null_profile": (jobs.staging_null_profile, staging_audit.STAGING_NULL_PROFILE_SQL),
+    "repeated_staging_records": (jobs.repeated_staging_records, staging_audit.REPEATED_STAGING_RECORDS_SQL),
+    "conflicting_customer_attributes": (jobs.conflicting_customer_attributes,
+                                        staging_audit.CONFLICTING_CUSTOMER_ATTRIBUTES_SQL),
+    "unparsed_sale_dates": (jobs.unparsed_sale_dates, staging_audit.UNPARSED_SALE_DATES_SQL),
+    "parse_date_texts": (jobs.parse_date_texts, staging_audit.PARSE_DATE_TEXTS_SQL),
+    "staging_total_audit": (jobs.staging_total_audit, staging_audit.STAGING_TOTAL_AUDIT_SQL),
+    "product_price_drift": (jobs.product_price_drift, staging_audit.PRODUCT_PRICE_DRIFT_SQL),
+}
+
+ORDERED = {
+    "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL),
+    "top_customers": (jobs.top_customers, reports.TOP_CUSTOMERS_SQL),
+    "top_stores": (jobs.top_stores, reports.TOP_STORES_SQL),
+    "top_suppliers": (jobs.top_suppliers, reports.TOP_SUPPLIERS_SQL),
+    "top_rated_products": (jobs.top_rated_products, reports.TOP_RATED_PRODUCTS_SQL),
+    "monthly_trend": (jobs.monthly_trend, reports.MONTHLY_TREND_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(UNORDERED))
+def test_matches_reference_sql(spark, sf_medium, name):
+    job, sql = UNORDERED[name]
+    assert_same_rows(job(spark, sf_medium), sf_medium, sql)
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_report_order_matches_reference_sql(spark, sf_medium, name):
+    job, sql = ORDERED[name]
+    assert_same_rows(job(spark, sf_medium), sf_medium, sql, ordered=True)
+
+
+@pytest.mark.parametrize("name", ["mart_customers", "mart_suppliers", "staging_null_profile",
+                                  "repeated_staging_records", "conflicting_customer_attributes",
+                                  "parse_date_texts", "orphan_fact_keys", "check_star_keys"])
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    job, sql = UNORDERED[name]
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
 from salesmart.plans import refresh
-from salesmart.schemas import STAGING, STAR_SCHEMAS
+from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
+from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
 from salesmart.sources.tables import output_root, read_table
 
@@ -286,6 +287,31 @@ def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_audit.product_price_drift(_staging(spark, tables_dir))
 
 
+# CSV exports ------------------------------------------------------------------------------
+
+def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sale_csv_files").select("file_name", "body")
+
+
+def reload_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-or-nothing CSV load into staging; fails, leaving staging untouched, on any bad record."""
+    root = f"{output_root(spark)}/loaded"
+    path = csv_exports.reload_staging(spark, _exports(spark, tables_dir), root)
+    return spark.read.schema(LOADED_STAGING).parquet(path)
+
+
+def load_staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV load that quarantines bad records; returns the loaded staging rows."""
+    root = f"{output_root(spark)}/quarantined"
+    staging_path, _ = csv_exports.load_with_quarantine(spark, _exports(spark, tables_dir), root)
+    return spark.read.schema(LOADED_STAGING).parquet(staging_path)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV exports to staging (with quarantine) to star to marts; rows and revenue per mart."""
+    return refresh.end_to_end_refresh(spark, _exports(spark, tables_dir), f"{output_root(spark)}/end_to_end")
+
+
 # Refresh chains ---------------------------------------------------------------------------
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

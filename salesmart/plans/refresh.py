@@ -73,3 +73,17 @@ def with_load_columns(staging: DataFrame) -> DataFrame:
     if "source_file" not in staging.columns:
         staging = staging.withColumn("source_file", F.lit(None).cast("string"))
     return staging
+
+
+def end_to_end_refresh(spark: SparkSession, exports: DataFrame, out_root: str) -> DataFrame:
+    """Raw CSV exports to published marts: quarantining load, star build, mart build.
+
+    Each layer is written and the next one is built from the written table.
+    Returns rows and revenue per mart.
+    """
+    from salesmart.schemas import LOADED_STAGING
+    from salesmart.sources.csv_exports import load_with_quarantine
+
+    staging_path, _ = load_with_quarantine(spark, exports, out_root)
+    staging = spark.read.schema(LOADED_STAGING).parquet(staging_path)
+    return nightly_refresh(spark, staging, out_root)

@@ -15,7 +15,8 @@ from salesmart.plans import refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
-from salesmart.sources.tables import output_root, read_table
+from salesmart.sources.tables import output_root, read_table, table_path
+from salesmart.streaming import records as records_stream
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,6 +313,40 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, _exports(spark, tables_dir), f"{output_root(spark)}/end_to_end")
 
 
+# Streaming jobs over the sale-record feed -------------------------------------------------
+
+def _records(tables_dir: str) -> str:
+    return table_path(tables_dir, "sale_records")
+
+
+def stream_staging_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_staging_ingest(spark, _records(tables_dir))
+
+
+def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_fact_append(spark, _records(tables_dir))
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_monthly_revenue(spark, _records(tables_dir))
+
+
+def stream_store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_store_daily_revenue(spark, _records(tables_dir))
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_late_arrivals(spark, _records(tables_dir))
+
+
+def stream_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_new_customers(spark, _records(tables_dir))
+
+
+def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records_stream.run_top_products(spark, _records(tables_dir))
+
+
 # Refresh chains ---------------------------------------------------------------------------
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

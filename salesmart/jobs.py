@@ -280,6 +280,10 @@ def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_audit.customer_email_variants(_staging(spark, tables_dir))
 
 
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging_audit.customer_identity_clusters(_staging(spark, tables_dir))
+
+
 def staging_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_audit.staging_total_audit(_staging(spark, tables_dir))
 

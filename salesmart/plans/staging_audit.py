@@ -259,3 +259,34 @@ FROM sale_records WHERE product_name IS NOT NULL
 GROUP BY product_name, coalesce(product_category, ''), coalesce(product_brand, ''), coalesce(supplier_email, '')
 HAVING count(DISTINCT product_price) >= 2
 """
+
+
+def customer_identity_clusters(staging: DataFrame) -> DataFrame:
+    """Customer emails grouped into people, transitively.
+
+    Two emails belong together when they are equal once trimmed and lower-cased,
+    or when some row of each has the same first name, last name and non-empty
+    postal code.  Each email gets the smallest email of its cluster as the
+    cluster id, and the cluster's size.
+    """
+    from salesmart.operators.components import connected_components
+
+    emails = staging.where(F.col("customer_email").isNotNull() & (F.col("customer_email") != ""))
+    by_spelling = emails.select(
+        F.col("customer_email").alias("node"),
+        F.concat(F.lit("email:"), normalize_email(F.col("customer_email"))).alias("group"),
+    )
+    by_person = emails.where(
+        F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
+        & F.col("customer_postal_code").isNotNull() & (F.col("customer_postal_code") != "")
+    ).select(
+        F.col("customer_email").alias("node"),
+        F.concat_ws("\u0000", F.lit("person:"), "customer_first_name", "customer_last_name",
+                    "customer_postal_code").alias("group"),
+    )
+    components = connected_components(by_spelling.unionByName(by_person))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("customer_email"), F.col("component").alias("cluster_id"),
+        F.col("cluster_size").cast("long").alias("cluster_size"),
+    )

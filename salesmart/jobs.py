@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
-from salesmart.plans import refresh
+from salesmart.plans import merge, refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
-from salesmart.sources.tables import output_root, read_table, table_path
+from salesmart.sources.tables import location_tag, output_root, read_table, table_path
 from salesmart.streaming import records as records_stream
 
 
@@ -317,6 +317,19 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, _exports(spark, tables_dir), f"{output_root(spark)}/end_to_end")
 
 
+# Incremental merge ------------------------------------------------------------------------
+
+def merge_batch_into_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all of staging, as one batch, into the warehouse star; returns the merged customer dimension.
+
+    The maintained star lives under the output root; before the first merge it
+    starts from the star tables in ``tables_dir``.  A rerun adds nothing twice.
+    """
+    star_root = f"{output_root(spark)}/merged_star/{location_tag(tables_dir)}"
+    merge.merge_batch(spark, _staging(spark, tables_dir), tables_dir, star_root)
+    return spark.read.schema(STAR_SCHEMAS["dim_customer"]).parquet(table_path(star_root, "dim_customer"))
+
+
 # Streaming jobs over the sale-record feed -------------------------------------------------
 
 def _records(tables_dir: str) -> str:

@@ -87,3 +87,40 @@ def end_to_end_refresh(spark: SparkSession, exports: DataFrame, out_root: str) -
     staging_path, _ = load_with_quarantine(spark, exports, out_root)
     staging = spark.read.schema(LOADED_STAGING).parquet(staging_path)
     return nightly_refresh(spark, staging, out_root)
+
+
+def _nightly_refresh_sql() -> str:
+    from salesmart.functions.dates import us_date_sql
+
+    product = ("coalesce(product_name, '') || '||' || coalesce(product_category, '') || '||' || "
+               "coalesce(product_brand, '') || '||' || coalesce(supplier_email, '')")
+    return f"""
+WITH f AS (
+  SELECT *, {us_date_sql('sale_date')} AS d, {product} AS product_nk FROM sale_records),
+fact AS (SELECT * FROM f WHERE d IS NOT NULL),
+products AS (SELECT DISTINCT product_nk FROM f WHERE product_name IS NOT NULL),
+customers AS (SELECT DISTINCT customer_email FROM sale_records WHERE customer_email IS NOT NULL),
+stores AS (SELECT DISTINCT store_email FROM sale_records WHERE store_email IS NOT NULL),
+suppliers AS (SELECT DISTINCT supplier_email FROM sale_records WHERE supplier_email IS NOT NULL),
+per_product AS (SELECT product_nk, any_value(coalesce(supplier_email, '')) AS supplier,
+                       sum(sale_total_price) AS r FROM fact WHERE product_nk IN (SELECT product_nk FROM products)
+                GROUP BY product_nk),
+per_customer AS (SELECT coalesce(customer_email, '') AS k, sum(sale_total_price) AS r FROM fact
+                 WHERE coalesce(customer_email, '') IN (SELECT customer_email FROM customers) GROUP BY 1),
+per_month AS (SELECT year(d) AS y, month(d) AS m, sum(sale_total_price) AS r FROM fact GROUP BY 1, 2),
+per_store AS (SELECT coalesce(store_email, '') AS k, sum(sale_total_price) AS r FROM fact
+              WHERE coalesce(store_email, '') IN (SELECT store_email FROM stores) GROUP BY 1),
+per_supplier AS (SELECT supplier AS k, sum(r) AS r FROM per_product
+                 WHERE supplier IN (SELECT supplier_email FROM suppliers) GROUP BY 1)
+SELECT 'mart_products' AS mart_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) AS revenue FROM per_product
+UNION ALL SELECT 'mart_customers', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) FROM per_customer
+UNION ALL SELECT 'mart_time', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) FROM per_month
+UNION ALL SELECT 'mart_stores', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) FROM per_store
+UNION ALL SELECT 'mart_suppliers', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) FROM per_supplier
+UNION ALL SELECT 'mart_quality', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DECIMAL(38,2))) AS DOUBLE) FROM per_product
+"""
+
+
+# Rows and revenue per mart after a refresh from staging (DuckDB reference SQL on natural keys).
+NIGHTLY_REFRESH_SQL = _nightly_refresh_sql()

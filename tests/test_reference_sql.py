@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
+from salesmart.plans import analytics, checks, marts, refresh, reports, staging_audit, star
 from tests.compare import assert_same_rows
 
 UNORDERED = {
     "build_star": (jobs.build_star, star.STAR_ROW_COUNTS_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
     "mart_products": (jobs.mart_products, marts.MART_PRODUCTS_SQL),
     "mart_customers": (jobs.mart_customers, marts.MART_CUSTOMERS_SQL),
     "mart_time": (jobs.mart_time, marts.MART_TIME_SQL),
@@ -66,7 +67,7 @@ def test_report_order_matches_reference_sql(spark, sf_medium, name):
     assert_same_rows(job(spark, sf_medium), sf_medium, sql, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["mart_customers", "mart_suppliers", "staging_null_profile",
+@pytest.mark.parametrize("name", ["mart_customers", "mart_suppliers", "staging_null_profile", "nightly_refresh",
                                   "repeated_staging_records", "conflicting_customer_attributes",
                                   "parse_date_texts", "orphan_fact_keys", "check_star_keys"])
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):

@@ -31,7 +31,7 @@ def _star(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build one star table from staging, check its key, write it, and return the written table."""
-    built = star.build_star(_staging(spark, tables_dir))[name]
+    built = star.BUILDERS[name](_staging(spark, tables_dir))
     checks.require_valid_keys({name: built})
     root = f"{output_root(spark)}/star"
     return spark.read.parquet(write_table(built, root, name))

@@ -136,10 +136,8 @@ def mart_reconciliation(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
         .select(F.lit(name).alias("mart_name"), "mart_exact")
         for name, df in marts.items()
     ])
-    # fact_total is one row: joining on a constant broadcasts it.
-    joined = totals.withColumn("_one", F.lit(1)).join(
-        F.broadcast(fact_total.withColumn("_one", F.lit(1))), "_one"
-    )
+    # The fact total is a scalar subquery, computed once and inlined.
+    joined = totals.withColumn("fact_exact", fact_total.scalar())
     return joined.select(
         "mart_name",
         F.col("mart_exact").cast("double").alias("mart_revenue"),

@@ -31,24 +31,51 @@ def sales_by(fact: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per (year, month) of joined dates: exact revenue, units and rows.
+# The fact keys the marts aggregate by, with the dimension each belongs to.
+MART_FACT_KEYS = (("product", "product_key"), ("customer", "customer_key"), ("date", "date_key"),
+                  ("store", "store_key"))
 
-    The fact is first combined per date key; the calendar is bounded (one row
-    per day), so it is broadcast.
+
+def fact_rollup(fact: DataFrame, keys=MART_FACT_KEYS) -> DataFrame:
+    """Per (dimension, key): exact revenue, units and rows, for several fact keys in one scan.
+
+    Each fact row is expanded into one row per key and combined map-side, so
+    the fact is read once for all marts and only one row per key and task is
+    shuffled.
     """
-    daily = sales_by(fact, "date_key")
-    calendar = bounded_broadcast(dim_date.select("date_key", "year", "month"))
-    return daily.join(calendar, "date_key").groupBy("year", "month").agg(
+    pairs = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(col).cast("long").alias("key"))
+                      for dim, col in keys])
+    expanded = fact.select(F.inline(pairs), "sale_total_price", "sale_quantity")
+    return sales_by(expanded, "dimension", "key")
+
+
+def rollup_part(rollup: DataFrame, dimension: str, key: str) -> DataFrame:
+    """The per-key sales of one dimension out of a ``fact_rollup``."""
+    return rollup.where(F.col("dimension") == dimension).select(
+        F.col("key").alias(key), "revenue_exact", "qty", "orders")
+
+
+def _calendar_months(per_date: DataFrame, dim_date: DataFrame) -> DataFrame:
+    calendar = bounded_broadcast(dim_date.select(F.col("date_key").cast("long").alias("date_key"), "year", "month"))
+    return per_date.withColumn("date_key", F.col("date_key").cast("long")).join(calendar, "date_key").groupBy(
+        "year", "month"
+    ).agg(
         F.sum("revenue_exact").alias("revenue_exact"),
         F.sum("qty").alias("qty"),
         F.sum("orders").alias("orders"),
     )
 
 
-def mart_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Sales per product: revenue, units sold, rating and review count."""
-    per_product = sales_by(fact, "product_key")
+def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per (year, month) of joined dates: exact revenue, units and rows.
+
+    The fact is first combined per date key; the calendar is bounded (one row
+    per day), so it is broadcast.
+    """
+    return _calendar_months(sales_by(fact, "date_key"), dim_date)
+
+
+def products_from(per_product: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = dim_product.select("product_key", "product_name", "category", "rating", "reviews")
     return per_product.join(products, "product_key").select(
         "product_key", "product_name", "category",
@@ -59,9 +86,12 @@ def mart_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
-def mart_customers(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Sales per customer: revenue, orders and average check."""
-    per_customer = sales_by(fact, "customer_key")
+def mart_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Sales per product: revenue, units sold, rating and review count."""
+    return products_from(sales_by(fact, "product_key"), dim_product)
+
+
+def customers_from(per_customer: DataFrame, dim_customer: DataFrame) -> DataFrame:
     customers = dim_customer.select("customer_key", "customer_email", "country")
     return per_customer.join(customers, "customer_key").select(
         "customer_key", "customer_email", "country",
@@ -71,9 +101,13 @@ def mart_customers(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def mart_time(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Sales per calendar month: orders, revenue and average order value."""
-    monthly = sales_by_month(fact, dim_date)
+def mart_customers(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Sales per customer: revenue, orders and average check."""
+    return customers_from(sales_by(fact, "customer_key"), dim_customer)
+
+
+def time_from(per_date: DataFrame, dim_date: DataFrame) -> DataFrame:
+    monthly = _calendar_months(per_date, dim_date)
     return monthly.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
@@ -83,9 +117,12 @@ def mart_time(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def mart_stores(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Sales per store (several stores share a name, so the key is the store)."""
-    per_store = sales_by(fact, "store_key")
+def mart_time(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales per calendar month: orders, revenue and average order value."""
+    return time_from(sales_by(fact, "date_key"), dim_date)
+
+
+def stores_from(per_store: DataFrame, dim_store: DataFrame) -> DataFrame:
     stores = dim_store.select("store_key", "store_name", "city", "country")
     return per_store.join(stores, "store_key").select(
         "store_key", "store_name", "city", "country",
@@ -95,13 +132,17 @@ def mart_stores(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     )
 
 
-def supplier_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def mart_stores(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Sales per store (several stores share a name, so the key is the store)."""
+    return stores_from(sales_by(fact, "store_key"), dim_store)
+
+
+def supplier_sales(per_product: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per product supplier key: exact revenue and the price weighted by sales rows.
 
     ``price_total`` sums the product price once per sale with a non-NULL price,
     ``priced_rows`` counts those sales; their ratio is the sales-weighted mean.
     """
-    per_product = sales_by(fact, "product_key")
     products = dim_product.select("product_key", "supplier_key", "price")
     joined = per_product.join(products, "product_key")
     return joined.groupBy("supplier_key").agg(
@@ -111,9 +152,8 @@ def supplier_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
-def mart_suppliers(fact: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Sales per supplier, reached through the product: revenue and sales-weighted price."""
-    per_supplier = supplier_sales(fact, dim_product)
+def suppliers_from(per_product: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    per_supplier = supplier_sales(per_product, dim_product)
     suppliers = dim_supplier.select("supplier_key", "supplier_name", "country")
     return per_supplier.join(suppliers, "supplier_key").select(
         "supplier_key", "supplier_name", "country",
@@ -123,9 +163,12 @@ def mart_suppliers(fact: DataFrame, dim_product: DataFrame, dim_supplier: DataFr
     )
 
 
-def mart_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Each sold product's rating and review count with its units and revenue."""
-    per_product = sales_by(fact, "product_key")
+def mart_suppliers(fact: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """Sales per supplier, reached through the product: revenue and sales-weighted price."""
+    return suppliers_from(sales_by(fact, "product_key"), dim_product, dim_supplier)
+
+
+def quality_from(per_product: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = dim_product.select("product_key", "product_name", "rating", "reviews")
     return per_product.join(products, "product_key").select(
         "product_key", "product_name",
@@ -136,6 +179,11 @@ def mart_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def mart_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Each sold product's rating and review count with its units and revenue."""
+    return quality_from(sales_by(fact, "product_key"), dim_product)
+
+
 def mart_sellers(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Sales per seller: orders, revenue and average check."""
     per_seller = sales_by(fact, "seller_key")
@@ -161,16 +209,21 @@ def mart_customers_strict(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
     return conform_strict(mart_customers(fact, dim_customer))
 
 
-def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six reporting marts over one star."""
-    fact = star["fact_sales"]
+def build_marts(star: dict[str, DataFrame], rollup: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six reporting marts over one star.
+
+    All six come from one ``fact_rollup`` (one scan of the fact); pass a
+    persisted rollup to share it between the marts' separate writes.
+    """
+    rollup = rollup if rollup is not None else fact_rollup(star["fact_sales"])
+    per_product = rollup_part(rollup, "product", "product_key")
     return {
-        "mart_products": mart_products(fact, star["dim_product"]),
-        "mart_customers": mart_customers(fact, star["dim_customer"]),
-        "mart_time": mart_time(fact, star["dim_date"]),
-        "mart_stores": mart_stores(fact, star["dim_store"]),
-        "mart_suppliers": mart_suppliers(fact, star["dim_product"], star["dim_supplier"]),
-        "mart_quality": mart_quality(fact, star["dim_product"]),
+        "mart_products": products_from(per_product, star["dim_product"]),
+        "mart_customers": customers_from(rollup_part(rollup, "customer", "customer_key"), star["dim_customer"]),
+        "mart_time": time_from(rollup_part(rollup, "date", "date_key"), star["dim_date"]),
+        "mart_stores": stores_from(rollup_part(rollup, "store", "store_key"), star["dim_store"]),
+        "mart_suppliers": suppliers_from(per_product, star["dim_product"], star["dim_supplier"]),
+        "mart_quality": quality_from(per_product, star["dim_product"]),
     }
 
 

@@ -8,6 +8,7 @@ deterministic, so a rerun, or a restart after a stop, writes the same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +34,26 @@ def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
     and leaves every existing table untouched.
     """
     star = star_plans.build_star(staging)
-    require_valid_keys(star)
-    return {name: write_table(star[name], star_root, name) for name in STAR_TABLES}
+    # Dimensions are small next to staging: keep them for the write after the check.  The
+    # fact is a scan with row-wise steps and is cheaper to recompute than to keep.
+    dims = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star.items() if name != "fact_sales"}
+    try:
+        require_valid_keys({**dims, "fact_sales": star["fact_sales"]})
+        return {name: write_table(dims.get(name, star[name]), star_root, name) for name in STAR_TABLES}
+    finally:
+        for df in dims.values():
+            df.unpersist()
 
 
 def publish_marts(star: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
     """Compute the six marts from a star and publish each in its sort-key order."""
-    marts = mart_plans.build_marts(star)
-    return {name: publish_sorted(marts[name], mart_root, name, MART_SORT_KEYS[name]) for name in MART_TABLES}
+    # One scan of the fact for all six marts; the per-key rollup is small and kept for the six writes.
+    rollup = mart_plans.fact_rollup(star["fact_sales"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        marts = mart_plans.build_marts(star, rollup)
+        return {name: publish_sorted(marts[name], mart_root, name, MART_SORT_KEYS[name]) for name in MART_TABLES}
+    finally:
+        rollup.unpersist()
 
 
 def star_summary(spark: SparkSession, star_root: str) -> DataFrame:

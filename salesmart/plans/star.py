@@ -168,15 +168,19 @@ def fact_sales(staging: DataFrame, first_key: int | Column = 0) -> DataFrame:
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables from one staging table."""
-    return {
-        "dim_customer": dim_customer(staging),
-        "dim_seller": dim_seller(staging),
-        "dim_store": dim_store(staging),
-        "dim_supplier": dim_supplier(staging),
-        "dim_product": dim_product(staging),
-        "dim_date": dim_date(staging),
-        "fact_sales": fact_sales(staging),
-    }
+    return {name: build(staging) for name, build in BUILDERS.items()}
+
+
+# The builder of each star table.
+BUILDERS = {
+    "dim_customer": dim_customer,
+    "dim_seller": dim_seller,
+    "dim_store": dim_store,
+    "dim_supplier": dim_supplier,
+    "dim_product": dim_product,
+    "dim_date": dim_date,
+    "fact_sales": fact_sales,
+}
 
 
 def entity_keys(staging: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ kept bipartite, node to group, and labels move across it by minimum-label
 propagation: a group takes the smallest label of its members, a node the
 smallest label of its groups.  Both steps are joins plus ``min`` aggregations,
 which Spark combines map-side, so a very large group costs one partial row per
-task.  The labels are checkpointed every round, cutting lineage in the
-session's checkpoint directory, and the loop ends when no label changes; it
-takes about as many rounds as the graph's diameter.
+task; handing a group's label back to its members broadcasts the labels of the
+few crowded groups instead of shuffling their members to one task.  The labels
+are checkpointed every round, cutting lineage in the session's checkpoint
+directory, and the loop ends when no label changes; it takes about as many
+rounds as the graph's diameter.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.relational import hot_keys, skew_split_join
 from salesmart.sources.tables import checkpoint_root
 
 
@@ -28,9 +31,12 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     checkpoint_root(memberships.sparkSession)
     edges = memberships.select("node", "group").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    # Groups with very many members are found once and joined by broadcast every round.
+    crowded = hot_keys(edges, "group").checkpoint()
     for _ in range(max_rounds):
         group_labels = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("label"))
-        offered = edges.join(group_labels, "group").groupBy("node").agg(F.min("label").alias("offered"))
+        offered = skew_split_join(edges, group_labels, "group", "inner", hot=crowded).groupBy("node").agg(
+            F.min("label").alias("offered"))
         updated = labels.join(offered, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),

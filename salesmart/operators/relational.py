@@ -86,3 +86,45 @@ def null_safe_anti_join(left: DataFrame, right: DataFrame, columns: Sequence[str
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a table whose row count has a fixed bound, such as a calendar."""
     return F.broadcast(df)
+
+
+def hot_keys(big: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows: at most ``1 / min_share`` of them.
+
+    One aggregation of the key column, combined map-side; the total is a scalar subquery.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.where(F.col("_rows") >= F.lit(min_share) * total).select(key)
+
+
+def skew_split_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: DataFrame | None = None,
+    min_share: float = 0.001,
+) -> DataFrame:
+    """Join a large table to a table unique on ``key``, routing hot keys around the shuffle.
+
+    Keys that hold at least ``min_share`` of the large side's rows (``hot``, or
+    found with ``hot_keys``) number at most ``1 / min_share``, so their rows of
+    ``small`` have a proven size bound and are joined by broadcast.  All other
+    rows take Spark's normal join.  Rows with a NULL key cannot match and skip
+    the join, so they never pile up in one task either.  ``big`` is read once
+    per branch, so pass a materialized (checkpointed or scanned) frame.
+
+    ``how`` is ``"inner"`` or ``"left"``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, key, min_share))
+    hot_small = F.broadcast(small.join(hot, key, "left_semi"))
+    keyed = big.where(F.col(key).isNotNull())
+    joined = keyed.join(hot, key, "left_semi").join(hot_small, key, how).unionByName(
+        keyed.join(hot, key, "left_anti").join(small, key, how))
+    if how == "inner":
+        return joined
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields if f.name != key]
+    return joined.unionByName(big.where(F.col(key).isNull()).select("*", *extra))

@@ -181,9 +181,12 @@ def sales_enriched(
     """Every sale with its date, customer, store, product and supplier attributes.
 
     Outer joins keep every sale.  Product and supplier are joined first (a
-    dimension-sized join), so the fact meets each dimension once.  Dimensions
-    that grow with the data are left to Spark's size check and to adaptive
-    skew handling, which splits the hot store and customer keys.
+    dimension-sized join), so the fact meets each dimension once.  The calendar
+    is broadcast.  The other dimensions can grow with the data and are left to
+    Spark's size check; the few keys that hold a large share of the sales (the
+    web shop, the guest checkout) make skewed join partitions, which adaptive
+    execution splits at run time (``spark.sql.adaptive.skewJoin.enabled``).
+    Splitting them by hand would read the fact once per branch and join level.
     """
     products = dim_product.select("product_key", "product_name", "category", "price", "supplier_key").join(
         dim_supplier.select("supplier_key", "supplier_name"), "supplier_key", "left"

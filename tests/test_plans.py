@@ -46,3 +46,20 @@ def test_fact_rows_never_shuffle(spark, sf_small):
 def test_calendar_is_the_only_hinted_broadcast(spark, sf_small):
     plan = jobs.mart_time(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan.lower()
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.relational import skew_split_join
+
+    # One key holds most rows, some keys have no dimension row, some rows have no key.
+    big = spark.range(0, 5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 5 < 3, F.lit(1))
+        .otherwise(F.col("id") % 40).alias("k"), F.col("id").alias("v"))
+    small = spark.range(0, 30).select(F.col("id").alias("k"), (F.col("id") * 10).alias("attr"))
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, skew_split_join(big, small, "k", how, min_share=0.01).select("k", "v", "attr")
+                         .collect()), key=str)
+        want = sorted(map(tuple, big.join(small, "k", how).select("k", "v", "attr").collect()), key=str)
+        assert got == want

@@ -23,6 +23,8 @@ step, so no batch is applied twice.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import star as star_plans
 from salesmart.plans.checks import require_valid_keys
 from salesmart.schemas import STAR_KEYS, STAR_SCHEMAS
+from salesmart.sources.sinks import write_all, write_table
 from salesmart.sources.tables import table_path
 
 DIMENSIONS = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_product", "dim_date")
@@ -112,9 +115,8 @@ def _stage(spark, batch, base_dir, star_root, staged_root, batch_id, ledger) ->
     else:
         first_key = current["fact_sales"].agg(F.max("sales_key")).collect()[0][0] or 0
     new_facts = star_plans.fact_sales(batch, first_key)
-    for name, df in merged.items():
-        df.write.mode("overwrite").parquet(table_path(staged_root, name))
-    new_facts.write.mode("overwrite").parquet(table_path(staged_root, "fact_sales"))
+    write_all({name: partial(write_table, df, staged_root, name)
+               for name, df in {**merged, "fact_sales": new_facts}.items()})
     staged = {name: spark.read.parquet(table_path(staged_root, name)) for name in DIMENSIONS}
     staged_facts = spark.read.parquet(table_path(staged_root, "fact_sales"))
     # New keys start above every existing key, so checking the new facts alone is enough.
@@ -127,8 +129,9 @@ def _stage(spark, batch, base_dir, star_root, staged_root, batch_id, ledger) ->
 
 
 def _publish(spark, star_root, staged_root, batch_id) -> None:
-    for name in DIMENSIONS:
-        spark.read.parquet(table_path(staged_root, name)).write.mode("overwrite").parquet(
-            table_path(star_root, name))
-    spark.read.parquet(table_path(staged_root, "fact_sales")).write.mode("overwrite").parquet(
-        f"{table_path(star_root, 'fact_sales')}/batch={batch_id}")
+    copies = {name: partial(write_table, spark.read.parquet(table_path(staged_root, name)), star_root, name)
+              for name in DIMENSIONS}
+    staged_facts = spark.read.parquet(table_path(staged_root, "fact_sales"))
+    copies["fact_sales"] = partial(write_table, staged_facts, table_path(star_root, "fact_sales"),
+                                   f"batch={batch_id}", suffix="")
+    write_all(copies)

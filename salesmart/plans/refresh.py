@@ -8,6 +8,8 @@ deterministic, so a rerun, or a restart after a stop, writes the same tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from salesmart.plans import marts as mart_plans
 from salesmart.plans import star as star_plans
 from salesmart.plans.checks import require_valid_keys
 from salesmart.schemas import MART_SORT_KEYS, STAR_SCHEMAS
-from salesmart.sources.sinks import publish_sorted, write_table
+from salesmart.sources.sinks import publish_sorted, write_all, write_table
 from salesmart.sources.tables import read_table
 
 STAR_TABLES = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_product", "dim_date", "fact_sales")
@@ -39,7 +41,8 @@ def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
     dims = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star.items() if name != "fact_sales"}
     try:
         require_valid_keys({**dims, "fact_sales": star["fact_sales"]})
-        return {name: write_table(dims.get(name, star[name]), star_root, name) for name in STAR_TABLES}
+        return write_all({name: partial(write_table, dims.get(name, star[name]), star_root, name)
+                          for name in STAR_TABLES})
     finally:
         for df in dims.values():
             df.unpersist()
@@ -51,7 +54,8 @@ def publish_marts(star: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
     rollup = mart_plans.fact_rollup(star["fact_sales"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         marts = mart_plans.build_marts(star, rollup)
-        return {name: publish_sorted(marts[name], mart_root, name, MART_SORT_KEYS[name]) for name in MART_TABLES}
+        return write_all({name: partial(publish_sorted, marts[name], mart_root, name, MART_SORT_KEYS[name])
+                          for name in MART_TABLES})
     finally:
         rollup.unpersist()
 

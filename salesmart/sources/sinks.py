@@ -8,16 +8,17 @@ plan being written reads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
 from salesmart.sources.tables import table_path
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
+def write_table(df: DataFrame, root: str, name: str, suffix: str = ".parquet") -> str:
     """Replace table ``name`` under ``root`` with ``df``; returns its path."""
-    path = table_path(root, name)
+    path = f"{root.rstrip('/')}/{name}{suffix}"
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -33,3 +34,16 @@ def publish_sorted(df: DataFrame, root: str, name: str, sort_keys: Sequence[str]
     ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     ordered.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_all(writes: Mapping[str, Callable[[], str]], parallel: int = 4) -> dict[str, str]:
+    """Run several table writes as concurrent Spark jobs; returns each table's path.
+
+    Writes of a layer are independent, and small ones (dimensions, marts) leave
+    most of the cluster idle when run one after another.  Submitting them from a
+    few driver threads lets Spark schedule their tasks side by side.  The first
+    failure is raised once all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(writes)))) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}

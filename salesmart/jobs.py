@@ -206,6 +206,10 @@ def supplier_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         product, supplier, fact, marts.mart_suppliers(fact, product, supplier))
 
 
+def refund_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.refund_share_by_store(*_star(spark, tables_dir, "fact_sales", "dim_store", "dim_date"))
+
+
 def stores_sharing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stores_sharing_names(*_star(spark, tables_dir, "dim_store"))
 
@@ -284,6 +288,10 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return staging_audit.customer_identity_clusters(_staging(spark, tables_dir))
 
 
+def late_loads_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging_audit.late_loads_by_file(_staging(spark, tables_dir))
+
+
 def staging_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_audit.staging_total_audit(_staging(spark, tables_dir))
 

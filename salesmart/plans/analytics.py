@@ -438,3 +438,34 @@ GROUP BY s.supplier_key, s.supplier_name
 
 
 SUPPLIER_CATALOG_SUMMARY_SQL = _supplier_catalog_summary_sql()
+
+
+def refund_share_by_store(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Refunds per store and month: sales with a negative total, their amount and share of orders.
+
+    Totals are taken as given, so a refund is a sale row with a total below zero.
+    """
+    refund = F.col("sale_total_price") < 0
+    per_store_month = _dated(fact, dim_date, "year", "month").groupBy("store_key", "year", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(refund, 1)).alias("refunds"),
+        F.sum(F.when(refund, F.col("sale_total_price"))).alias("refund_exact"),
+    )
+    return per_store_month.join(dim_store.select("store_key", "store_name"), "store_key").select(
+        "store_key", "store_name", F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"), F.col("orders").cast("long").alias("orders"),
+        F.col("refunds").cast("long").alias("refunds"),
+        F.col("refund_exact").cast("double").alias("refund_amount"),
+        (F.col("refunds") / F.col("orders")).alias("refund_share"),
+    )
+
+
+REFUND_SHARE_BY_STORE_SQL = """
+SELECT s.store_key, s.store_name, CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE f.sale_total_price < 0) AS BIGINT) AS refunds,
+       CAST(sum(f.sale_total_price) FILTER (WHERE f.sale_total_price < 0) AS DOUBLE) AS refund_amount,
+       count(*) FILTER (WHERE f.sale_total_price < 0) / count(*) AS refund_share
+FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY s.store_key, s.store_name, d.year, d.month
+"""

@@ -290,3 +290,34 @@ def customer_identity_clusters(staging: DataFrame) -> DataFrame:
         F.col("node").alias("customer_email"), F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("long").alias("cluster_size"),
     )
+
+
+# A record loaded at or after the start of this day after its sale day misses the daily figures.
+LATE_AFTER_DAYS = 8
+
+
+def late_loads_by_file(staging: DataFrame) -> DataFrame:
+    """Per export file: records, records with a valid sale date, how many of those were loaded
+    too late for the daily figures, and the longest delay in days."""
+    day = parse_us_date("sale_date")
+    late = F.col("ingested_at") >= F.date_add(day, LATE_AFTER_DAYS).cast("timestamp_ntz")
+    return staging.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.count(day).cast("long").alias("dated_records"),
+        F.count(F.when(late, 1)).cast("long").alias("late_records"),
+        F.max(F.datediff(F.to_date("ingested_at"), day)).cast("int").alias("max_delay_days"),
+    )
+
+
+def _late_loads_by_file_sql() -> str:
+    from salesmart.functions.dates import us_date_sql
+
+    return f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS records, CAST(count(d) AS BIGINT) AS dated_records,
+       CAST(count(*) FILTER (WHERE ingested_at >= CAST(d + INTERVAL 8 DAY AS TIMESTAMP)) AS BIGINT) AS late_records,
+       CAST(max(date_diff('day', d, CAST(ingested_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM (SELECT *, {us_date_sql('sale_date')} AS d FROM sale_records) r GROUP BY source_file
+"""
+
+
+LATE_LOADS_BY_FILE_SQL = _late_loads_by_file_sql()

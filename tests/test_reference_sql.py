@@ -30,6 +30,8 @@ UNORDERED = {
     "expired_product_sales": (jobs.expired_product_sales, analytics.EXPIRED_PRODUCT_SALES_SQL),
     "supplier_catalog_summary": (jobs.supplier_catalog_summary, analytics.SUPPLIER_CATALOG_SUMMARY_SQL),
     "stores_sharing_names": (jobs.stores_sharing_names, analytics.STORES_SHARING_NAMES_SQL),
+    "refund_share_by_store": (jobs.refund_share_by_store, analytics.REFUND_SHARE_BY_STORE_SQL),
+    "late_loads_by_file": (jobs.late_loads_by_file, staging_audit.LATE_LOADS_BY_FILE_SQL),
     "sales_enriched": (jobs.sales_enriched, analytics.SALES_ENRICHED_SQL),
     "check_star_keys": (jobs.check_star_keys, checks.CHECK_STAR_KEYS_SQL),
     "layer_row_counts": (jobs.layer_row_counts, checks.LAYER_ROW_COUNTS_SQL),

@@ -49,7 +49,7 @@ def calendar_parts(date: Column | str) -> list[Column]:
 
 
 def us_date_sql(column: str) -> str:
-    """The same parse as ``parse_us_date`` written as DuckDB SQL, for reference queries."""
+    """The same parse as ``parse_us_date`` written as DuckDB SQL, for equivalent queries."""
     pattern = "'^\\s*(\\d{1,2})/(\\d{1,2})/(\\d{1,4})(\\D|$)'"
 
     def part(i: int) -> str:

@@ -335,7 +335,7 @@ def mart_time_from(monthly: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact reports above, without the pre-aggregation.
+# Equivalent SQL (DuckDB) for the exact reports above, without the pre-aggregation.
 
 COUNTRY_YEAR_REVENUE_SQL = """
 SELECT c.country, CAST(d.year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS orders,

@@ -146,7 +146,7 @@ def mart_reconciliation(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the checks.
+# Equivalent SQL (DuckDB) for the checks.
 
 def _key_report_sql() -> str:
     parts = [

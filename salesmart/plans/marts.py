@@ -246,7 +246,7 @@ def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB or Spark SQL over tables registered under their names), used by the
+# Equivalent SQL (DuckDB or Spark SQL over tables registered under their names), used by the
 # tests to check the DataFrame plans above.  Each states what the mart returns, without the
 # pre-aggregation.
 

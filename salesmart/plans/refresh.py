@@ -139,5 +139,5 @@ UNION ALL SELECT 'mart_quality', count(*), CAST(sum(CAST(CAST(r AS DOUBLE) AS DE
 """
 
 
-# Rows and revenue per mart after a refresh from staging (DuckDB reference SQL on natural keys).
+# Rows and revenue per mart after a refresh from staging (DuckDB equivalent SQL on natural keys).
 NIGHTLY_REFRESH_SQL = _nightly_refresh_sql()

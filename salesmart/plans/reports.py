@@ -68,13 +68,13 @@ def store_rank_in_country(mart_stores: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the reports, over the marts' reference SQL.
+# Equivalent SQL for the reports, over the marts' equivalent SQL.
 
 def _top_sql(mart_sql: str, order: str, n: int) -> str:
     return f"SELECT * FROM ({mart_sql}) m ORDER BY {order} LIMIT {n}"
 
 
-def _reference_sql() -> dict[str, str]:
+def _equivalent_sql() -> dict[str, str]:
     from salesmart.plans.marts import (MART_CUSTOMERS_SQL, MART_PRODUCTS_SQL, MART_QUALITY_SQL,
                                        MART_STORES_SQL, MART_SUPPLIERS_SQL, MART_TIME_SQL)
 
@@ -98,7 +98,7 @@ def _reference_sql() -> dict[str, str]:
     }
 
 
-REPORTS_SQL = _reference_sql()
+REPORTS_SQL = _equivalent_sql()
 TOP_PRODUCTS_SQL = REPORTS_SQL["top_products"]
 TOP_CUSTOMERS_SQL = REPORTS_SQL["top_customers"]
 TOP_STORES_SQL = REPORTS_SQL["top_stores"]

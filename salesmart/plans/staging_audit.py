@@ -161,7 +161,7 @@ def product_price_drift(staging: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the staging checks.
+# Equivalent SQL (DuckDB) for the staging checks.
 
 def _staging_null_profile_sql() -> str:
     from salesmart.schemas import STAGING

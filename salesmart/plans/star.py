@@ -214,5 +214,5 @@ UNION ALL SELECT 'fact_sales', count(*) FROM sale_records WHERE ({us_date_sql('s
 """
 
 
-# Rows per star table built from staging (DuckDB reference SQL; hashes are not needed to count).
+# Rows per star table built from staging (DuckDB equivalent SQL; hashes are not needed to count).
 STAR_ROW_COUNTS_SQL = _star_row_counts_sql()

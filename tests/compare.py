@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a Spark result with equivalent SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def _close(a, b, rel: float) -> bool:
 
 
 def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False, rel: float = 1e-9) -> None:
-    """The DataFrame holds exactly the rows of the reference SQL (columns by name)."""
+    """The DataFrame holds exactly the rows of the equivalent SQL (columns by name)."""
     columns, expected = duckdb_rows(tables_dir, sql)
     got = [tuple(_norm(r[c]) for c in columns) for r in spark_df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]

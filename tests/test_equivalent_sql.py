@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Every job with equivalent SQL returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -58,13 +58,13 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(UNORDERED))
-def test_matches_reference_sql(spark, sf_medium, name):
+def test_matches_equivalent_sql(spark, sf_medium, name):
     job, sql = UNORDERED[name]
     assert_same_rows(job(spark, sf_medium), sf_medium, sql)
 
 
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_report_order_matches_reference_sql(spark, sf_medium, name):
+def test_report_order_matches_equivalent_sql(spark, sf_medium, name):
     job, sql = ORDERED[name]
     assert_same_rows(job(spark, sf_medium), sf_medium, sql, ordered=True)
 
@@ -72,6 +72,6 @@ def test_report_order_matches_reference_sql(spark, sf_medium, name):
 @pytest.mark.parametrize("name", ["mart_customers", "mart_suppliers", "staging_null_profile", "nightly_refresh",
                                   "repeated_staging_records", "conflicting_customer_attributes",
                                   "parse_date_texts", "orphan_fact_keys", "check_star_keys"])
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_equivalent_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = UNORDERED[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)

@@ -41,35 +41,16 @@ def pick_survivor(
     )
 
 
-def dense_row_index(df: DataFrame, start: int | Column = 0, name: str = "row_index") -> DataFrame:
-    """Add a unique index ``start + 1 .. start + n`` without moving rows between tasks.
+def unique_row_ids(df: DataFrame, start: int | Column = 0, name: str = "row_id") -> DataFrame:
+    """Add a unique id above ``start`` to every row, without moving rows or an extra pass.
 
-    Rows keep their partitions; each partition's offset comes from a count per
-    partition (one row per partition, broadcast).  ``df`` must recompute to the
-    same partitions, as a scan with row-wise steps or a persisted frame does.
+    Each task numbers its own rows in a range of its own (Spark's
+    ``monotonically_increasing_id``), so ids are unique however the input was
+    partitioned, and a retried task reuses its range.  Ids are not dense: each
+    partition's range starts at its index times 2**33.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = counts.select(
-        "_pid",
-        "_first",
-        (F.sum("_n").over(_running_window()) - F.col("_n")).alias("_offset"),
-    )
     base = start if isinstance(start, Column) else F.lit(start)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (base + F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).cast("long"))
-        .drop("_pid", "_mid", "_first", "_offset")
-    )
-
-
-def _running_window():
-    from pyspark.sql import Window
-
-    # One row per partition of the input: a small table whatever the data size.
-    return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, (base + F.monotonically_increasing_id() + 1).cast("long"))
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
@@ -77,12 +58,6 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``columns``, NULL equal to NULL."""
-    condition = [left[c].eqNullSafe(right[c]) for c in columns]
-    return left.join(right, condition, "left_anti")
-
-
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a table whose row count has a fixed bound, such as a calendar."""
     return F.broadcast(df)

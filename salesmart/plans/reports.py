@@ -40,8 +40,8 @@ def top_rated_products(mart_quality: DataFrame, n: int = 10) -> DataFrame:
 
 
 def monthly_trend(mart_time: DataFrame) -> DataFrame:
-    """Every month with sales, oldest first."""
-    return mart_time.orderBy("year", "month")
+    """Every month with sales, oldest first (a month without a calendar year last)."""
+    return mart_time.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
 
 
 def monthly_yoy_growth(mart_time: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _equivalent_sql() -> dict[str, str]:
         "top_suppliers": _top_sql(MART_SUPPLIERS_SQL, "revenue DESC NULLS LAST, supplier_key", 5),
         "top_rated_products": _top_sql(
             MART_QUALITY_SQL, "rating DESC NULLS LAST, reviews DESC NULLS LAST, product_key", 10),
-        "monthly_trend": f"SELECT * FROM ({MART_TIME_SQL}) m ORDER BY year, month",
+        "monthly_trend": f"SELECT * FROM ({MART_TIME_SQL}) m ORDER BY year NULLS LAST, month NULLS LAST",
         "monthly_yoy_growth": f"""
             SELECT c.year, c.month, c.revenue, p.revenue AS prior_revenue,
                    CASE WHEN p.revenue <> 0 THEN (c.revenue - p.revenue) / p.revenue END AS growth

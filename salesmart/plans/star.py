@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import calendar_parts, date_key, parse_us_date
 from salesmart.functions.keys import entity_key, surrogate_key
-from salesmart.operators.relational import dense_row_index, pick_survivor
+from salesmart.operators.relational import pick_survivor, unique_row_ids
 
 
 @dataclass(frozen=True)
@@ -153,13 +153,13 @@ def fact_rows(staging: DataFrame) -> DataFrame:
 
 
 def fact_sales(staging: DataFrame, first_key: int | Column = 0) -> DataFrame:
-    """The sales fact: one row per dated staging row, with unique keys above ``first_key``.
+    """The sales fact: one row per dated staging row, with unique positive keys above ``first_key``.
 
-    Keys are dense (``first_key + 1`` onward) and assigned where the rows are
-    read, so the fact never shuffles.
+    Keys are assigned where the rows are read, each task in a range of its own,
+    so the fact never shuffles and needs no extra pass.
     """
     rows = fact_rows(staging)
-    keyed = dense_row_index(rows, first_key, "sales_key")
+    keyed = unique_row_ids(rows, first_key, "sales_key")
     return keyed.select(
         "sales_key", "date_key", "customer_key", "seller_key", "store_key", "product_key",
         "sale_quantity", "sale_total_price", "sale_customer_id", "sale_seller_id", "sale_product_id",

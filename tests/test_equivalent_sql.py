@@ -69,9 +69,13 @@ def test_report_order_matches_equivalent_sql(spark, sf_medium, name):
     assert_same_rows(job(spark, sf_medium), sf_medium, sql, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["mart_customers", "mart_suppliers", "staging_null_profile", "nightly_refresh",
-                                  "repeated_staging_records", "conflicting_customer_attributes",
-                                  "parse_date_texts", "orphan_fact_keys", "check_star_keys"])
+@pytest.mark.parametrize("name", sorted(UNORDERED))
 def test_matches_equivalent_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = UNORDERED[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_report_order_on_odd_tables(spark, odd_dir, name):
+    job, sql = ORDERED[name]
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql, ordered=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from salesmart import jobs
@@ -39,8 +37,7 @@ def test_marts_aggregate_the_fact_before_the_join(spark, sf_small, name):
 def test_fact_rows_never_shuffle(spark, sf_small):
     fact = star.fact_sales(spark.read.schema(STAGING).parquet(f"{sf_small}/sale_records.parquet"))
     plan = fact._jdf.queryExecution().sparkPlan().treeString()
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
-    assert all(re.search(r"hashpartitioning\(_pid|SinglePartition", line) for line in exchanges), exchanges
+    assert "Exchange" not in plan
 
 
 def test_calendar_is_the_only_hinted_broadcast(spark, sf_small):

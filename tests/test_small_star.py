@@ -71,9 +71,9 @@ def test_survivor_is_the_latest_loaded_row(built):
     assert (row["price"], row["rating"], row["reviews"]) == (Decimal("12.00"), Decimal("3.00"), 900)
 
 
-def test_fact_keys_are_dense_and_unique(built):
-    keys = sorted(r[0] for r in built["fact_sales"].select("sales_key").collect())
-    assert keys == list(range(1, 8))
+def test_fact_keys_are_unique_and_positive(built):
+    keys = [r[0] for r in built["fact_sales"].select("sales_key").collect()]
+    assert len(set(keys)) == 7 and min(keys) > 0
 
 
 def _by_name(df, name_col, *cols):

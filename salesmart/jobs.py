@@ -38,30 +38,37 @@ def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension from staging: one row per exact email, from its latest record; written, then returned."""
     return _build_one(spark, tables_dir, "dim_customer")
 
 
 def build_dim_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller dimension from staging: one row per exact seller email; written, then returned."""
     return _build_one(spark, tables_dir, "dim_seller")
 
 
 def build_dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store dimension from staging: one row per exact store email, with its address; written, then returned."""
     return _build_one(spark, tables_dir, "dim_store")
 
 
 def build_dim_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier dimension from staging: one row per exact supplier email, with its contact; written, then returned."""
     return _build_one(spark, tables_dir, "dim_supplier")
 
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension from staging: one row per name, category, brand and supplier email, with parsed dates."""
     return _build_one(spark, tables_dir, "dim_product")
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar of the valid sale dates seen in staging, keyed yyyymmdd; written, then returned."""
     return _build_one(spark, tables_dir, "dim_date")
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales fact from staging: every record with a valid sale date, with hashed keys; written, then returned."""
     return _build_one(spark, tables_dir, "fact_sales")
 
 
@@ -73,40 +80,49 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup table of every natural key in staging for the five entities, with its surrogate key."""
     return star.entity_keys(_staging(spark, tables_dir))
 
 
 # Marts over the warehouse star ------------------------------------------------------------
 
 def mart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, rating and reviews per sold product."""
     return marts.mart_products(*_star(spark, tables_dir, "fact_sales", "dim_product"))
 
 
 def mart_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and average check per customer."""
     return marts.mart_customers(*_star(spark, tables_dir, "fact_sales", "dim_customer"))
 
 
 def mart_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and average order per calendar month."""
     return marts.mart_time(*_star(spark, tables_dir, "fact_sales", "dim_date"))
 
 
 def mart_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and average check per store."""
     return marts.mart_stores(*_star(spark, tables_dir, "fact_sales", "dim_store"))
 
 
 def mart_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and sales-weighted product price per supplier, reached through the product."""
     return marts.mart_suppliers(*_star(spark, tables_dir, "fact_sales", "dim_product", "dim_supplier"))
 
 
 def mart_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating, reviews, units and revenue per sold product."""
     return marts.mart_quality(*_star(spark, tables_dir, "fact_sales", "dim_product"))
 
 
 def mart_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and average check per seller, the mart the seller dimension otherwise lacks."""
     return marts.mart_sellers(*_star(spark, tables_dir, "fact_sales", "dim_seller"))
 
 
 def mart_customers_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer mart with NULL text as '' and NULL numbers as 0, for sinks that reject NULLs."""
     return marts.mart_customers_strict(*_star(spark, tables_dir, "fact_sales", "dim_customer"))
 
 
@@ -126,34 +142,42 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports ----------------------------------------------------------------------------------
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most revenue."""
     return reports.top_products(mart_products(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the most revenue."""
     return reports.top_customers(mart_customers(spark, tables_dir))
 
 
 def top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stores with the most revenue."""
     return reports.top_stores(mart_stores(spark, tables_dir))
 
 
 def top_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five suppliers with the most revenue."""
     return reports.top_suppliers(mart_suppliers(spark, tables_dir))
 
 
 def top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated sold products, more reviews first among equal ratings."""
     return reports.top_rated_products(mart_quality(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month with sales, oldest first."""
     return reports.monthly_trend(mart_time(spark, tables_dir))
 
 
 def monthly_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue next to the same month a year earlier, with the growth rate."""
     return reports.monthly_yoy_growth(mart_time(spark, tables_dir))
 
 
 def store_rank_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's revenue rank within its country."""
     return reports.store_rank_in_country(mart_stores(spark, tables_dir))
 
 
@@ -167,78 +191,95 @@ def top_products_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame
 # Analytics --------------------------------------------------------------------------------
 
 def country_year_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and distinct customers per customer country and year."""
     return analytics.country_year_revenue(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return analytics.customer_rfm(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts by first purchase and how many of each buy again in later months."""
     return analytics.customer_cohort_retention(
         *_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments by k-means over recency, frequency and monetary value."""
     return analytics.customer_segments_kmeans(
         *_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
 
 
 def store_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per store and calendar month."""
     return analytics.store_monthly_revenue(*_star(spark, tables_dir, "fact_sales", "dim_store", "dim_date"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue forecast for each store's next three months from its monthly trend."""
     return analytics.monthly_revenue_forecast(*_star(spark, tables_dir, "fact_sales", "dim_store", "dim_date"))
 
 
 def category_quarter_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per product category and quarter, with each category's share."""
     return analytics.category_quarter_revenue(*_star(spark, tables_dir, "fact_sales", "dim_product", "dim_date"))
 
 
 def expired_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold after their expiry date: how often, from when, and for how much."""
     return analytics.expired_product_sales(*_star(spark, tables_dir, "fact_sales", "dim_product", "dim_date"))
 
 
 def supplier_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: catalogue size, list-price mean, sold products and sales-weighted price."""
     fact, product, supplier = _star(spark, tables_dir, "fact_sales", "dim_product", "dim_supplier")
     return analytics.supplier_catalog_summary(
         product, supplier, fact, marts.mart_suppliers(fact, product, supplier))
 
 
 def refund_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds per store and month: count, amount and share of orders."""
     return analytics.refund_share_by_store(*_star(spark, tables_dir, "fact_sales", "dim_store", "dim_date"))
 
 
 def stores_sharing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store names used by several stores, with their cities, so reports never group by name."""
     return analytics.stores_sharing_names(*_star(spark, tables_dir, "dim_store"))
 
 
 def sales_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with its date, customer, store, product and supplier attributes, for analysts."""
     return analytics.sales_enriched(*_star(
         spark, tables_dir, "fact_sales", "dim_date", "dim_customer", "dim_store", "dim_product", "dim_supplier"))
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buying customers per month, estimated with HyperLogLog++, with exact orders."""
     return analytics.approx_monthly_distinct_customers(*_star(spark, tables_dir, "fact_sales", "dim_date"))
 
 
 def approx_store_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of sale totals per store, from quantile sketches."""
     return analytics.approx_store_total_quantiles(*_star(spark, tables_dir, "fact_sales", "dim_store"))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least one percent of all sales rows, with their row counts."""
     return analytics.approx_top_products(*_star(spark, tables_dir, "fact_sales"))
 
 
 # Load checks ------------------------------------------------------------------------------
 
 def check_star_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL keys and repeated keys of the seven star tables, and whether each is valid."""
     return checks.key_report(
         {name: read_table(spark, tables_dir, name, STAR_SCHEMAS[name]) for name in refresh.STAR_TABLES})
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of staging, the fact, the customer and the product dimension, as a load check."""
     return checks.row_counts({
         "sale_records": read_table(spark, tables_dir, "sale_records"),
         "fact_sales": read_table(spark, tables_dir, "fact_sales"),
@@ -248,12 +289,14 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension: sales whose key has no dimension row, and the revenue that hides."""
     return checks.orphan_fact_keys(*_star(
         spark, tables_dir, "fact_sales", "dim_customer", "dim_seller", "dim_store", "dim_product", "dim_date",
         "dim_supplier"))
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mart's revenue total against the fact total, and what the mart loses."""
     fact = read_table(spark, tables_dir, "fact_sales", STAR_SCHEMAS["fact_sales"])
     return checks.mart_reconciliation(fact, _warehouse_marts(spark, tables_dir))
 
@@ -261,42 +304,52 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Staging audits ---------------------------------------------------------------------------
 
 def staging_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging column: rows, NULLs and empty strings."""
     return staging_audit.staging_null_profile(_staging(spark, tables_dir))
 
 
 def repeated_staging_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging records loaded more than once, with their number of copies."""
     return staging_audit.repeated_staging_records(_staging(spark, tables_dir))
 
 
 def conflicting_customer_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer emails whose staging rows disagree, with the attributes that do."""
     return staging_audit.conflicting_customer_attributes(_staging(spark, tables_dir))
 
 
 def unparsed_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale-date texts that are not valid dates, with the records each keeps out of the fact."""
     return staging_audit.unparsed_sale_dates(_staging(spark, tables_dir))
 
 
 def parse_date_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct date text of staging, parsed to a date and yyyymmdd key."""
     return staging_audit.parse_date_texts(_staging(spark, tables_dir))
 
 
 def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails equal after trimming and lower-casing, which exact keys count as several customers."""
     return staging_audit.customer_email_variants(_staging(spark, tables_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer emails grouped into people by spelling or by shared name and postal code."""
     return staging_audit.customer_identity_clusters(_staging(spark, tables_dir))
 
 
 def late_loads_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: dated records, those loaded too late for the daily figures, longest delay."""
     return staging_audit.late_loads_by_file(_staging(spark, tables_dir))
 
 
 def staging_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: missing, negative and inconsistent sale totals, and the exact total."""
     return staging_audit.staging_total_audit(_staging(spark, tables_dir))
 
 
 def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose staging records carry more than one list price, with the range."""
     return staging_audit.product_price_drift(_staging(spark, tables_dir))
 
 
@@ -345,30 +398,37 @@ def _records(tables_dir: str) -> str:
 
 
 def stream_staging_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams arriving records into staging, each distinct record once; returns staging."""
     return records_stream.run_staging_ingest(spark, _records(tables_dir))
 
 
 def stream_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams arriving records into fact rows, exactly once across restarts; returns the fact."""
     return records_stream.run_fact_append(spark, _records(tables_dir))
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the monthly mart current as records arrive, late sales included; returns it."""
     return records_stream.run_monthly_revenue(spark, _records(tables_dir))
 
 
 def stream_store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per store from on-time records, late ones set aside; returns every day."""
     return records_stream.run_store_daily_revenue(spark, _records(tables_dir))
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month, records arriving too late for the daily figures; returns the table."""
     return records_stream.run_late_arrivals(spark, _records(tables_dir))
 
 
 def stream_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers when first seen in the feed, with first load, first sale day and records."""
     return records_stream.run_new_customers(spark, _records(tables_dir))
 
 
 def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A live top ten of products by revenue as records arrive; returns the current list."""
     return records_stream.run_top_products(spark, _records(tables_dir))
 
 

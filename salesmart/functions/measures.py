@@ -11,19 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of the non-NULL values (NULL when there are none)."""
-    return F.sum(c)
-
-
-def as_double(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("double")
-
-
-def as_long(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("long")
-
-
 def per_order_average(revenue: Column | str, orders: Column | str) -> Column:
     """Revenue divided by the order count; NULL when revenue is NULL or there are no orders."""
     revenue = F.col(revenue) if isinstance(revenue, str) else revenue

@@ -326,15 +326,6 @@ def customer_segments_kmeans(
     )
 
 
-def mart_time_from(monthly: DataFrame) -> DataFrame:
-    """Mart-time columns from per-month exact sums."""
-    return monthly.select(
-        "year", "month", F.col("orders").cast("long").alias("orders"),
-        F.col("revenue_exact").cast("double").alias("revenue"),
-        per_order_average("revenue_exact", "orders").alias("avg_order"),
-    )
-
-
 # Equivalent SQL (DuckDB) for the exact reports above, without the pre-aggregation.
 
 COUNTRY_YEAR_REVENUE_SQL = """

@@ -66,15 +66,6 @@ def _calendar_months(per_date: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per (year, month) of joined dates: exact revenue, units and rows.
-
-    The fact is first combined per date key; the calendar is bounded (one row
-    per day), so it is broadcast.
-    """
-    return _calendar_months(sales_by(fact, "date_key"), dim_date)
-
-
 def products_from(per_product: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = dim_product.select("product_key", "product_name", "category", "rating", "reviews")
     return per_product.join(products, "product_key").select(

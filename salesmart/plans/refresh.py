@@ -85,13 +85,6 @@ def nightly_refresh(spark: SparkSession, staging: DataFrame, out_root: str) -> D
     return marts_summary(spark, mart_root)
 
 
-def with_load_columns(staging: DataFrame) -> DataFrame:
-    """Staging as the star builder expects it, whatever load columns it carries."""
-    if "source_file" not in staging.columns:
-        staging = staging.withColumn("source_file", F.lit(None).cast("string"))
-    return staging
-
-
 def end_to_end_refresh(spark: SparkSession, exports: DataFrame, out_root: str) -> DataFrame:
     """Raw CSV exports to published marts: quarantining load, star build, mart build.
 

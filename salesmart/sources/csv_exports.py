@@ -37,13 +37,6 @@ _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 # Exports up to this many files get their per-file record offsets broadcast.
 _BROADCAST_FILE_LIMIT = 200_000
 
-QUARANTINE = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("record_number", T.LongType()),
-    T.StructField("raw_text", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 
 class RejectedRecords(RuntimeError):
     """An all-or-nothing load found records that do not fit the staging schema."""

@@ -29,10 +29,6 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
     return df
 
 
-def read_tables(spark: SparkSession, base: str, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base, name) for name in names}
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs write tables: the ``salesmart.output.dir`` setting, else the SQL warehouse."""
     configured = spark.conf.get(OUTPUT_DIR_SETTING, None)

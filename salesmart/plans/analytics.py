@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import per_order_average
 from salesmart.operators.relational import bounded_broadcast
 
 

@@ -15,7 +15,7 @@ from salesmart.plans import merge, refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
-from salesmart.sources.tables import location_tag, output_root, read_table, table_path
+from salesmart.sources.tables import checkpoint_root, location_tag, output_root, read_table, table_path
 from salesmart.streaming import records as records_stream
 
 
@@ -127,9 +127,11 @@ def mart_customers_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _warehouse_marts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return marts.build_marts(
-        {name: read_table(spark, tables_dir, name, STAR_SCHEMAS[name]) for name in refresh.STAR_TABLES}
-    )
+    """The six marts over the given star, sharing one checkpointed fact rollup."""
+    star_tables = {name: read_table(spark, tables_dir, name, STAR_SCHEMAS[name]) for name in refresh.STAR_TABLES}
+    checkpoint_root(spark)
+    rollup = marts.fact_rollup(star_tables["fact_sales"]).checkpoint()
+    return marts.build_marts(star_tables, rollup)
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,8 +237,7 @@ def expired_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supplier_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supplier: catalogue size, list-price mean, sold products and sales-weighted price."""
     fact, product, supplier = _star(spark, tables_dir, "fact_sales", "dim_product", "dim_supplier")
-    return analytics.supplier_catalog_summary(
-        product, supplier, fact, marts.mart_suppliers(fact, product, supplier))
+    return analytics.supplier_catalog_summary(product, supplier, fact)
 
 
 def refund_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.relational import bounded_broadcast
+from salesmart.sources.tables import checkpoint_root
 
 
 def _dated(fact: DataFrame, dim_date: DataFrame, *date_columns: str) -> DataFrame:
@@ -130,20 +131,25 @@ def expired_product_sales(fact: DataFrame, dim_product: DataFrame, dim_date: Dat
     )
 
 
-def supplier_catalog_summary(
-    dim_product: DataFrame, dim_supplier: DataFrame, fact: DataFrame, mart_suppliers: DataFrame
-) -> DataFrame:
-    """Per supplier: catalogue size and list-price mean, sold products and the sales-weighted price."""
-    sold = fact.select("product_key").distinct()
-    products = dim_product.select(
-        "product_key", "supplier_key", "price"
-    ).join(sold.withColumn("_sold", F.lit(1)), "product_key", "left")
+def supplier_catalog_summary(dim_product: DataFrame, dim_supplier: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per supplier: catalogue size and list-price mean, sold products and the sales-weighted price.
+
+    One aggregation of the fact per product (checkpointed, one row per product)
+    serves both the sold-product count and the supplier mart's sales-weighted price.
+    """
+    from salesmart.plans.marts import sales_by, suppliers_from
+
+    checkpoint_root(fact.sparkSession)
+    per_product = sales_by(fact, "product_key").checkpoint()
+    sold = per_product.select("product_key", F.lit(1).alias("_sold"))
+    products = dim_product.select("product_key", "supplier_key", "price").join(sold, "product_key", "left")
     catalog = products.groupBy("supplier_key").agg(
         F.count(F.lit(1)).alias("products"),
         F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("catalog_avg_price"),
         F.count("_sold").alias("sold_products"),
     )
-    weighted = mart_suppliers.select("supplier_key", F.col("avg_product_price").alias("sales_avg_price"))
+    weighted = suppliers_from(per_product, dim_product, dim_supplier).select(
+        "supplier_key", F.col("avg_product_price").alias("sales_avg_price"))
     return (
         dim_supplier.select("supplier_key", "supplier_name")
         .join(catalog, "supplier_key", "left")

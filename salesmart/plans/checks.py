@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import STAR_KEYS
+from salesmart.sources.tables import checkpoint_root
 
 
 class KeyViolation(RuntimeError):
@@ -93,8 +94,11 @@ def orphan_fact_keys(
 
     NULL keys count as orphans.  For suppliers, a sale counts when its product
     exists but the product's supplier key (possibly NULL) has no supplier row.
+    The per-key sales are one pass over the fact, checkpointed (one row per key)
+    so that the six checks read them instead of the fact.
     """
-    per_key = fact_key_sales(fact)
+    checkpoint_root(fact.sparkSession)
+    per_key = fact_key_sales(fact).checkpoint()
     dims = {
         "customer": dim_customer.select(F.col("customer_key").alias("key")),
         "seller": dim_seller.select(F.col("seller_key").alias("key")),
@@ -130,14 +134,14 @@ def orphan_fact_keys(
 
 def mart_reconciliation(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """Each mart's revenue total against the fact total, and the revenue it loses."""
-    fact_total = fact.agg(F.sum("sale_total_price").cast("decimal(38,2)").alias("fact_exact"))
+    # One scan of the fact for its exact total, a single value kept as a literal.
+    fact_exact = fact.agg(F.sum("sale_total_price").cast("decimal(38,2)")).collect()[0][0]
     totals = _union_all([
         df.agg(F.sum(F.col("revenue").cast("decimal(38,2)")).alias("mart_exact"))
         .select(F.lit(name).alias("mart_name"), "mart_exact")
         for name, df in marts.items()
     ])
-    # The fact total is a scalar subquery, computed once and inlined.
-    joined = totals.withColumn("fact_exact", fact_total.scalar())
+    joined = totals.withColumn("fact_exact", F.lit(fact_exact).cast("decimal(38,2)"))
     return joined.select(
         "mart_name",
         F.col("mart_exact").cast("double").alias("mart_revenue"),

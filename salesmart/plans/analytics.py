@@ -49,7 +49,9 @@ def customer_rfm(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame)
         F.count(F.lit(1)).alias("frequency"),
         F.sum("sale_total_price").alias("revenue_exact"),
     )
-    joined = per_customer.join(dim_customer.select("customer_key", "customer_email"), "customer_key")
+    checkpoint_root(fact.sparkSession)
+    # One row per customer, kept so that the as-of date and the output read it, not the fact.
+    joined = per_customer.join(dim_customer.select("customer_key", "customer_email"), "customer_key").checkpoint()
     as_of = joined.select(F.max("last_purchase")).scalar()
     return joined.select(
         "customer_key", "customer_email", "last_purchase",
@@ -67,6 +69,9 @@ def customer_cohort_retention(fact: DataFrame, dim_customer: DataFrame, dim_date
         .distinct()
         .join(dim_customer.select("customer_key"), "customer_key", "left_semi")
     )
+    # One row per customer and active month, read twice below: kept instead of reading the fact twice.
+    checkpoint_root(fact.sparkSession)
+    active_months = active_months.checkpoint()
     cohorts = active_months.groupBy("customer_key").agg(F.min("month_index").alias("cohort_index"))
     activity = active_months.join(cohorts, "customer_key").groupBy("cohort_index", "month_index").agg(
         F.count(F.lit(1)).alias("active")
@@ -250,11 +255,14 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     One aggregation pass with map-side combining: each task keeps one counter per
     product it sees and Spark spills when that does not fit, so memory stays
-    bounded.  The counts are exact, within any error the report allows.
+    bounded.  The counts are exact, within any error the report allows.  The
+    per-product counts are checkpointed so the total and the filter read them
+    instead of the fact.
     """
+    checkpoint_root(fact.sparkSession)
     counted = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.count(F.lit(1)).alias("est_rows")
-    )
+    ).checkpoint()
     total = counted.select(F.sum("est_rows")).scalar()
     return counted.where(F.col("est_rows") >= F.lit(min_share) * total).select(
         "product_key", F.col("est_rows").cast("long").alias("est_rows")

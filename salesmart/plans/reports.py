@@ -45,15 +45,20 @@ def monthly_trend(mart_time: DataFrame) -> DataFrame:
 
 
 def monthly_yoy_growth(mart_time: DataFrame) -> DataFrame:
-    """Each month's revenue next to the same month a year earlier, with the growth rate."""
-    current = mart_time.select("year", "month", "revenue")
-    prior = mart_time.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prior_revenue")
-    )
-    joined = current.join(prior, ["year", "month"], "left")
+    """Each month's revenue next to the same month a year earlier, with the growth rate.
+
+    A window per calendar month (twelve small groups) looks one row back; that
+    row is the prior year only when its year is exactly one less (and a month
+    without a calendar month has no prior year).
+    """
+    by_month = Window.partitionBy("month").orderBy("year")
+    previous_year = F.lag("year").over(by_month)
+    prior = F.when(F.col("month").isNotNull() & (previous_year == F.col("year") - 1),
+                   F.lag("revenue").over(by_month))
+    with_prior = mart_time.select("year", "month", "revenue", prior.alias("prior_revenue"))
     growth = F.when(F.col("prior_revenue") != 0,
                     (F.col("revenue") - F.col("prior_revenue")) / F.col("prior_revenue"))
-    return joined.select("year", "month", "revenue", "prior_revenue", growth.alias("growth"))
+    return with_prior.select("year", "month", "revenue", "prior_revenue", growth.alias("growth"))
 
 
 def store_rank_in_country(mart_stores: DataFrame) -> DataFrame:

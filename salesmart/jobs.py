@@ -8,6 +8,7 @@ Jobs that write tables put them under the session's output root (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
@@ -32,9 +33,15 @@ def _star(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build one star table from staging, check its key, write it, and return the written table."""
     built = star.BUILDERS[name](_staging(spark, tables_dir))
-    checks.require_valid_keys({name: built})
-    root = f"{output_root(spark)}/star"
-    return spark.read.parquet(write_table(built, root, name))
+    if name != "fact_sales":
+        # A dimension is small next to staging: keep it for the write after the key check.
+        built = built.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checks.require_valid_keys({name: built})
+        path = write_table(built, f"{output_root(spark)}/star", name)
+    finally:
+        built.unpersist()
+    return spark.read.parquet(path)
 
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def pick_survivor(
     """
     names = [name for name, _ in attributes]
     ranked = df.select(
-        F.col(key) if isinstance(key, str) else key,
+        F.col(key),
         F.struct(*[c.alias(f"_p{i}") for i, c in enumerate(prefer)],
                  *[c.alias(name) for name, c in attributes]).alias("_row"),
     )

@@ -252,6 +252,16 @@ def refund_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.refund_share_by_store(*_star(spark, tables_dir, "fact_sales", "dim_store", "dim_date"))
 
 
+def seller_store_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per seller and store pair."""
+    return analytics.seller_store_matrix(*_star(spark, tables_dir, "fact_sales", "dim_seller", "dim_store"))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: revenue to date, first and last purchase, purchase days and mean gap."""
+    return analytics.customer_lifetime_value(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
+
+
 def stores_sharing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store names used by several stores, with their cities, so reports never group by name."""
     return analytics.stores_sharing_names(*_star(spark, tables_dir, "dim_store"))

@@ -473,3 +473,66 @@ SELECT s.store_key, s.store_name, CAST(d.year AS INTEGER) AS year, CAST(d.month
 FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY s.store_key, s.store_name, d.year, d.month
 """
+
+
+def seller_store_matrix(fact: DataFrame, dim_seller: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Orders and revenue per (seller, store) pair with both rows present: who sells where."""
+    pairs = fact.groupBy("seller_key", "store_key").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sale_total_price").alias("revenue_exact"))
+    return (
+        pairs.join(dim_seller.select("seller_key", "seller_email"), "seller_key")
+        .join(dim_store.select("store_key", "store_name"), "store_key")
+        .select("seller_key", "seller_email", "store_key", "store_name",
+                F.col("orders").cast("long").alias("orders"),
+                F.col("revenue_exact").cast("double").alias("revenue"))
+    )
+
+
+SELLER_STORE_MATRIX_SQL = """
+SELECT se.seller_key, se.seller_email, st.store_key, st.store_name, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue
+FROM fact_sales f JOIN dim_seller se ON f.seller_key = se.seller_key JOIN dim_store st ON f.store_key = st.store_key
+GROUP BY se.seller_key, se.seller_email, st.store_key, st.store_name
+"""
+
+
+def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per customer: revenue to date, first and last purchase day, purchase days and the mean gap
+    in days between purchase days, the base of lifetime-value scoring.
+
+    Facts are combined per (customer, day) first, so a customer's many sales on
+    one day are one row before the customer-level aggregation.
+    """
+    per_day = _dated(fact, dim_date, "full_date").groupBy("customer_key", "full_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sale_total_price").alias("revenue_exact"))
+    per_customer = per_day.groupBy("customer_key").agg(
+        F.sum("revenue_exact").alias("revenue_exact"),
+        F.sum("orders").alias("orders"),
+        F.min("full_date").alias("first_purchase"),
+        F.max("full_date").alias("last_purchase"),
+        F.count(F.lit(1)).alias("purchase_days"),
+    )
+    gap = F.when(F.col("purchase_days") > 1,
+                 F.datediff("last_purchase", "first_purchase") / (F.col("purchase_days") - 1))
+    return per_customer.join(dim_customer.select("customer_key", "customer_email"), "customer_key").select(
+        "customer_key", "customer_email",
+        F.col("revenue_exact").cast("double").alias("revenue"),
+        F.col("orders").cast("long").alias("orders"),
+        "first_purchase", "last_purchase",
+        F.col("purchase_days").cast("long").alias("purchase_days"),
+        gap.alias("mean_days_between"),
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH d AS (
+  SELECT f.customer_key, c.customer_email, dd.full_date, count(*) AS orders, sum(f.sale_total_price) AS r
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+  JOIN dim_date dd ON f.date_key = dd.date_key
+  GROUP BY f.customer_key, c.customer_email, dd.full_date)
+SELECT customer_key, customer_email, CAST(sum(r) AS DOUBLE) AS revenue, CAST(sum(orders) AS BIGINT) AS orders,
+       min(full_date) AS first_purchase, max(full_date) AS last_purchase, CAST(count(*) AS BIGINT) AS purchase_days,
+       CASE WHEN count(*) > 1 THEN date_diff('day', min(full_date), max(full_date)) / (count(*) - 1) END
+         AS mean_days_between
+FROM d GROUP BY customer_key, customer_email
+"""

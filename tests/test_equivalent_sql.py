@@ -31,6 +31,8 @@ UNORDERED = {
     "supplier_catalog_summary": (jobs.supplier_catalog_summary, analytics.SUPPLIER_CATALOG_SUMMARY_SQL),
     "stores_sharing_names": (jobs.stores_sharing_names, analytics.STORES_SHARING_NAMES_SQL),
     "refund_share_by_store": (jobs.refund_share_by_store, analytics.REFUND_SHARE_BY_STORE_SQL),
+    "seller_store_matrix": (jobs.seller_store_matrix, analytics.SELLER_STORE_MATRIX_SQL),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
     "late_loads_by_file": (jobs.late_loads_by_file, staging_audit.LATE_LOADS_BY_FILE_SQL),
     "sales_enriched": (jobs.sales_enriched, analytics.SALES_ENRICHED_SQL),
     "check_star_keys": (jobs.check_star_keys, checks.CHECK_STAR_KEYS_SQL),

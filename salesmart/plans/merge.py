@@ -114,7 +114,7 @@ def _stage(spark, batch, base_dir, star_root, staged_root, batch_id, ledger) ->
         first_key = max(committed_max)
     else:
         first_key = current["fact_sales"].agg(F.max("sales_key")).collect()[0][0] or 0
-    new_facts = star_plans.fact_sales(batch, first_key)
+    new_facts = star_plans.fact_sales(batch, first_key).sortWithinPartitions("date_key")
     write_all({name: partial(write_table, df, staged_root, name)
                for name, df in {**merged, "fact_sales": new_facts}.items()})
     staged = {name: spark.read.parquet(table_path(staged_root, name)) for name in DIMENSIONS}

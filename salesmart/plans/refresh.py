@@ -41,13 +41,23 @@ def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
     dims = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star.items() if name != "fact_sales"}
     try:
         require_valid_keys({**dims, "fact_sales": star["fact_sales"]})
-        return write_all({name: partial(write_table, dims.get(name, star[name]), star_root, name)
-                          for name in STAR_TABLES})
+        tables = {**dims, "fact_sales": date_clustered(star["fact_sales"])}
+        return write_all({name: partial(write_table, tables[name], star_root, name) for name in STAR_TABLES})
     finally:
         for df in dims.values():
             df.unpersist()
 
 
+def date_clustered(fact: DataFrame) -> DataFrame:
+    """The fact sorted by date within each task, with no shuffle.
+
+    Sales arrive mostly in date order, so each file already covers a narrow date
+    range; sorting within the file tightens its row groups' min/max statistics,
+    which lets date filters skip files and row groups.
+    """
+    return fact.sortWithinPartitions("date_key")
+
+
 def publish_marts(star: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
     """Compute the six marts from a star and publish each in its sort-key order."""
     # One scan of the fact for all six marts; the per-key rollup is small and kept for the six writes.

@@ -38,14 +38,22 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; when none is set, one under the output root."""
-    current = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint directory; when none is set, one under the output root.
+
+    The setting is read from the session and set only where it is missing, so a
+    cluster's shared checkpoint folder is always the one used.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (Spark Connect) checkpoint where the server is configured to.
+        return (configured or output_root(spark) + "/_checkpoints").rstrip("/")
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    directory = configured or output_root(spark) + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(directory)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def location_tag(*parts: str) -> str:

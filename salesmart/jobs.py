@@ -38,7 +38,8 @@ def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         built = built.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks.require_valid_keys({name: built})
-        path = write_table(built, f"{output_root(spark)}/star", name)
+        stored = refresh.date_clustered(built) if name == "fact_sales" else built
+        path = write_table(stored, f"{output_root(spark)}/star", name)
     finally:
         built.unpersist()
     return spark.read.parquet(path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from salesmart.operators.components import connected_components
+from salesmart.operators.components import components_of_links, connected_components
 from salesmart.plans import staging_audit
 from salesmart.schemas import STAGING
 
@@ -62,6 +64,25 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "z": "x", "q": "q"}
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    got = components_of_links(chain)
+    assert got.count() == 1001
+    assert [r["component"] for r in got.select("component").distinct().collect()] == [0]
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_components_of_random_links_match_brute_force(spark, links):
+    expected = {n: n for link in links if link[0] != link[1] for n in link}
+    for _ in expected:
+        for a, b in links:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    df = spark.createDataFrame(links, "a long, b long")
+    assert {r["node"]: r["component"] for r in components_of_links(df).collect()} == expected
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_identity_clusters_match_brute_force(spark, request, folder):
     tables = request.getfixturevalue(folder)

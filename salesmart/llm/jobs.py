@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    benchmark_overlap, near_duplicates, page_text, paragraph_duplicates, quality_rules, shard_placement, source_mixing)
+    benchmark_overlap, context_tree, near_duplicates, page_text, paragraph_duplicates, quality_rules, shard_placement, source_mixing)
+from salesmart.llm import repeated_substrings as substrings
 from salesmart.sources.tables import read_table
 
 # Shards that training jobs read side by side.
@@ -59,3 +60,15 @@ def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a paragraph that repeats, exactly or nearly, anywhere in the documents."""
     return paragraph_duplicates.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under models of bytes and of words learned from six documents in seven."""
+    docs = read_table(spark, tables_dir, "documents")
+    return context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size, what repeated strings of 400 bytes take from it, and a digest of the rest."""
+    found = substrings.without_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.frames import broadcast_if_small
 from salesmart.llm.text_words import lower_byte_words
 from salesmart.operators.components import components_of_links
 from salesmart.operators.relational import skew_split_join
@@ -45,6 +46,12 @@ def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
     return sorted({digest(b" ".join(words[n:n + shingle])) % _PRIME for n in range(max(1, len(words) - shingle + 1))})
 
 
+def _paragraphs(text: str | None, min_words: int) -> list[tuple[int, list[bytes], int]]:
+    """Line number, words and key of each line with ``min_words`` words or more."""
+    lines = ((n, lower_byte_words(line)) for n, line in enumerate((text or "").split("\n")))
+    return [(n, words, xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)) for n, words in lines if len(words) >= min_words]
+
+
 def _signature_bands(shingles: list[int], factors: np.ndarray, offsets: np.ndarray, bands: int) -> list[int]:
     values = np.array(shingles, np.uint64)
     lowest = np.full(len(factors), _PRIME, np.uint64)
@@ -71,29 +78,30 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     factors = random.integers(1, _PRIME, bands * rows, dtype=np.uint64)
     offsets = random.integers(0, _PRIME, bands * rows, dtype=np.uint64)
 
-    @F.arrow_udf("array<struct<line:int,n_words:int,paragraph:long,shingles:array<int>,bands:array<long>>>")
-    def split(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<line:int,n_words:int,paragraph:long,bands:array<long>>>")
+    def signed(texts: pa.Array) -> pa.Array:
         found = []
         for value in texts.to_pylist():
-            paragraphs, signed = [], {}
-            for line, content in enumerate((value or "").split("\n")):
-                words = lower_byte_words(content)
-                if len(words) < min_words:
-                    continue
-                key = xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
-                if key not in signed:
-                    shingles = shingle_hashes(words, shingle)
-                    signed[key] = shingles, _signature_bands(shingles, factors, offsets, bands)
-                paragraphs.append({"line": line, "n_words": len(words), "paragraph": key,
-                                   "shingles": signed[key][0], "bands": signed[key][1]})
-            found.append(paragraphs)
-        return pa.array(found, pa.list_(pa.struct([
-            ("line", pa.int32()), ("n_words", pa.int32()), ("paragraph", pa.int64()),
-            ("shingles", pa.list_(pa.int32())), ("bands", pa.list_(pa.int64()))])))
-
-    paragraphs = docs.select(F.col(doc_id).alias("doc_id"), F.explode(split(text)).alias("p")).select(
+            known: dict[int, list[int]] = {}
+            paragraphs = _paragraphs(value, min_words)
+            for _, words, key in paragraphs:
+                if key not in known:
+                    known[key] = _signature_bands(shingle_hashes(words, shingle), factors, offsets, bands)
+            found.append([{"line": line, "n_words": len(words), "paragraph": key, "bands": known[key]}
+                          for line, words, key in paragraphs])
+        return pa.array(found, pa.list_(pa.struct([("line", pa.int32()), ("n_words", pa.int32()),
+                                                   ("paragraph", pa.int64()), ("bands", pa.list_(pa.int64()))])))
+
+    @F.arrow_udf("array<struct<paragraph:long,shingles:array<int>>>")
+    def shingled(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(words, shingle)} for _, words, key in _paragraphs(t, min_words)]
+                         for t in texts.to_pylist()],
+                        pa.list_(pa.struct([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int32()))])))
+
+    paragraphs = docs.select(F.col(doc_id).alias("doc_id"), F.explode(signed(text)).alias("p")).select(
         "doc_id", "p.*").checkpoint()
-    links = _similar(paragraphs, similarity)
+    # Shingles are large and few are compared, so they are derived again where they are needed.
+    links = _similar(paragraphs, docs.select(F.explode(shingled(text)).alias("p")).select("p.*"), similarity)
     clusters = components_of_links(links).withColumnRenamed("node", "paragraph")
     places = paragraphs.select("doc_id", "line", "n_words", "paragraph")
     # One row per different paragraph: how often it occurs and where first.
@@ -108,9 +116,10 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
         (~F.struct("doc_id", "line").eqNullSafe(F.col("first"))).alias("removed"))
 
 
-def _similar(paragraphs: DataFrame, similarity: float) -> DataFrame:
+def _similar(paragraphs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Links ``(a, b)`` that connect all similar paragraphs which share a band, possibly through others."""
-    banded = paragraphs.select("paragraph", F.explode("bands").alias("band")).distinct().checkpoint()
+    different = paragraphs.select("paragraph", "bands").dropDuplicates(["paragraph"])
+    banded = different.select("paragraph", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select(
         "band", F.ceil(F.col("members") / _BLOCK).cast("int").alias("parts"))
     own, parts = F.pmod(F.xxhash64("paragraph"), F.col("parts")).cast("int"), F.col("parts")
@@ -120,8 +129,8 @@ def _similar(paragraphs: DataFrame, similarity: float) -> DataFrame:
     groups = banded.join(shared, "band").select("paragraph", "band", F.explode(cells).alias("cell")).groupBy(
         "band", "cell").agg(F.array_sort(F.collect_list("paragraph")).alias("members")).select("members").distinct().where(
         F.size("members") > 1).select(F.xxhash64("members").alias("group"), F.explode("members").alias("paragraph")).checkpoint()
-    needed = groups.select("paragraph").distinct()
-    shingles = paragraphs.select("paragraph", "shingles").join(needed, "paragraph", "left_semi").dropDuplicates(["paragraph"])
+    needed = groups.select("paragraph").distinct().checkpoint()
+    shingles = shingles.join(broadcast_if_small(needed), "paragraph", "left_semi").dropDuplicates(["paragraph"])
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
     def compared(lists: pa.Array) -> pa.Array:

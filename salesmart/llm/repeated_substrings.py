@@ -146,12 +146,12 @@ def repeated_ranges(texts: DataFrame, length: int = 400, step: int = 16) -> Data
     # The text that a range's strings share must not be shorter than the parts whose names are at hand.
     step = min(step, length - _part_length(length) + 1)
     found, rows = None, texts.select("key", "size", F.explode(all_ranges("text")).alias("r")).select("key", "size", "r.*")
-    # The first ranges are many and cheap to derive anew from the texts, so they are not stored.
+    # Ranges are many and cheap to derive anew from the texts, so they are not stored; what they share is.
     for size in (step, 1, None):
         groups = rows.groupBy("shared").agg(F.count(F.lit(1)).alias("times"), F.min("covered").alias("low"),
-                                            F.max("covered").alias("high")).where("times > 1")
-        judged = rows.join(groups, "shared").select("key", "size", "first", "last", "anchor",
-                                                    (F.col("low") == F.col("high")).alias("repeated")).distinct().checkpoint()
+                                            F.max("covered").alias("high")).where(
+            "times > 1").select("shared", (F.col("low") == F.col("high")).alias("repeated")).checkpoint()
+        judged = rows.join(broadcast_if_small(groups), "shared").select("key", "size", "first", "last", "anchor", "repeated").distinct().checkpoint()
         done = judged.where("repeated").select("key", "size", "first", "last")
         found = done if found is None else found.unionByName(done)
         if size is None:
@@ -160,7 +160,7 @@ def repeated_ranges(texts: DataFrame, length: int = 400, step: int = 16) -> Data
             F.collect_list(F.array("first", "last", "anchor")).alias("ranges")).checkpoint()
         rows = texts.join(broadcast_if_small(open_ranges), ["key", "size"]).select(
             "key", "size", F.explode(_smaller_ranges(length, size)("text", "ranges")).alias("r")).select(
-            "key", "size", "r.*").checkpoint()
+            "key", "size", "r.*")
 
 
 def without_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

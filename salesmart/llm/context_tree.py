@@ -178,7 +178,9 @@ def _log_kt(halves: np.ndarray) -> np.ndarray:
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series for x + 8, taken back to x."""
     y = x + 8
-    below = np.prod([x + n for n in range(8)], axis=0)
+    below = x.copy()
+    for n in range(1, 8):
+        below *= x + n
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(below)
 
 

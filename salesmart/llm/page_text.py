@@ -92,6 +92,8 @@ class _Page(HTMLParser):
         elif not self.left_out and tag in ("article", "main"):
             if not self.inside:
                 self.articles.append("".join(self.pieces[start:]))
+        elif content and tag in _INLINE:
+            self.open[-1][3].extend(content)  # part of a sentence, never a template of its own
         elif content:
             subtree = xxhash.xxh64_intdigest(f"{tag} {content}".encode()) >> 1
             if subtree in self.recurring:
@@ -117,7 +119,7 @@ def page_text(html: str | None, recurring: frozenset[int] = frozenset()) -> str:
 
 
 def subtree_hashes(html: str | None) -> list[int]:
-    """Hashes of the element subtrees with text that ``page_text`` keeps, each once."""
+    """Hashes of the blocks' subtrees with text that ``page_text`` keeps, each once."""
     page = _Page()
     page.read(html)
     return sorted(page.hashes)

@@ -122,7 +122,7 @@ def test_context_tree_is_a_distribution_that_learns(spark, docs):
     assert scores[7]["bits_per_byte"] < 0.5 < 4 < scores[9]["bits_per_byte"]
     assert scores[8]["n_tokens"] == scores[8]["n_known"] == 1
     assert scores[0]["train_tokens"] == 7 * 121
-    assert abs(scores[9]["base_score"] - sum(map(word_log, (1, 8))) < 1e-9
+    assert abs(scores[9]["base_score"] - sum(map(word_log, (1, 8)))) < 1e-9
 
 
 def word_log(count: int) -> float:

@@ -109,14 +109,15 @@ def category_quarter_revenue(fact: DataFrame, dim_product: DataFrame, dim_date:
     ).agg(F.sum("sale_total_price").alias("revenue_exact"), F.sum("sale_quantity").alias("qty"))
     joined = per_product_quarter.join(dim_product.select("product_key", "category"), "product_key")
     per_category = joined.groupBy("category", "year", "quarter").agg(
-        F.sum("revenue_exact").cast("double").alias("revenue"),
+        F.sum("revenue_exact").alias("revenue"),
         F.sum("qty").cast("long").alias("qty"),
     )
+    # The exact total, so that a quarter whose refunds equal its sales has no share at all.
     quarter_total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
     return per_category.select(
         "category", F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
-        "revenue", "qty",
-        F.when(quarter_total != 0, F.col("revenue") / quarter_total).alias("share"),
+        F.col("revenue").cast("double").alias("revenue"), "qty",
+        F.when(quarter_total != 0, F.col("revenue").cast("double") / quarter_total.cast("double")).alias("share"),
     )
 
 

@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from salesmart.schemas import STAGING_FIELDS
 from salesmart.sources.sinks import write_table
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # Exports up to this many files get their per-file record offsets broadcast.
 _BROADCAST_FILE_LIMIT = 200_000

@@ -1,6 +1,6 @@
 """Command-line entry point for the batch chains, for ``spark-submit``.
 
-    spark-submit -m salesmart.cli nightly-refresh --tables hdfs:///in --out hdfs:///warehouse
+    spark-submit salesmart/cli.py nightly-refresh --tables hdfs:///in --out hdfs:///warehouse
     python -m salesmart.cli build-marts --tables /data/star --out /data/marts
 
 ``--tables`` is a folder with one Parquet table per name; ``--out`` is where the

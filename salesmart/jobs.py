@@ -17,6 +17,7 @@ from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
 from salesmart.sources.tables import checkpoint_root, location_tag, output_root, read_table, table_path
+from salesmart.sources.versions import new_version_dir, publish_tables, read_layer
 from salesmart.streaming import records as records_stream
 
 
@@ -39,7 +40,9 @@ def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     try:
         checks.require_valid_keys({name: built})
         stored = refresh.date_clustered(built) if name == "fact_sales" else built
-        path = write_table(stored, f"{output_root(spark)}/star", name)
+        root = f"{output_root(spark)}/star"
+        path = write_table(stored, new_version_dir(root), name)
+        publish_tables(spark, root, {name: path})
     finally:
         built.unpersist()
     return spark.read.parquet(path)
@@ -374,14 +377,14 @@ def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # CSV exports ------------------------------------------------------------------------------
 
-def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sale_csv_files").select("file_name", "body")
+def _exports(spark: SparkSession, tables_dir: str, name: str = "sale_csv_files") -> DataFrame:
+    return read_table(spark, tables_dir, name).select("file_name", "body")
 
 
 def reload_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-or-nothing CSV load into staging; fails, leaving staging untouched, on any bad record."""
+    """All-or-nothing load of the cleaned CSV exports; fails, leaving staging untouched, on any bad record."""
     root = f"{output_root(spark)}/loaded"
-    path = csv_exports.reload_staging(spark, _exports(spark, tables_dir), root)
+    path = csv_exports.reload_staging(spark, _exports(spark, tables_dir, "clean_csv_files"), root)
     return spark.read.schema(LOADED_STAGING).parquet(path)
 
 
@@ -407,7 +410,7 @@ def merge_batch_into_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     star_root = f"{output_root(spark)}/merged_star/{location_tag(tables_dir)}"
     merge.merge_batch(spark, _staging(spark, tables_dir), tables_dir, star_root)
-    return spark.read.schema(STAR_SCHEMAS["dim_customer"]).parquet(table_path(star_root, "dim_customer"))
+    return read_layer(spark, star_root, {"dim_customer": STAR_SCHEMAS["dim_customer"]})["dim_customer"]
 
 
 # Streaming jobs over the sale-record feed -------------------------------------------------

@@ -5,27 +5,17 @@ row, a key in the batch takes the batch's row.  New sale dates are added to the
 calendar.  The batch's facts are appended with sales keys above the current
 maximum.
 
-Layout of the maintained star under ``star_root``:
-
-* ``dim_*.parquet``: rewritten whole on every merge (dimensions are small next
-  to the fact);
-* ``fact_sales.parquet/batch=<id>/``: one folder per merged batch, so a merge
-  writes only its own facts and never rewrites earlier ones;
-* ``batches.parquet``: the ledger, one row per step of each batch.
-
-A batch is identified by a fingerprint of its content.  A merge first writes
-every new table to a staging folder of its own (cutting lineage from the live
-tables), checks their keys and records ``staged`` in the ledger; it then
-publishes from that folder and records ``committed``.  Rerunning a committed
-batch changes nothing; rerunning after a stop resumes from the last recorded
-step, so no batch is applied twice.
+A merge writes the merged dimensions (small next to the fact) and the batch's own
+facts to a new folder, checks their keys, and publishes all of them in one step
+together with the batch's fingerprint.  Earlier facts stay where they are and are
+neither copied nor rewritten.  A stop before the last step therefore changes
+nothing, and a batch that the star already holds is not applied again.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +24,9 @@ from salesmart.plans.checks import require_valid_keys
 from salesmart.schemas import STAR_KEYS, STAR_SCHEMAS
 from salesmart.sources.sinks import write_all, write_table
 from salesmart.sources.tables import table_path
+from salesmart.sources.versions import Part, current_parts, new_version_dir, publish
 
 DIMENSIONS = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_product", "dim_date")
-LEDGER_SCHEMA = "batch_id string, state string, max_sales_key bigint, recorded_at timestamp"
 
 
 def batch_fingerprint(batch: DataFrame) -> str:
@@ -48,41 +38,6 @@ def batch_fingerprint(batch: DataFrame) -> str:
     return f"n{row['n']}{'m' if digest < 0 else 'p'}{abs(digest)}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def _ledger(spark: SparkSession, star_root: str) -> list:
-    df = _read_or_none(spark, table_path(star_root, "batches"), LEDGER_SCHEMA)
-    return [] if df is None else df.collect()
-
-
-def _record(spark: SparkSession, star_root: str, batch_id: str, state: str, max_key: int) -> None:
-    row = spark.createDataFrame([(batch_id, state, max_key)], "batch_id string, state string, max_sales_key bigint")
-    row.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-        table_path(star_root, "batches"))
-
-
-def live_star(spark: SparkSession, star_root: str, base_dir: str) -> dict[str, DataFrame]:
-    """The star as maintained under ``star_root``, or the base star before the first merge."""
-    tables = {}
-    for name in DIMENSIONS:
-        live = _read_or_none(spark, table_path(star_root, name), STAR_SCHEMAS[name])
-        tables[name] = live if live is not None else spark.read.schema(STAR_SCHEMAS[name]).parquet(
-            table_path(base_dir, name))
-    fact = _read_or_none(spark, table_path(star_root, "fact_sales"))
-    if fact is None:
-        fact = spark.read.schema(STAR_SCHEMAS["fact_sales"]).parquet(table_path(base_dir, "fact_sales"))
-    tables["fact_sales"] = fact.select(*STAR_SCHEMAS["fact_sales"].fieldNames())
-    return tables
-
-
 def merge_dimension(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Keys only in ``current`` keep their row; keys in ``incoming`` take the incoming row."""
     kept = current.join(incoming.select(key), key, "left_anti")
@@ -90,48 +45,34 @@ def merge_dimension(current: DataFrame, incoming: DataFrame, key: str) -> DataFr
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, base_dir: str, star_root: str) -> str:
-    """Merge one staging batch into the star under ``star_root``; returns the batch id."""
+    """Merge one staging batch into the star under ``star_root``; returns the batch id.
+
+    Tables that ``star_root`` does not hold yet start from those in ``base_dir``.
+    The base fact is used where it lies, so it must stay there.
+    """
     batch_id = batch_fingerprint(batch)
-    ledger = _ledger(spark, star_root)
-    states = {r["state"] for r in ledger if r["batch_id"] == batch_id}
-    if "committed" in states:
+    published = current_parts(spark, star_root)
+    parts = {name: published.get(name) or [Part(name, table_path(base_dir, name))] for name in STAR_SCHEMAS}
+    if any(part.batch == batch_id for part in parts["fact_sales"]):
         return batch_id
-    staged_root = f"{star_root}/_staged/{batch_id}"
-    if "staged" not in states:
-        _stage(spark, batch, base_dir, star_root, staged_root, batch_id, ledger)
-    _publish(spark, star_root, staged_root, batch_id)
-    max_key = max((r["max_sales_key"] for r in _ledger(spark, star_root) if r["batch_id"] == batch_id), default=0)
-    _record(spark, star_root, batch_id, "committed", max_key)
-    return batch_id
+    current = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(*[part.path for part in parts[name]])
+               for name in STAR_SCHEMAS}
+    last_key = parts["fact_sales"][-1].last_key
+    if last_key is None:
+        last_key = current["fact_sales"].agg(F.max("sales_key")).collect()[0][0] or 0
 
-
-def _stage(spark, batch, base_dir, star_root, staged_root, batch_id, ledger) -> None:
-    current = live_star(spark, star_root, base_dir)
     incoming = star_plans.build_star(batch)
-    merged = {name: merge_dimension(current[name], incoming[name], STAR_KEYS[name]) for name in DIMENSIONS}
-    committed_max = [r["max_sales_key"] for r in ledger if r["state"] == "committed"]
-    if committed_max:
-        first_key = max(committed_max)
-    else:
-        first_key = current["fact_sales"].agg(F.max("sales_key")).collect()[0][0] or 0
-    new_facts = star_plans.fact_sales(batch, first_key).sortWithinPartitions("date_key")
-    write_all({name: partial(write_table, df, staged_root, name)
-               for name, df in {**merged, "fact_sales": new_facts}.items()})
-    staged = {name: spark.read.parquet(table_path(staged_root, name)) for name in DIMENSIONS}
-    staged_facts = spark.read.parquet(table_path(staged_root, "fact_sales"))
+    tables = {name: merge_dimension(current[name], incoming[name], STAR_KEYS[name]) for name in DIMENSIONS}
+    tables["fact_sales"] = star_plans.fact_sales(batch, last_key).sortWithinPartitions("date_key")
+    folder = new_version_dir(star_root)
+    paths = write_all({name: partial(write_table, df, folder, name) for name, df in tables.items()})
+    written = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path) for name, path in paths.items()}
     # New keys start above every existing key, so checking the new facts alone is enough.
-    require_valid_keys({**staged, "fact_sales": staged_facts})
-    if _read_or_none(spark, table_path(star_root, "fact_sales")) is None:
-        base_facts = spark.read.schema(STAR_SCHEMAS["fact_sales"]).parquet(table_path(base_dir, "fact_sales"))
-        base_facts.write.mode("overwrite").parquet(f"{table_path(star_root, 'fact_sales')}/batch=base")
-    new_max = staged_facts.agg(F.max("sales_key")).collect()[0][0] or first_key
-    _record(spark, star_root, batch_id, "staged", new_max)
-
-
-def _publish(spark, star_root, staged_root, batch_id) -> None:
-    copies = {name: partial(write_table, spark.read.parquet(table_path(staged_root, name)), star_root, name)
-              for name in DIMENSIONS}
-    staged_facts = spark.read.parquet(table_path(staged_root, "fact_sales"))
-    copies["fact_sales"] = partial(write_table, staged_facts, table_path(star_root, "fact_sales"),
-                                   f"batch={batch_id}", suffix="")
-    write_all(copies)
+    require_valid_keys(written)
+
+    new_last_key = written["fact_sales"].agg(F.max("sales_key")).collect()[0][0] or last_key
+    base_facts = [] if "fact_sales" in published else parts["fact_sales"]
+    publish(spark, star_root, [
+        *[Part(name, paths[name]) for name in DIMENSIONS], *base_facts,
+        Part("fact_sales", paths["fact_sales"], adds=True, batch=batch_id, last_key=new_last_key)])
+    return batch_id

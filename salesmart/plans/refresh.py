@@ -1,9 +1,10 @@
 """Batch refresh chains: staging to star, star to marts, and both in a row.
 
 Every chain reads its inputs, checks what must hold before anything is written,
-then writes each table with a full overwrite.  Later layers are built from the
-written tables, which also cuts the lineage between layers.  All plans are
-deterministic, so a rerun, or a restart after a stop, writes the same tables.
+writes each table anew and then publishes the whole layer in one step, so a failed
+write leaves the earlier tables in place.  Later layers are built from the written
+tables, which also cuts the lineage between layers.  All plans are deterministic, so
+a rerun, or a restart after a stop, gives the same tables.
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ from salesmart.plans import marts as mart_plans
 from salesmart.plans import star as star_plans
 from salesmart.plans.checks import require_valid_keys
 from salesmart.schemas import MART_SORT_KEYS, STAR_SCHEMAS
-from salesmart.sources.sinks import publish_sorted, write_all, write_table
-from salesmart.sources.tables import read_table
+from salesmart.sources.sinks import write_all, write_sorted, write_table
+from salesmart.sources.versions import new_version_dir, publish_tables, read_layer
 
 STAR_TABLES = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_product", "dim_date", "fact_sales")
 MART_TABLES = ("mart_products", "mart_customers", "mart_time", "mart_stores", "mart_suppliers", "mart_quality")
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name, STAR_SCHEMAS[name]) for name in STAR_TABLES}
+    """The star under ``root`` as last published, or its plain tables."""
+    return read_layer(spark, root, {name: STAR_SCHEMAS[name] for name in STAR_TABLES})
 
 
 def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
-    """Build the seven star tables from staging, check their keys, then write them.
+    """Build the seven star tables from staging, check their keys, then write and publish them.
 
     The key check runs before the first write; a NULL or repeated key raises
     and leaves every existing table untouched.
@@ -42,7 +44,10 @@ def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
     try:
         require_valid_keys({**dims, "fact_sales": star["fact_sales"]})
         tables = {**dims, "fact_sales": date_clustered(star["fact_sales"])}
-        return write_all({name: partial(write_table, tables[name], star_root, name) for name in STAR_TABLES})
+        folder = new_version_dir(star_root)
+        paths = write_all({name: partial(write_table, tables[name], folder, name) for name in STAR_TABLES})
+        publish_tables(staging.sparkSession, star_root, paths)
+        return paths
     finally:
         for df in dims.values():
             df.unpersist()
@@ -64,8 +69,11 @@ def publish_marts(star: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
     rollup = mart_plans.fact_rollup(star["fact_sales"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         marts = mart_plans.build_marts(star, rollup)
-        return write_all({name: partial(publish_sorted, marts[name], mart_root, name, MART_SORT_KEYS[name])
-                          for name in MART_TABLES})
+        folder = new_version_dir(mart_root)
+        paths = write_all({name: partial(write_sorted, marts[name], folder, name, MART_SORT_KEYS[name])
+                           for name in MART_TABLES})
+        publish_tables(rollup.sparkSession, mart_root, paths)
+        return paths
     finally:
         rollup.unpersist()
 
@@ -74,14 +82,12 @@ def star_summary(spark: SparkSession, star_root: str) -> DataFrame:
     """Rows per written star table."""
     from salesmart.plans.checks import row_counts
 
-    return row_counts({name: spark.read.parquet(f"{star_root}/{name}.parquet") for name in STAR_TABLES})
+    return row_counts(read_star(spark, star_root))
 
 
 def marts_summary(spark: SparkSession, mart_root: str) -> DataFrame:
     """Rows and revenue per published mart."""
-    return mart_plans.mart_summary(
-        {name: spark.read.parquet(f"{mart_root}/{name}.parquet") for name in MART_TABLES}
-    )
+    return mart_plans.mart_summary(read_layer(spark, mart_root, dict.fromkeys(MART_TABLES)))
 
 
 def nightly_refresh(spark: SparkSession, staging: DataFrame, out_root: str) -> DataFrame:

@@ -24,19 +24,17 @@ number, raw text and reason, to a quarantine table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import STAGING_FIELDS
 from salesmart.sources.sinks import write_table
+from salesmart.sources.versions import new_version_dir, publish_tables
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
-# Exports up to this many files get their per-file record offsets broadcast.
-_BROADCAST_FILE_LIMIT = 200_000
-
 
 class RejectedRecords(RuntimeError):
     """An all-or-nothing load found records that do not fit the staging schema."""
@@ -49,8 +47,7 @@ def land_exports(exports: DataFrame, landing_dir: str) -> str:
     """
     (exports.select("file_name", "body")
      .repartition("file_name")
-     .write.mode("overwrite")
-     .partitionBy("file_name")
+     .write.partitionBy("file_name")
      .text(landing_dir))
     return landing_dir
 
@@ -62,10 +59,9 @@ def _raw_schema() -> T.StructType:
     )
 
 
-def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every record of the landed exports as text fields, with its file and raw form when malformed."""
+def _csv_reader(spark: SparkSession, schema: T.StructType | str) -> DataFrameReader:
     return (
-        spark.read.schema(_raw_schema())
+        spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -73,10 +69,14 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
         .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(landing_dir)
     )
 
 
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every record of the landed exports as text fields, with its file and raw form when malformed."""
+    return _csv_reader(spark, _raw_schema()).csv(landing_dir)
+
+
 def _field_check(name: str, dtype: T.DataType):
     """(typed value, failed flag) for one text field."""
     text = F.col(name)
@@ -87,44 +87,48 @@ def _field_check(name: str, dtype: T.DataType):
     return typed, text.isNotNull() & typed.isNull()
 
 
-def type_records(raw: DataFrame, file_count: int | None = None) -> DataFrame:
-    """Typed staging columns plus ``_reason`` (NULL when the record is good) and its position.
+def _numbered(records: DataFrame) -> DataFrame:
+    """Records with their ``record_number``: from 1 within each file, in file order.
 
-    Record numbers count records from 1 within each file, in file order.  The
-    read assigns increasing ids within each task and a file is read by one task,
+    The read assigns increasing ids within each task and a file is read by one task,
     so a record's number is its id minus the first id of its file.
     """
-    numbered = raw.withColumn("_mid", F.monotonically_increasing_id())
-    firsts = numbered.groupBy("file_name").agg(F.min("_mid").alias("_first"))
-    if file_count is not None and file_count <= _BROADCAST_FILE_LIMIT:
-        firsts = F.broadcast(firsts)
-    numbered = numbered.join(firsts, "file_name").withColumn(
-        "record_number", F.col("_mid") - F.col("_first") + 1
-    )
+    marked = records.withColumn("_mid", F.monotonically_increasing_id())
+    firsts = marked.groupBy("file_name").agg(F.min("_mid").alias("_first"))
+    return marked.join(firsts, "file_name").withColumn(
+        "record_number", F.col("_mid") - F.col("_first") + 1).drop("_mid", "_first")
+
+
+def type_records(raw: DataFrame) -> DataFrame:
+    """Typed staging columns, the record's file and number, and ``_reason`` (NULL when the record is good)."""
     typed_cols, failures = [], [F.when(F.col("_corrupt").isNotNull(), F.lit("field count is not 50"))]
     for name, dtype in STAGING_FIELDS:
         value, failed = _field_check(name, dtype)
         typed_cols.append(value.cast(dtype).alias(name))
         failures.append(F.when(failed, F.lit(f"bad {dtype.simpleString()} in {name}")))
-    raw_text = F.coalesce(
-        F.col("_corrupt"),
-        F.to_csv(F.struct(*[F.col(n) for n, _ in STAGING_FIELDS]), {"escape": '"', "quote": '"'}),
-    )
-    return numbered.select(
+    return _numbered(raw).select(
         *typed_cols,
         F.col("file_name").alias("source_file"),
         "record_number",
-        raw_text.alias("_raw"),
         F.nullif(F.concat_ws("; ", *failures), F.lit("")).alias("_reason"),
     )
 
 
+def raw_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed record's text as it stands in its file: ``source_file, record_number, raw_text``.
+
+    The reader hands over the text of records that do not fit its schema, so this
+    reads with a single column, which only a record of one field fits.
+    """
+    records = _csv_reader(spark, "_field string, _corrupt string, file_name string").csv(landing_dir)
+    return _numbered(records).select(
+        F.col("file_name").alias("source_file"), "record_number", F.coalesce("_corrupt", "_field").alias("raw_text"))
+
+
 def parse_exports(spark: SparkSession, exports: DataFrame, landing_dir: str) -> DataFrame:
     """Land the exports, read them back and type every record (persisted for the two outputs)."""
     land_exports(exports, landing_dir)
-    file_count = exports.count()
-    typed = type_records(read_landed(spark, landing_dir), file_count)
-    return typed.persist(StorageLevel.MEMORY_AND_DISK)
+    return type_records(read_landed(spark, landing_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def accepted(typed: DataFrame) -> DataFrame:
@@ -133,19 +137,19 @@ def accepted(typed: DataFrame) -> DataFrame:
 
 
 def rejected(typed: DataFrame) -> DataFrame:
-    """Rejected records with file name, record number, raw text and reason."""
+    """Rejected records: file name, record number and reason."""
     return typed.where(F.col("_reason").isNotNull()).select(
-        "source_file", "record_number", F.col("_raw").alias("raw_text"), F.col("_reason").alias("reason")
-    )
+        "source_file", "record_number", F.col("_reason").alias("reason"))
 
 
 def reload_staging(spark: SparkSession, exports: DataFrame, out_root: str) -> str:
     """All-or-nothing load: replace staging only when every record of every export is good.
 
     On any rejected record, raises ``RejectedRecords`` and leaves the earlier
-    staging table untouched.  Returns the staging table's path.
+    staging table untouched.  Returns the path of the new table.
     """
-    typed = parse_exports(spark, exports, f"{out_root}/landing")
+    folder = new_version_dir(out_root)
+    typed = parse_exports(spark, exports, f"{folder}/landing")
     try:
         bad = rejected(typed)
         problems = bad.limit(5).collect()
@@ -153,20 +157,27 @@ def reload_staging(spark: SparkSession, exports: DataFrame, out_root: str) -> st
             total = bad.count()
             detail = "; ".join(f"{r['source_file']} record {r['record_number']}: {r['reason']}" for r in problems)
             raise RejectedRecords(f"{total} rejected records, staging left unchanged ({detail})")
-        return write_table(accepted(typed), out_root, "staging")
+        path = write_table(accepted(typed), folder, "staging")
+        publish_tables(spark, out_root, {"staging": path})
+        return path
     finally:
         typed.unpersist()
 
 
 def load_with_quarantine(spark: SparkSession, exports: DataFrame, out_root: str) -> tuple[str, str]:
-    """Load the good records into staging and the rejected ones into a quarantine table.
+    """Load the good records into staging and the rejected ones, with their raw text, into a quarantine table.
 
-    Both tables are replaced, so a rerun adds no duplicates.  Returns both paths.
+    Both tables are replaced together, so a rerun adds no duplicates.  Returns both paths.
     """
-    typed = parse_exports(spark, exports, f"{out_root}/landing")
+    folder = new_version_dir(out_root)
+    landing = f"{folder}/landing"
+    typed = parse_exports(spark, exports, landing)
     try:
-        staging_path = write_table(accepted(typed), out_root, "staging")
-        quarantine_path = write_table(rejected(typed), out_root, "quarantine")
+        staging_path = write_table(accepted(typed), folder, "staging")
+        quarantine = rejected(typed).join(raw_records(spark, landing), ["source_file", "record_number"]).select(
+            "source_file", "record_number", "raw_text", "reason")
+        quarantine_path = write_table(quarantine, folder, "quarantine")
+        publish_tables(spark, out_root, {"staging": staging_path, "quarantine": quarantine_path})
         return staging_path, quarantine_path
     finally:
         typed.unpersist()

@@ -1,9 +1,7 @@
-"""Writing layers: full-refresh Parquet tables and sorted marts.
+"""Writing tables as Parquet, plain or sorted, each to a folder that does not exist yet.
 
-A refresh replaces a table's content with one Spark write job whose output
-Spark commits at the end, so a failed or restarted run leaves either the old
-files or the new ones for that table.  Writers never overwrite a path that the
-plan being written reads.
+Writers never replace files.  ``salesmart.sources.versions`` gives each write a new
+folder and switches readers to it once everything is written.
 """
 
 from __future__ import annotations
@@ -16,24 +14,21 @@ from pyspark.sql import DataFrame
 from salesmart.sources.tables import table_path
 
 
-def write_table(df: DataFrame, root: str, name: str, suffix: str = ".parquet") -> str:
-    """Replace table ``name`` under ``root`` with ``df``; returns its path."""
-    path = f"{root.rstrip('/')}/{name}{suffix}"
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as table ``name`` in ``folder``; returns its path."""
+    path = table_path(folder, name)
+    df.write.parquet(path)
     return path
 
 
-def publish_sorted(df: DataFrame, root: str, name: str, sort_keys: Sequence[str]) -> str:
-    """Replace table ``name`` with ``df`` stored in ``sort_keys`` order.
+def write_sorted(df: DataFrame, folder: str, name: str, sort_keys: Sequence[str]) -> str:
+    """Write table ``name`` in ``sort_keys`` order; returns its path.
 
     Rows are range-partitioned on the keys and sorted within each partition, so
     the part files are ordered end to end and each covers a key range that
     Parquet min/max statistics can skip.
     """
-    path = table_path(root, name)
-    ordered = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    ordered.write.mode("overwrite").parquet(path)
-    return path
+    return write_table(df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys), folder, name)
 
 
 def write_all(writes: Mapping[str, Callable[[], str]], parallel: int = 4) -> dict[str, str]:

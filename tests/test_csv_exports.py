@@ -14,6 +14,7 @@ import pytest
 
 from salesmart.schemas import LOADED_STAGING, STAGING_FIELDS
 from salesmart.sources import csv_exports
+from salesmart.sources.versions import read_layer
 
 HEADER = ",".join(name for name, _ in STAGING_FIELDS)
 
@@ -112,7 +113,8 @@ MADE_UP_EXPORTS = [
         HEADER,
         _row(id="7", product_rating="1.005", product_weight="-2.0005"),
         ",".join(["8", "short"]),
-        _row(id="9", customer_age=" 7"),
+        _row(id="9", customer_age='" 7"'),
+        _row(id="10", sale_quantity='"7\n"'),
     ]) + "\n"),
     ("made up (b).csv", "\r\n".join([HEADER, _row(id="10", supplier_country="Last"),
                                      _row(id="11", sale_quantity="+4")]) + "\r\n"),
@@ -124,8 +126,12 @@ def made_up(spark):
     return spark.createDataFrame(MADE_UP_EXPORTS, "file_name string, body string")
 
 
+def _collect_staging_rows(df):
+    return [tuple(r) for r in df.select(*LOADED_STAGING.fieldNames()).collect()]
+
+
 def _collect_staging(df):
-    return sorted(tuple(r) for r in df.select(*LOADED_STAGING.fieldNames()).collect())
+    return sorted(_collect_staging_rows(df))
 
 
 def test_made_up_exports_match_brute_force(spark, made_up, scratch):
@@ -139,6 +145,11 @@ def test_made_up_exports_match_brute_force(spark, made_up, scratch):
     assert "customer_age" in reasons[3] and "product_price" in reasons[4]
     assert "sale_total_price" in reasons[5] and "id" in reasons[6]
     assert reasons[8] == "field count is not 50" and "customer_age" in reasons[9]
+    assert reasons[10] == "bad int in sale_quantity"
+    texts = {r["record_number"]: r["raw_text"] for r in quarantine if r["source_file"] == "made up (a).csv"}
+    assert texts == {3: _row(id="3", customer_age="forty"), 4: _row(id="4", product_price='"1,000.50"'),
+                     5: _row(id="5", sale_total_price="12345678901.00"), 6: HEADER, 8: "8,short",
+                     9: _row(id="9", customer_age='" 7"'), 10: _row(id="10", sale_quantity='"7\n"')}
     loaded = {r["id"]: r for r in spark.read.parquet(staging_path).collect()}
     assert loaded[1]["customer_email"] == "a,b@example.com"
     assert loaded[1]["product_description"] == 'line one\nline "two"'
@@ -163,6 +174,16 @@ def test_all_or_nothing_load_keeps_earlier_staging(spark, made_up, scratch):
     with pytest.raises(csv_exports.RejectedRecords):
         csv_exports.reload_staging(spark, made_up, root)
     assert _collect_staging(spark.read.parquet(path)) == before
+    assert _collect_staging(read_layer(spark, root, {"staging": LOADED_STAGING})["staging"]) == before
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_clean_exports_load_whole(spark, request, scratch, folder):
+    exports = spark.read.parquet(f"{request.getfixturevalue(folder)}/clean_csv_files.parquet").distinct()
+    path = csv_exports.reload_staging(spark, exports, f"{scratch}/csv-clean-{folder}")
+    good, bad = brute_force_load([(r["file_name"], r["body"]) for r in exports.collect()])
+    assert not bad
+    assert sorted(map(repr, _collect_staging_rows(spark.read.parquet(path)))) == sorted(map(repr, good))
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])

@@ -20,6 +20,8 @@ the text that all its strings share and by the text they cover together:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,7 @@ from salesmart.llm.frames import broadcast_if_small
 from salesmart.sources.tables import checkpoint_root
 
 # Positions handled at once, which bounds the memory that a very long text takes.
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _RANGE = "array<struct<first:long,last:long,anchor:long,shared:long,covered:long>>"
@@ -86,7 +88,7 @@ def _cut(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, size: int) ->
     return np.maximum(first[source], nearest - size + 1), np.minimum(last[source], nearest), anchor[source], nearest
 
 
-def describe_ranges(data: bytes, length: int, size: int | None, ranges: np.ndarray | None = None) -> np.ndarray:
+def describe_ranges(data: bytes | memoryview, length: int, size: int | None, ranges: np.ndarray | None = None) -> np.ndarray:
     """Ranges of positions in one text as columns first, last, anchor, shared and covered.
 
     Without ``ranges`` the whole text is divided by its anchors; else the given
@@ -119,6 +121,11 @@ def _ranges_column(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), fields)
 
 
+def _bytes_of(texts: pa.Array) -> Iterator[memoryview]:
+    """The bytes of each text in turn, without a copy of the batch."""
+    return (memoryview(text.as_buffer()) for text in texts)
+
+
 def _text_key(text: Column) -> list[Column]:
     """Tells texts apart; equal texts have equal repeats, so they may share a key."""
     return [F.xxhash64(text).alias("key"), F.octet_length(text).alias("size")]
@@ -128,8 +135,8 @@ def _smaller_ranges(length: int, size: int):
     """A function of text and its ranges that cuts them to ``size`` positions."""
     @F.arrow_udf(_RANGE)
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return _ranges_column([describe_ranges(t.encode(), length, size, np.array(r, np.int64))
-                               for t, r in zip(texts.to_pylist(), ranges.to_pylist())])
+        return _ranges_column([describe_ranges(t, length, size, np.array(r.as_py(), np.int64))
+                               for t, r in zip(_bytes_of(texts), ranges)])
 
     return cut
 
@@ -141,7 +148,7 @@ def repeated_ranges(texts: DataFrame, length: int = 400, step: int = 16) -> Data
     """
     @F.arrow_udf(_RANGE)
     def all_ranges(values: pa.Array) -> pa.Array:
-        return _ranges_column([describe_ranges(t.encode(), length, None) for t in values.to_pylist()])
+        return _ranges_column([describe_ranges(t, length, None) for t in _bytes_of(values)])
 
     # The text that a range's strings share must not be shorter than the parts whose names are at hand.
     step = min(step, length - _part_length(length) + 1)
@@ -185,7 +192,7 @@ def without_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_without(t.encode(), s or []) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.binary())
+        return pa.array((_without(t, s.as_py() or []) for t, s in zip(_bytes_of(texts), spans)), pa.binary())
 
     return keyed.join(broadcast_if_small(spans), ["key", "size"], "left").select(
         "doc_id", F.col("size").cast("long").alias("n_bytes"),
@@ -205,6 +212,6 @@ def merge_spans(ranges: list[list[int]], length: int) -> list[list[int]]:
     return spans
 
 
-def _without(data: bytes, spans: list[list[int]]) -> bytes:
+def _without(data: memoryview, spans: list[list[int]]) -> bytes:
     edges = [0, *(edge for span in spans for edge in span), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))

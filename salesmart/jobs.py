@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, checks, marts, reports, staging_audit, star
+from salesmart.plans import analytics, anomalies, checks, marts, reports, staging_audit, star
 from salesmart.plans import merge, refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
@@ -395,6 +395,11 @@ def load_staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LOADED_STAGING).parquet(staging_path)
 
 
+def store_day_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store days with revenue far outside the store's usual range, with that range."""
+    return anomalies.store_day_anomalies(_staging(spark, tables_dir))
+
+
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV exports to staging (with quarantine) to star to marts; rows and revenue per mart."""
     return refresh.end_to_end_refresh(spark, _exports(spark, tables_dir), f"{output_root(spark)}/end_to_end")

@@ -8,6 +8,8 @@ the marts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -252,61 +254,78 @@ def approx_store_total_quantiles(fact: DataFrame, dim_store: DataFrame, accuracy
 
 
 def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products with at least ``min_share`` of the fact rows, with their row counts.
+    """Products with at least ``min_share`` of the fact rows, with their estimated row counts.
 
-    One aggregation pass with map-side combining: each task keeps one counter per
-    product it sees and Spark spills when that does not fit, so memory stays
-    bounded.  The counts are exact, within any error the report allows.  The
-    per-product counts are checkpointed so the total and the filter read them
-    instead of the fact.
+    One pass with a frequent-items sketch per task, merged into one: memory and
+    shuffle depend on the sketch, not on the number of products.  The sketch
+    tracks ``100 / min_share`` products, which keeps estimates within a thirtieth
+    of ``min_share`` of all rows; they are never too low, so no such product is missed.
     """
-    checkpoint_root(fact.sparkSession)
-    counted = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.count(F.lit(1)).alias("est_rows")
-    ).checkpoint()
-    total = counted.select(F.sum("est_rows")).scalar()
-    return counted.where(F.col("est_rows") >= F.lit(min_share) * total).select(
-        "product_key", F.col("est_rows").cast("long").alias("est_rows")
+    tracked, listed = math.ceil(100 / min_share), math.ceil(2 / min_share)
+    sold = fact.where(F.col("product_key").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(product_key, {listed}, {tracked})").alias("top"),
     )
+    return sold.select("total", F.explode("top").alias("top")).where(
+        F.col("top.count") >= F.lit(min_share) * F.col("total")
+    ).select(F.col("top.item").alias("product_key"), F.col("top.count").cast("long").alias("est_rows"))
 
 
-def monthly_store_history(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly revenue per store with a running month number, the input of the forecast."""
-    monthly = store_monthly_revenue(fact, dim_store, dim_date)
-    return monthly.withColumn("month_index", F.col("year") * 12 + F.col("month") - 1)
-
-
-def monthly_revenue_forecast(
-    fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame, horizon: int = 3
-) -> DataFrame:
-    """Next months' revenue per store from a least-squares trend over its monthly history.
+def forecast_months(history: DataFrame, horizon: int = 3, trend_months: int = 24) -> DataFrame:
+    """Revenue of each store in the ``horizon`` months after the last month of ``history``.
 
-    Each store's slope and intercept are SQL regression aggregates (``regr_slope``,
-    ``regr_intercept``) over its months, so the fit is one grouped aggregation;
-    the forecast months follow the store's last month with sales.  Stores with a
-    single month of history get a flat forecast at that month's revenue.
+    ``history`` has one row per store and month with sales: ``store_key,
+    store_name, year, month, revenue``; months without sales count as 0.  A
+    calendar month's season is its usual ratio to the straight line through all
+    stores' revenue, once it was seen twice.  Each store's own line is fitted to its
+    last ``trend_months`` months without the season, which then multiplies the
+    forecast.  Forecasts are never negative.  ``history_months`` counts a store's
+    months with sales.
     """
-    history = monthly_store_history(fact, dim_store, dim_date)
-    fits = history.groupBy("store_key", "store_name").agg(
-        F.expr("regr_slope(revenue, month_index)").alias("slope"),
-        F.expr("regr_intercept(revenue, month_index)").alias("intercept"),
-        F.avg("revenue").alias("mean_revenue"),
-        F.max("month_index").alias("last_index"),
-        F.count("revenue").alias("months"),
-    )
-    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
-    target = F.col("last_index") + F.col("months_ahead")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("mean_revenue"))
+    checkpoint_root(history.sparkSession)
+    known = history.select("store_key", "store_name", (F.col("year") * 12 + F.col("month") - 1).alias("at"),
+                           F.coalesce("revenue", F.lit(0.0)).alias("revenue")).checkpoint()
+    totals = known.groupBy("at").agg(F.sum("revenue").alias("total"))
+    last, slope, start = totals.agg(
+        F.max("at"), F.regr_slope("total", "at"), F.regr_intercept("total", "at")).first()
+    last = F.lit(last).cast("int")
+    ratio = F.col("total") / (F.lit(start) + F.lit(slope) * F.col("at"))
+    seasons = totals.groupBy((F.col("at") % 12).alias("calendar_month")).agg(
+        F.when(F.count(F.lit(1)) > 1, F.avg(ratio)).alias("season")).where("season > 0")
+
+    def with_season(months: DataFrame) -> DataFrame:
+        return months.withColumn("calendar_month", F.col("at") % 12).join(
+            F.broadcast(seasons), "calendar_month", "left").fillna(1.0, ["season"])
+
+    stores = known.groupBy("store_key", "store_name").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("history_months"))
+    months = stores.select("*", F.explode(F.sequence(
+        F.greatest("first", last - (trend_months - 1)), last)).alias("at"))
+    past = with_season(months.join(known.select("store_key", "at", "revenue"), ["store_key", "at"], "left"))
+    level = F.coalesce("revenue", F.lit(0.0)) / F.col("season")
+    fits = past.groupBy("store_key", "store_name", "history_months").agg(
+        F.regr_slope(level, "at").alias("slope"), F.regr_intercept(level, "at").alias("start"),
+        F.avg(level).alias("mean"))
+    ahead = with_season(fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
+                        .withColumn("at", last + F.col("months_ahead")))
+    line = F.coalesce(F.col("start") + F.col("slope") * F.col("at"), "mean")
     return ahead.select(
         "store_key", "store_name",
-        F.floor(target / 12).cast("int").alias("year"),
-        (target % 12 + 1).cast("int").alias("month"),
+        F.floor(F.col("at") / 12).cast("int").alias("year"),
+        (F.col("at") % 12 + 1).cast("int").alias("month"),
         "months_ahead",
-        trend.alias("forecast_revenue"),
-        F.col("months").cast("long").alias("history_months"),
+        (F.greatest(line, F.lit(0.0)) * F.col("season")).alias("forecast_revenue"),
+        F.col("history_months").cast("long").alias("history_months"),
     )
 
 
+def monthly_revenue_forecast(
+    fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame, horizon: int = 3
+) -> DataFrame:
+    """Next months' revenue per store, from its recent trend and the season; see ``forecast_months``."""
+    return forecast_months(store_monthly_revenue(fact, dim_store, dim_date), horizon)
+
+
 def customer_segments_kmeans(
     fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, k: int = 4, seed: int = 7
 ) -> DataFrame:

@@ -53,22 +53,15 @@ def staging_null_profile(staging: DataFrame) -> DataFrame:
 def repeated_staging_records(staging: DataFrame) -> DataFrame:
     """Records identical in every column (NULL equal to NULL), with their number of copies.
 
-    Whole records are wide (descriptions, addresses), so they are not shuffled
-    to find the few repeats.  First a 96-bit fingerprint of each record (two
-    independent hashes) is counted, shuffling only the fingerprints; records
-    whose fingerprint occurs more than once are the only candidates.  Those are
-    then grouped on every column, so the answer stays exact: a fingerprint
-    collision adds a candidate, it never merges two different records.
+    Whole records are wide (descriptions, addresses), so they are grouped by a
+    256-bit digest of all their values and the few columns shown: one pass, with
+    copies counted map-side, that never shuffles a record.
     """
-    columns = [F.col(c) for c in staging.columns]
-    printed = staging.withColumn("_h1", F.xxhash64(*columns)).withColumn("_h2", F.hash(*columns))
-    repeated_prints = printed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    candidates = printed.join(repeated_prints.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
-    groups = candidates.groupBy(*staging.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(
-        "source_file", "id", "sale_date", "customer_email", "sale_total_price",
-        F.col("copies").cast("long").alias("copies"),
-    )
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in staging.columns])
+    digest = F.unhex(F.sha2(F.to_json(values), 256))
+    shown = ["source_file", "id", "sale_date", "customer_email", "sale_total_price"]
+    groups = staging.groupBy(digest.alias("_record"), *shown).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    return groups.where(F.col("copies") > 1).select(*shown, "copies")
 
 
 def conflicting_customer_attributes(staging: DataFrame) -> DataFrame:

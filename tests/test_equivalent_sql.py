@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import analytics, checks, marts, refresh, reports, staging_audit, star
+from salesmart.plans import analytics, anomalies, checks, marts, refresh, reports, staging_audit, star
 from tests.compare import assert_same_rows
 
 UNORDERED = {
@@ -33,6 +33,7 @@ UNORDERED = {
     "refund_share_by_store": (jobs.refund_share_by_store, analytics.REFUND_SHARE_BY_STORE_SQL),
     "seller_store_matrix": (jobs.seller_store_matrix, analytics.SELLER_STORE_MATRIX_SQL),
     "customer_lifetime_value": (jobs.customer_lifetime_value, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
+    "store_day_anomalies": (jobs.store_day_anomalies, anomalies.STORE_DAY_ANOMALIES_SQL),
     "late_loads_by_file": (jobs.late_loads_by_file, staging_audit.LATE_LOADS_BY_FILE_SQL),
     "sales_enriched": (jobs.sales_enriched, analytics.SALES_ENRICHED_SQL),
     "check_star_keys": (jobs.check_star_keys, checks.CHECK_STAR_KEYS_SQL),

@@ -1,4 +1,4 @@
-"""Approximate reports within their stated error, k-means at a fixed point, and the forecast's regression."""
+"""Approximate reports within their stated error, k-means at a fixed point, and forecasts of held-out months."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import analytics
 
 
 @pytest.fixture(scope="module")
@@ -82,20 +83,47 @@ def test_kmeans_segments_are_a_fixed_point(spark, sf_medium):
     assert monetary == sorted(monetary, reverse=True)
 
 
-def test_forecast_follows_each_stores_least_squares_line(spark, sf_medium):
-    history = defaultdict(list)
-    for r in jobs.store_monthly_revenue(spark, sf_medium).collect():
-        if r["revenue"] is not None:
-            history[r["store_key"]].append((r["year"] * 12 + r["month"] - 1, r["revenue"]))
-    got = jobs.monthly_revenue_forecast(spark, sf_medium).collect()
-    assert {r["store_key"] for r in got} == set(history)
+def test_top_products_of_skewed_sales(spark):
+    """Among very many rare products, those above the share are found and their counts are close."""
+    rare = spark.range(300_000).selectExpr("id + 1000 AS product_key")
+    common = spark.range(200_000).selectExpr("CASE WHEN id % 2 = 0 THEN 1 ELSE id % 40 END AS product_key")
+    n = 500_000
+    got = {r["product_key"]: r["est_rows"] for r in analytics.approx_top_products(rare.unionByName(common)).collect()}
+    exact = {r["product_key"]: r["count"] for r in common.groupBy("product_key").count().collect()}
+    assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[k] >= 0.009 * n and abs(v - exact[k]) <= 0.001 * n for k, v in got.items())
+    assert analytics.approx_top_products(rare.limit(0)).count() == 0
+
+
+def test_forecast_follows_trend_and_season(spark):
+    """Made-up stores: one grows with a busy December, one closed years ago, one has a single month."""
+    rows = []
+    for at in range(2019 * 12, 2022 * 12 + 11):
+        season = 2.0 if at % 12 == 11 else 1.0
+        rows.append((1, "open", at // 12, at % 12 + 1, (1000.0 + at - 2019 * 12) * season))
+        if at < 2020 * 12:
+            rows.append((2, "closed", at // 12, at % 12 + 1, 10.0 * season))
+    rows.append((3, "new", 2022, 11, 50.0))
+    history = spark.createDataFrame(rows, "store_key long, store_name string, year int, month int, revenue double")
+    got = {(r["store_key"], r["year"], r["month"]): r["forecast_revenue"]
+           for r in analytics.forecast_months(history).collect()}
+    assert {k[1:] for k in got} == {(2022, 12), (2023, 1), (2023, 2)} and len(got) == 9
+    assert got[1, 2022, 12] == pytest.approx(2 * 1047, rel=0.1)
+    assert got[1, 2023, 1] == pytest.approx(1048, rel=0.1)
+    assert got[2, 2023, 1] == 0
+    assert got[3, 2023, 1] == pytest.approx(50, rel=0.15)
+    assert analytics.forecast_months(history.limit(0)).count() == 0
+
+
+def test_forecast_beats_repeating_the_last_month(spark, sf_medium):
+    """Over three held-out months the forecast is closer than each store's last known month."""
+    history = jobs.store_monthly_revenue(spark, sf_medium)
+    months = {(r["store_key"], r["year"] * 12 + r["month"] - 1): r["revenue"] or 0.0 for r in history.collect()}
+    last = max(at for _, at in months) - 3
+    got = analytics.forecast_months(history.where(f"year * 12 + month - 1 <= {last}")).collect()
+    ours = naive = 0.0
     for r in got:
-        pts = history[r["store_key"]]
-        t = max(i for i, _ in pts) + r["months_ahead"]
-        assert (r["year"] * 12 + r["month"] - 1) == t
-        if len({i for i, _ in pts}) >= 2:
-            slope, intercept = np.polyfit([i for i, _ in pts], [v for _, v in pts], 1)
-            expected = intercept + slope * t
-        else:
-            expected = np.mean([v for _, v in pts])
-        assert r["forecast_revenue"] == pytest.approx(expected, rel=1e-6, abs=1e-6)
+        actual = months.get((r["store_key"], r["year"] * 12 + r["month"] - 1), 0.0)
+        ours += abs(r["forecast_revenue"] - actual)
+        naive += abs(months.get((r["store_key"], last), 0.0) - actual)
+    assert got and ours < naive

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import checkpoint_root
+
 
 def pick_survivor(
     df: DataFrame,
@@ -53,6 +55,25 @@ def unique_row_ids(df: DataFrame, start: int | Column = 0, name: str = "row_id")
     return df.withColumn(name, (base + F.monotonically_increasing_id() + 1).cast("long"))
 
 
+def dense_row_ids(df: DataFrame, start: int = 0, name: str = "row_id") -> DataFrame:
+    """Number the rows ``start + 1``, ``start + 2``, ... without gaps and without sorting or moving them.
+
+    The rows are checkpointed, which fixes their partitions and order.  A count
+    per partition then tells each where its numbers begin; there is one such row
+    per partition, so the window and the broadcast stay small.  Suits batches that
+    are appended again and again, which would use up the ranges of ``unique_row_ids``.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint().select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_begin"))
+    number = F.lit(start) + F.col("_begin") + F.col("_place") + 1
+    return rows.join(F.broadcast(begins), "_part").select(*df.columns, number.cast("long").alias(name))
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order``: a per-task top-n merged once (TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(n)

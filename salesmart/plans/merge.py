@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.relational import dense_row_ids
 from salesmart.plans import star as star_plans
 from salesmart.plans.checks import require_valid_keys
 from salesmart.schemas import STAR_KEYS, STAR_SCHEMAS
@@ -63,7 +64,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, base_dir: str, star_root:
 
     incoming = star_plans.build_star(batch)
     tables = {name: merge_dimension(current[name], incoming[name], STAR_KEYS[name]) for name in DIMENSIONS}
-    tables["fact_sales"] = star_plans.fact_sales(batch, last_key).sortWithinPartitions("date_key")
+    facts = dense_row_ids(star_plans.fact_rows(batch), last_key, "sales_key")
+    tables["fact_sales"] = facts.select(STAR_SCHEMAS["fact_sales"].names).sortWithinPartitions("date_key")
     folder = new_version_dir(star_root)
     paths = write_all({name: partial(write_table, df, folder, name) for name, df in tables.items()})
     written = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path) for name, path in paths.items()}

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, parse_us_date
 from salesmart.functions.keys import null_to_empty
+from salesmart.operators.components import connected_components
+from salesmart.operators.relational import skew_split_join
 
 # Customer attributes compared across the staging rows of one email, in report order.
 CUSTOMER_ATTRIBUTES = (
@@ -274,8 +276,6 @@ def customer_identity_clusters(staging: DataFrame) -> DataFrame:
     postal code.  Each email gets the smallest email of its cluster as the
     cluster id, and the cluster's size.
     """
-    from salesmart.operators.components import connected_components
-
     emails = staging.where(F.col("customer_email").isNotNull() & (F.col("customer_email") != ""))
     by_spelling = emails.select(
         F.col("customer_email").alias("node"),
@@ -289,9 +289,10 @@ def customer_identity_clusters(staging: DataFrame) -> DataFrame:
         F.concat_ws("\u0000", F.lit("person:"), "customer_first_name", "customer_last_name",
                     "customer_postal_code").alias("group"),
     )
-    components = connected_components(by_spelling.unionByName(by_person))
+    components = connected_components(by_spelling.unionByName(by_person)).checkpoint()
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "component").select(
+    # A shared address can link very many people, so the largest clusters skip the shuffle.
+    return skew_split_join(components, sizes, "component", "inner").select(
         F.col("node").alias("customer_email"), F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("long").alias("cluster_size"),
     )

@@ -1,7 +1,9 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
 A page's article is read element by element.  Elements that by their tag, role or
-class are menus, headers, footers, notices, adverts, forms or comments go at once.
+class are menus, headers, footers, notices, adverts, forms or comments are left out.
+A class or id says little about a wrapper ("has-sidebar"), so an element with an
+article inside stays whatever its name is.
 Sites also repeat text in elements that say nothing about themselves; so every
 element's subtree is hashed, Spark counts on how many pages of its host each hash
 occurs, and subtrees that recur on most pages of a host are deleted as well.
@@ -44,12 +46,14 @@ class _Page(HTMLParser):
 
     def __init__(self, recurring: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.recurring, self.hashes = recurring, set()
+        self.recurring = recurring
+        self.hashes: list[int] = []
         self.pieces: list[str] = []
         self.articles: list[str] = []
-        # Open elements: tag, whether it is left out, where its text starts, hashes of its content.
-        self.open: list[tuple[str, bool, int, list[int]]] = [("", False, 0, [])]
-        self.left_out = self.inside = 0
+        # Open elements: tag, whether it is left out, where its text starts, hashes of its content, and for
+        # elements to leave out by name unless an article is inside: articles and hashes found before them.
+        self.open: list[tuple[str, bool, int, list[int], tuple[int, int] | None]] = [("", False, 0, [], None)]
+        self.left_out = self.inside = self.articles_seen = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _PARAGRAPH_ENDS and self.open[-1][0] == "p":
@@ -62,9 +66,10 @@ class _Page(HTMLParser):
             return
         named = dict(attrs)
         words = set(re.split(r"[^a-z0-9]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower()))
-        skip = tag in _LEFT_OUT or "hidden" in named or tag not in ("html", "body", "main") and (
-            (named.get("role") or "").lower() in _LEFT_OUT_ROLES or not words.isdisjoint(_LEFT_OUT_NAMES))
-        self.open.append((tag, skip, len(self.pieces), []))
+        may_go = tag not in ("html", "body", "main")
+        skip = tag in _LEFT_OUT or "hidden" in named or may_go and (named.get("role") or "").lower() in _LEFT_OUT_ROLES
+        before = (self.articles_seen, len(self.hashes)) if may_go and not words.isdisjoint(_LEFT_OUT_NAMES) else None
+        self.open.append((tag, skip, len(self.pieces), [], before))
         self.left_out += skip
         self.inside += tag in ("article", "main")
 
@@ -84,12 +89,15 @@ class _Page(HTMLParser):
                 self.open[-1][3].append(xxhash.xxh64_intdigest(words.encode()))
 
     def _close(self):
-        tag, skip, start, content = self.open.pop()
+        tag, skip, start, content, before = self.open.pop()
         self.left_out -= skip
         self.inside -= tag in ("article", "main")
         if skip:
             del self.pieces[start:]
+        elif before and before[0] == self.articles_seen:
+            del self.pieces[start:], self.hashes[before[1]:]
         elif not self.left_out and tag in ("article", "main"):
+            self.articles_seen += 1
             if not self.inside:
                 self.articles.append("".join(self.pieces[start:]))
         elif content and tag in _INLINE:
@@ -99,7 +107,7 @@ class _Page(HTMLParser):
             if subtree in self.recurring:
                 del self.pieces[start:]
             else:
-                self.hashes.add(subtree)
+                self.hashes.append(subtree)
                 self.open[-1][3].append(subtree)
         if tag not in _INLINE:
             self.pieces.append(" ")
@@ -122,7 +130,7 @@ def subtree_hashes(html: str | None) -> list[int]:
     """Hashes of the blocks' subtrees with text that ``page_text`` keeps, each once."""
     page = _Page()
     page.read(html)
-    return sorted(page.hashes)
+    return sorted(set(page.hashes))
 
 
 def host_of(url: Column) -> Column:

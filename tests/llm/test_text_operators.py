@@ -175,3 +175,11 @@ def test_page_text_leaves_out_everything_else(spark):
     texts = {r["page_id"]: r["text"] for r in page_text.with_page_text(pages).collect()}
     assert page_text.page_text(html % 3) == "A & b one two three Follow us page 3"
     assert texts[3] == "page 3" and texts[20] == "" and texts[21] == "a b &am"
+
+
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    page = """<div class="site has-sidebar"><div class="content-sidebar-wrap"><%s><p>text</p><div class="share">s</div></%s></div>
+      <div class="sidebar">other</div></div><div id="comments"><article class="comment-body">reply</article></div>"""
+    assert page_text.page_text(page % ("article", "article")) == page_text.page_text(page % ("main", "main")) == "text"
+    assert page_text.page_text('<div class="sidebar"><p>other</p></div><p>text</p>') == "text"
+    assert page_text.subtree_hashes('<div class="sidebar"><p>other</p></div><p>text</p>') == page_text.subtree_hashes("<p>text</p>")

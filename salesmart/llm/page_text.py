@@ -6,7 +6,8 @@ A class or id says little about a wrapper ("has-sidebar"), so an element with an
 article inside stays whatever its name is.
 Sites also repeat text in elements that say nothing about themselves; so every
 element's subtree is hashed, Spark counts on how many pages of its host each hash
-occurs, and subtrees that recur on most pages of a host are deleted as well.
+occurs, and subtrees that recur on most pages of a host are deleted as well.  Pages
+with the same text count once, so an article with many copies is no template.
 """
 
 from __future__ import annotations
@@ -126,11 +127,11 @@ def page_text(html: str | None, recurring: frozenset[int] = frozenset()) -> str:
     return _Page(recurring).read(html)
 
 
-def subtree_hashes(html: str | None) -> list[int]:
-    """Hashes of the blocks' subtrees with text that ``page_text`` keeps, each once."""
+def text_blocks(html: str | None) -> tuple[int, list[int]]:
+    """Hash of the text that ``page_text`` keeps, and hashes of its blocks' subtrees, each once."""
     page = _Page()
-    page.read(html)
-    return sorted(set(page.hashes))
+    text = page.read(html)
+    return xxhash.xxh64_intdigest(text.encode()) >> 1, sorted(set(page.hashes))
 
 
 def host_of(url: Column) -> Column:
@@ -142,16 +143,19 @@ def site_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5
                    html: str = "html") -> DataFrame:
     """``(host, recurring)``: hashes of subtrees on at least ``min_pages`` pages and ``min_share`` of the host's.
 
+    Pages of a host with the same text are one page here, however many copies there are.
     The share bounds the list: a host has at most ``1 / min_share`` times as many
     such subtrees as an average page has elements.
     """
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<content:long,subtrees:array<long>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([subtree_hashes(t) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([dict(zip(("content", "subtrees"), text_blocks(t))) for t in texts.to_pylist()],
+                        pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
 
     # The whole page counts under hash -1, so that one aggregation finds both numbers.
-    counted = pages.select(host_of(F.col(url)).alias("host"), hashed(html).alias("subtrees")).where(
-        "host IS NOT NULL").select("host", F.explode(F.concat("subtrees", F.array(F.lit(-1).cast("long")))).alias("subtree"))
+    different = pages.select(host_of(F.col(url)).alias("host"), hashed(html).alias("page")).where(
+        "host IS NOT NULL").groupBy("host", "page.content").agg(F.max("page.subtrees").alias("subtrees"))
+    counted = different.select("host", F.explode(F.concat("subtrees", F.array(F.lit(-1).cast("long")))).alias("subtree"))
     counts = counted.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(
         F.col("pages") >= min_pages).checkpoint()
     sizes = counts.where("subtree = -1").select("host", F.col("pages").alias("all_pages"))

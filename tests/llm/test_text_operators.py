@@ -182,4 +182,12 @@ def test_wrappers_named_after_a_sidebar_keep_their_article():
       <div class="sidebar">other</div></div><div id="comments"><article class="comment-body">reply</article></div>"""
     assert page_text.page_text(page % ("article", "article")) == page_text.page_text(page % ("main", "main")) == "text"
     assert page_text.page_text('<div class="sidebar"><p>other</p></div><p>text</p>') == "text"
-    assert page_text.subtree_hashes('<div class="sidebar"><p>other</p></div><p>text</p>') == page_text.subtree_hashes("<p>text</p>")
+    assert page_text.text_blocks('<div class="sidebar"><p>other</p></div><p>text</p>') == page_text.text_blocks("<p>text</p>")
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    html = "<article>%s<p>Follow us</p></article>"
+    rows = [(n, "http://h.org/x", html % (f"page {n}" if n < 12 else "<p>copied text</p>")) for n in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in page_text.with_page_text(pages).collect()}
+    assert texts == {n: f"page {n}" if n < 12 else "copied text" for n in range(40)}

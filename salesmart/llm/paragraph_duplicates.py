@@ -7,6 +7,11 @@ linked, and of each connected group all but one paragraph can be removed.
 
 Equal paragraphs are compared once however often they occur.  Bands shared by very
 many different paragraphs are compared in blocks by separate tasks.
+
+Copied passages need not be whole lines.  Of all runs of words in a text, those with
+the lowest hash among their neighbours are therefore compared too, whatever the line
+breaks.  The choice depends on the words alone, so two texts that share a passage of
+a given length always have such a run in common.
 """
 
 from __future__ import annotations
@@ -46,10 +51,53 @@ def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
     return sorted({digest(b" ".join(words[n:n + shingle])) % _PRIME for n in range(max(1, len(words) - shingle + 1))})
 
 
-def _paragraphs(text: str | None, min_words: int) -> list[tuple[int, list[bytes], int]]:
-    """Line number, words and key of each line with ``min_words`` words or more."""
-    lines = ((n, lower_byte_words(line)) for n, line in enumerate((text or "").split("\n")))
-    return [(n, words, xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)) for n, words in lines if len(words) >= min_words]
+def _key(words: list[bytes]) -> int:
+    return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
+
+
+def _paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes], int]]:
+    """Line number, place of the first word in the text, words and key of each line with ``min_words`` words or more."""
+    found, before = [], 0
+    for n, line in enumerate((text or "").split("\n")):
+        words = lower_byte_words(line)
+        if len(words) >= min_words:
+            found.append((n, before, words, _key(words)))
+        before += len(words)
+    return found
+
+
+def _over_window(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
+    """``combine`` (minimum or maximum) of every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = combine(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def chosen_runs(words: list[bytes], passage: int) -> tuple[list[int], list[int]]:
+    """Starts and hashes of the runs of ``passage // 2 + 1`` words that stand for a text.
+
+    Of any ``passage`` words in a row at least one run inside is chosen, and by the
+    words alone; the chosen runs of a long passage leave no gap between them.
+    """
+    length = passage // 2 + 1
+    if len(words) < length:
+        return [], []
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    count = len(words) - length + 1
+    runs = np.zeros(count, np.uint64)
+    for n in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[n:n + count]
+    runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    width = min(passage - length + 1, count)
+    # Equal runs that are close together, as in "la la la", are told apart by their place: one of them is enough.
+    order = (runs >> np.uint64(16) << np.uint64(16)) + np.arange(count, dtype=np.uint64) % np.uint64(width)
+    lowest = _over_window(order, width, np.minimum)
+    edge = np.zeros(width - 1, np.uint64)
+    starts = np.flatnonzero(_over_window(np.concatenate([edge, lowest, edge]), width, np.maximum) == order)
+    return starts.tolist(), runs[starts].view(np.int64).tolist()
 
 
 def _signature_bands(shingles: list[int], factors: np.ndarray, offsets: np.ndarray, bands: int) -> list[int]:
@@ -63,14 +111,19 @@ def _signature_bands(shingles: list[int], factors: np.ndarray, offsets: np.ndarr
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, min_words: int = 20,
-                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every occurrence of a repeated paragraph: ``doc_id, line, n_words, cluster_id, first_doc_id, removed``.
+                        passage: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every occurrence of a repeated paragraph: ``doc_id, line, first_word, n_words, cluster_id, first_doc_id, removed``.
 
     A paragraph is a line with at least ``min_words`` words, ``line`` its number
     in the text from 0.  Paragraphs with a Jaccard similarity of ``similarity`` or
     more over runs of ``shingle`` lower-case words are linked, and linked ones
     share a cluster.  All but the first occurrence, by document id and line, are
     marked as ``removed``.  Null and empty texts have no paragraphs.
+
+    Passages of ``passage`` words or more that also stand elsewhere, but not as
+    whole lines, are listed as runs of ``passage // 2 + 1`` words, which may overlap.
+    ``first_word`` is where a paragraph or run begins, in words from 0, and ``line``
+    the line with the run's middle word.  Runs in removed lines are not listed again.
     """
     checkpoint_root(docs.sparkSession)
     bands, rows = tune_bands(similarity)
@@ -78,23 +131,23 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     factors = random.integers(1, _PRIME, bands * rows, dtype=np.uint64)
     offsets = random.integers(0, _PRIME, bands * rows, dtype=np.uint64)
 
-    @F.arrow_udf("array<struct<line:int,n_words:int,paragraph:long,bands:array<long>>>")
+    @F.arrow_udf("array<struct<line:int,first_word:int,n_words:int,paragraph:long,bands:array<long>>>")
     def signed(texts: pa.Array) -> pa.Array:
         found = []
         for value in texts.to_pylist():
             known: dict[int, list[int]] = {}
             paragraphs = _paragraphs(value, min_words)
-            for _, words, key in paragraphs:
+            for _, _, words, key in paragraphs:
                 if key not in known:
                     known[key] = _signature_bands(shingle_hashes(words, shingle), factors, offsets, bands)
-            found.append([{"line": line, "n_words": len(words), "paragraph": key, "bands": known[key]}
-                          for line, words, key in paragraphs])
-        return pa.array(found, pa.list_(pa.struct([("line", pa.int32()), ("n_words", pa.int32()),
+            found.append([{"line": line, "first_word": at, "n_words": len(words), "paragraph": key, "bands": known[key]}
+                          for line, at, words, key in paragraphs])
+        return pa.array(found, pa.list_(pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("n_words", pa.int32()),
                                                    ("paragraph", pa.int64()), ("bands", pa.list_(pa.int64()))])))
 
     @F.arrow_udf("array<struct<paragraph:long,shingles:array<int>>>")
     def shingled(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(words, shingle)} for _, words, key in _paragraphs(t, min_words)]
+        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(words, shingle)} for _, _, words, key in _paragraphs(t, min_words)]
                          for t in texts.to_pylist()],
                         pa.list_(pa.struct([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int32()))])))
 
@@ -103,7 +156,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     # Shingles are large and few are compared, so they are derived again where they are needed.
     links = _similar(paragraphs, docs.select(F.explode(shingled(text)).alias("p")).select("p.*"), similarity)
     clusters = components_of_links(links).withColumnRenamed("node", "paragraph")
-    places = paragraphs.select("doc_id", "line", "n_words", "paragraph")
+    places = paragraphs.select("doc_id", "line", "first_word", "n_words", "paragraph")
     # One row per different paragraph: how often it occurs and where first.
     counted = places.groupBy("paragraph").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "line")).alias("first")).join(
@@ -111,9 +164,44 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
         "cluster_id", F.coalesce("component", "paragraph")).drop("component").checkpoint()
     firsts = counted.groupBy("cluster_id").agg(F.min("first").alias("first"))
     found = counted.select("paragraph", "cluster_id").join(firsts, "cluster_id").checkpoint()
-    return skew_split_join(places, found, "paragraph", "inner").select(
-        "doc_id", "line", "n_words", "cluster_id", F.col("first.doc_id").alias("first_doc_id"),
+    lines = skew_split_join(places, found, "paragraph", "inner").select(
+        "doc_id", "line", "first_word", "n_words", "cluster_id", F.col("first.doc_id").alias("first_doc_id"),
         (~F.struct("doc_id", "line").eqNullSafe(F.col("first"))).alias("removed"))
+    return lines.unionByName(_repeated_runs(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
+                                            found, min_words, passage))
+
+
+def _repeated_runs(docs: DataFrame, found: DataFrame, min_words: int, passage: int) -> DataFrame:
+    """Chosen runs of words that occur more than once, without those that the repeated lines in ``found`` account for."""
+    @F.arrow_udf("array<struct<line:int,first_word:int,run:long,paragraph:long>>")
+    def chosen(texts: pa.Array) -> pa.Array:
+        return pa.array([_runs_in_lines(t, min_words, passage) for t in texts.to_pylist()],
+                        pa.list_(pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("run", pa.int64()),
+                                            ("paragraph", pa.int64())])))
+
+    runs = docs.select("doc_id", F.explode(chosen("text")).alias("r")).select("doc_id", "r.*").checkpoint()
+    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint()
+    copies = skew_split_join(runs, repeated, "run", "inner").checkpoint()
+    # A removed line takes its runs with it; what is left of a run is compared with the rest of the corpus.
+    left = skew_split_join(copies, found, "paragraph", "left").where(
+        F.col("first").isNull() | F.struct("doc_id", "line").eqNullSafe(F.col("first"))).select(
+        "doc_id", "line", "first_word", "run", F.col("first").isNotNull().alias("listed")).checkpoint()
+    firsts = left.groupBy("run").agg(F.count(F.lit(1)).alias("times"),
+                                     F.min(F.struct("doc_id", "first_word")).alias("first")).checkpoint()
+    return skew_split_join(left, firsts, "run", "inner").where("times > 1 OR NOT listed").select(
+        "doc_id", "line", "first_word", F.lit(passage // 2 + 1).alias("n_words"), F.col("run").alias("cluster_id"),
+        F.col("first.doc_id").alias("first_doc_id"),
+        (~F.struct("doc_id", "first_word").eqNullSafe(F.col("first"))).alias("removed"))
+
+
+def _runs_in_lines(text: str | None, min_words: int, passage: int) -> list[dict]:
+    """The chosen runs of a text, each with the line of its middle word and that line's key if it is a paragraph."""
+    lines = [lower_byte_words(line) for line in (text or "").split("\n")]
+    starts, runs = chosen_runs([word for line in lines for word in line], passage)
+    ends = np.cumsum([len(line) for line in lines])
+    within = np.searchsorted(ends, np.array(starts, np.int64) + passage // 4, "right").tolist()
+    keys = {n: _key(lines[n]) for n in set(within) if len(lines[n]) >= min_words}
+    return [{"line": n, "first_word": at, "run": run, "paragraph": keys.get(n)} for n, at, run in zip(within, starts, runs)]
 
 
 def _similar(paragraphs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:

@@ -156,6 +156,19 @@ def test_similar_paragraphs_match_all_pairs(spark):
     assert sum(not r["removed"] for r in found) == len({r["cluster_id"] for r in found}) == 6
 
 
+def test_passages_repeat_across_line_breaks(spark):
+    shared = [made_up_words(100 + n, 50, 10**6) for n in range(30)]
+    rows = []
+    for n, words in enumerate(shared):
+        own = [made_up_words(200 + 4 * n + k, 90, 10**6) for k in range(4)]
+        rows.append((n, " ".join([*own[0], *words, *own[1]])))
+        rows.append((100 + n, " ".join(own[2]) + "\n" + "\n".join(" ".join(words[k:k + 7]) for k in range(0, 50, 7)) + "\n" + " ".join(own[3])))
+    found = paragraph_duplicates.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["removed"]) for r in found} == {(n, False) for n in range(30)} | {(100 + n, True) for n in range(30)}
+    assert all(r["first_doc_id"] == r["doc_id"] % 100 and 90 <= r["first_word"] <= 114 for r in found)
+    assert len(paragraph_duplicates.chosen_runs([b"la"] * 1000, 50)[0]) < 50
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{n}" for n in range(7)]
     slots = shard_placement.fill_slots(names, 997)

@@ -133,7 +133,7 @@ def fit_tree(runs: DataFrame, depth: int, max_contexts: int) -> tuple[np.ndarray
     longest = np.where(depths > 0, bytes_before >> 8 * np.maximum(depths - 1, 0), 0)
     shorter = np.maximum(depths - 1, 0)
     parents = np.searchsorted(contexts, shorter << 8 * depth | bytes_before & ((1 << 8 * shorter) - 1))
-    longer = np.zeros(len(contexts) * 256, np.uint16)
+    longer = np.zeros(len(contexts) * 256, np.min_scalar_type(len(contexts)))
     longer[parents[1:] * 256 + longest[1:]] = np.arange(1, len(contexts))
     return _weighted(counts, parents, depths, depth), longer
 

@@ -125,6 +125,13 @@ def test_context_tree_is_a_distribution_that_learns(spark, docs):
     assert abs(scores[9]["base_score"] - sum(map(word_log, (1, 8)))) < 1e-9
 
 
+def test_large_context_trees_link_every_context(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "_weighted", lambda *args: None)  # only the links matter here
+    runs = spark.range(1 << 16).selectExpr("id * 256 AS key", "1L AS n").checkpoint()
+    _, longer = context_tree.fit_tree(runs, 2, 10**6)
+    assert len(set(longer[longer > 0].tolist())) == (1 << 16) + (1 << 8)
+
+
 def word_log(count: int) -> float:
     """Base score of one word with ``count`` = times seen + 1, for the rows above: 847 tokens, 6 different."""
     from math import log10

@@ -2,7 +2,8 @@
 
 ``tables_dir`` holds one Parquet table per name: ``documents`` (doc_id, text,
 source, ...), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
-``conversations`` (conv_id, turn, role, text) and ``pages`` (page_id, url, html).
+``conversations`` (conv_id, turn, role, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    benchmark_overlap, context_tree, near_duplicates, page_text, paragraph_duplicates, quality_rules, shard_placement, source_mixing)
+    benchmark_overlap, collocations, context_tree, near_duplicates, page_text, paragraph_duplicates, quality_rules,
+    shard_placement, source_mixing, vector_duplicates)
 from salesmart.llm import repeated_substrings as substrings
 from salesmart.sources.tables import read_table
 
@@ -72,3 +74,13 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's size, what repeated strings of 400 bytes take from it, and a digest of the rest."""
     found = substrings.without_repeats(read_table(spark, tables_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and the smallest id of its group."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most, from all documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

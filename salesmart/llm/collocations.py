@@ -31,6 +31,8 @@ PERIOD = 16
 MAX_WORDS = 64
 # Buckets for pairs of words; their bitmap takes an eighth of this in bytes.
 PAIR_BUCKETS = 1 << 27
+# Parts in which a language's phrases are ranked before the best of all parts are.
+_RANKING_PARTS = 64
 # Bytes of text looked at together in a task.
 _PIECE = 1 << 22
 
@@ -70,8 +72,11 @@ def collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, absorbe
     totals = counted.where("phrase = ''").select("lang", F.col("a").alias("n"))
     scored = _scored(phrases.where("size(words) > 1"), phrases.select("lang", "phrase", "a"))
     kept = _without_absorbed(scored, longest, absorbed_percent)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang").select(
+    # A language's phrases are first ranked in many parts, so that no task sorts all of them.
+    for parts in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_PARTS))], ["lang"]):
+        order = Window.partitionBy(*parts).orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return kept.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

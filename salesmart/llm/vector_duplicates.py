@@ -59,7 +59,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, vec_id
         "vector", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"), "copies").checkpoint()
     firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = joined.join(firsts, "component").select("vector", "n_links", "component_id")
+    found = skew_split_join(joined, firsts, "component", "inner").select("vector", "n_links", "component_id")
     total = joined.agg(F.sum("copies")).first()[0] or 0
     repeated = joined.where(F.col("copies") >= max(2, total // 1000)).select("vector")
     result = skew_split_join(rows, found, "vector", "left", hot=repeated)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, anomalies, checks, marts, reports, staging_audit, star
-from salesmart.plans import merge, refresh
+from salesmart.plans import analytics, anomalies, checks, cross_selling, marts, reports, staging_audit, star, stock
+from salesmart.plans import customer_history, erasure, merge, refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
@@ -90,6 +90,14 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.star_summary(spark, root)
 
 
+def build_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension with every version of a customer's attributes and when it held; written, then returned."""
+    root = f"{output_root(spark)}/star"
+    path = write_table(customer_history.customer_history(_staging(spark, tables_dir)), new_version_dir(root), "dim_customer_history")
+    publish_tables(spark, root, {"dim_customer_history": path})
+    return spark.read.parquet(path)
+
+
 def entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup table of every natural key in staging for the five entities, with its surrogate key."""
     return star.entity_keys(_staging(spark, tables_dir))
@@ -266,6 +274,17 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.customer_lifetime_value(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
 
 
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same customer bought in the same month, with support."""
+    return cross_selling.product_affinity(
+        *_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_product", "dim_date"))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet, learned from all purchases."""
+    return cross_selling.recommend_products(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_product"))
+
+
 def stores_sharing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store names used by several stores, with their cities, so reports never group by name."""
     return analytics.stores_sharing_names(*_star(spark, tables_dir, "dim_store"))
@@ -375,6 +394,11 @@ def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_audit.product_price_drift(_staging(spark, tables_dir))
 
 
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: last known stock, recent sales, and for how many days the stock lasts."""
+    return stock.stock_cover(_staging(spark, tables_dir))
+
+
 # CSV exports ------------------------------------------------------------------------------
 
 def _exports(spark: SparkSession, tables_dir: str, name: str = "sale_csv_files") -> DataFrame:
@@ -405,6 +429,17 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, _exports(spark, tables_dir), f"{output_root(spark)}/end_to_end")
 
 
+# Erasure ----------------------------------------------------------------------------------
+
+def erase_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension and mart without personal data of customers inactive for three years; written, then returned.
+
+    The given tables stay as they are; the erased ones are published under the output root.
+    """
+    root = f"{output_root(spark)}/erased/{location_tag(tables_dir)}"
+    return erasure.erase_inactive_customers(spark, refresh.read_star(spark, tables_dir), f"{root}/star", f"{root}/marts")
+
+
 # Incremental merge ------------------------------------------------------------------------
 
 def merge_batch_into_star(spark: SparkSession, tables_dir: str) -> DataFrame:

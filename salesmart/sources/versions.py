@@ -8,8 +8,8 @@ write that fails leaves the earlier tables readable.
 
 A publication either replaces a table or adds a part to it.  A table consists of its
 latest replacement and the parts added since.  One job at a time may publish to a root.
-Earlier versions stay on disk; folders that ``current_parts`` no longer names may be
-deleted once no reader uses them.
+Earlier versions stay on disk; ``unused_paths`` lists the files that may be deleted once no
+reader uses them.
 """
 
 from __future__ import annotations
@@ -77,6 +77,12 @@ def current_parts(spark: SparkSession, root: str) -> dict[str, list[Part]]:
     return tables
 
 
+def unused_paths(spark: SparkSession, root: str) -> list[str]:
+    """Files of earlier versions that no published table uses any more."""
+    used = {part.path for parts in current_parts(spark, root).values() for part in parts}
+    return sorted({row["path"] for row in _history(spark, root)} - used)
+
+
 def read_layer(spark: SparkSession, root: str, schemas: Mapping[str, T.StructType | None]) -> dict[str, DataFrame]:
     """The named tables of ``root``, with exactly the columns of their schemas where given.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import analytics, anomalies, checks, marts, refresh, reports, staging_audit, star
+from salesmart.plans import (
+    analytics, anomalies, checks, cross_selling, customer_history, erasure, marts, refresh, reports, staging_audit, star, stock)
 from tests.compare import assert_same_rows
 
 UNORDERED = {
@@ -47,6 +48,10 @@ UNORDERED = {
     "unparsed_sale_dates": (jobs.unparsed_sale_dates, staging_audit.UNPARSED_SALE_DATES_SQL),
     "parse_date_texts": (jobs.parse_date_texts, staging_audit.PARSE_DATE_TEXTS_SQL),
     "staging_total_audit": (jobs.staging_total_audit, staging_audit.STAGING_TOTAL_AUDIT_SQL),
+    "build_customer_history": (jobs.build_customer_history, customer_history.CUSTOMER_HISTORY_SQL),
+    "erase_inactive_customers": (jobs.erase_inactive_customers, erasure.ERASE_INACTIVE_CUSTOMERS_SQL),
+    "product_affinity": (jobs.product_affinity, cross_selling.PRODUCT_AFFINITY_SQL),
+    "stock_cover": (jobs.stock_cover, stock.STOCK_COVER_SQL),
     "product_price_drift": (jobs.product_price_drift, staging_audit.PRODUCT_PRICE_DRIFT_SQL),
 }
 

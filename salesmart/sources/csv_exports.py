@@ -7,7 +7,8 @@ parallel.  Each export has a header line, then one record per sale with the 50
 staging columns by position:
 
 * fields are comma-separated, records end with LF or CR LF, and a double-quoted
-  field may hold commas, line breaks and doubled quotes;
+  field may hold commas, line breaks and doubled quotes; one file may mix both record ends,
+  and blank lines between records hold no record;
 * an unquoted empty field is NULL and ``""`` is the empty string; nothing is trimmed;
 * an integer field is an optional sign and digits within the type's range; a
   decimal field is an optional sign, digits and an optional point, rounded half
@@ -36,6 +37,10 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
+# A quoted field with what stands before it, or the CR of a record end.
+_QUOTED_OR_CR = r'((?:^|[,\n])"[^"]*+(?:""[^"]*+)*+")|\r(?=\n)'
+
+
 class RejectedRecords(RuntimeError):
     """An all-or-nothing load found records that do not fit the staging schema."""
 
@@ -43,9 +48,11 @@ class RejectedRecords(RuntimeError):
 def land_exports(exports: DataFrame, landing_dir: str) -> str:
     """Write each export body as a file under ``landing_dir/file_name=<name>/``.
 
-    One folder per export keeps its name with its records when they are read back.
+    One folder per export keeps its name with its records when they are read back.  Record
+    ends become LF, because the reader would otherwise take the first line end for the form
+    of all; line breaks within quotes stay as they are.
     """
-    (exports.select("file_name", "body")
+    (exports.select("file_name", F.regexp_replace("body", _QUOTED_OR_CR, "$1").alias("body"))
      .repartition("file_name")
      .write.partitionBy("file_name")
      .text(landing_dir))
@@ -64,6 +71,7 @@ def _csv_reader(spark: SparkSession, schema: T.StructType | str) -> DataFrameRea
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "\u0000")

@@ -11,6 +11,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.schemas import LOADED_STAGING, STAGING_FIELDS
 from salesmart.sources import csv_exports
@@ -158,6 +159,25 @@ def test_made_up_exports_match_brute_force(spark, made_up, scratch):
     assert loaded[10]["supplier_country"] == "Last" and loaded[11]["sale_quantity"] == 4
 
 
+def test_line_ends_change_nothing_in_a_record(spark, scratch):
+    """Made-up files with CR LF inside quotes, mixed record ends and a blank line load as they stand."""
+    rows = [_row(id="1", product_description='"p\r\nq ""\r\n"""'), _row(id="2", supplier_country="x"), _row(id="3", supplier_country='"y"'),
+            _row(id="4", customer_age='"no\r\nnumber"'), _row(id="5", product_description='"' + "long\r\n" * 50_000 + '"'),
+            _row(id="6", store_phone='5" pipe'), _row(id="7")]
+    files = [("crlf.csv", "\r\n".join([HEADER, *rows]) + "\r\n"),
+             ("crlf header.csv", HEADER + "\r\n" + "\n".join(rows)),
+             ("lf header.csv", HEADER + "\n" + "\r\n".join(rows) + "\r\n"),
+             ("blank line.csv", "\n".join([HEADER, *rows[:3], "", *rows[3:]]) + "\n\n")]
+    exports = spark.createDataFrame(files, "file_name string, body string")
+    staging_path, quarantine_path = csv_exports.load_with_quarantine(spark, exports, f"{scratch}/csv-line-ends")
+    good, _ = brute_force_load([("", "\n".join([HEADER, *(r for n, r in enumerate(rows, 1) if n not in (4, 6))]))])
+    loaded = spark.read.parquet(staging_path).where("id <> 6")
+    for name, _ in files:
+        assert _collect_staging(loaded.where(F.col("source_file") == name)) == sorted((*row[:-1], name) for row in good)
+    quarantine = spark.read.parquet(quarantine_path).collect()
+    assert sorted((r["source_file"], r["record_number"], r["raw_text"]) for r in quarantine) == sorted((name, 4, rows[3]) for name, _ in files)
+
+
 def test_rerun_replaces_instead_of_appending(spark, made_up, scratch):
     root = f"{scratch}/csv-rerun"
     first, _ = csv_exports.load_with_quarantine(spark, made_up, root)

@@ -34,11 +34,13 @@ def _star(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 def _build_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build one star table from staging, check its key, write it, and return the written table."""
     built = star.BUILDERS[name](_staging(spark, tables_dir))
-    if name != "fact_sales":
-        # A dimension is small next to staging: keep it for the write after the key check.
-        built = built.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks.require_valid_keys({name: built})
+        if name == "fact_sales":
+            checks.require_generated_keys(built, "sales_key")
+        else:
+            # A dimension is small next to staging: keep it for the write after the key check.
+            built = built.persist(StorageLevel.MEMORY_AND_DISK)
+            checks.require_valid_keys({name: built})
         stored = refresh.date_clustered(built) if name == "fact_sales" else built
         root = f"{output_root(spark)}/star"
         path = write_table(stored, new_version_dir(root), name)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from salesmart.schemas import STAR_KEYS
 from salesmart.sources.tables import checkpoint_root
 
 
+# One task's keys: the first and last, and whether each is larger than the one before.
+_RANGE = pa.schema([("first", pa.int64()), ("last", pa.int64()), ("ascending", pa.bool_())])
+
+
 class KeyViolation(RuntimeError):
     """A star table has a NULL or repeated primary key."""
 
@@ -55,6 +61,33 @@ def require_valid_keys(tables: dict[str, DataFrame], keys: dict[str, str] = STAR
     return rows
 
 
+def require_generated_keys(df: DataFrame, key: str) -> None:
+    """Raise ``KeyViolation`` unless the keys that tasks numbered in ascending ranges of their own are unique.
+
+    Each task looks at its keys in order and returns their range, so no row is shuffled: keys
+    are unique if they ascend within every task and no two ranges overlap.
+    """
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+        ascending = True
+        for batch in batches:
+            keys = batch.column(0)
+            if keys.null_count:
+                ascending = False
+            elif len(keys):
+                values = keys.to_numpy()
+                ascending &= bool((values[1:] > values[:-1]).all()) and (last is None or last < values[0])
+                first, last = values[0] if first is None else first, values[-1]
+        if first is not None or not ascending:
+            yield pa.RecordBatch.from_pylist([{"first": first, "last": last, "ascending": ascending}], _RANGE)
+
+    found = df.select(F.col(key).cast("long")).mapInArrow(ranges, "first long, last long, ascending boolean").collect()
+    found.sort(key=lambda r: r["first"] or 0)
+    if not all(r["ascending"] for r in found) or any(b["first"] <= a["last"] for a, b in zip(found, found[1:])):
+        raise KeyViolation(f"primary key check failed ({key} is NULL or repeated); nothing was written")
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, repeats counted."""
     return _union_all([

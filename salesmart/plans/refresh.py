@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import marts as mart_plans
 from salesmart.plans import star as star_plans
-from salesmart.plans.checks import require_valid_keys
+from salesmart.plans.checks import require_generated_keys, require_valid_keys
 from salesmart.schemas import MART_SORT_KEYS, STAR_SCHEMAS
 from salesmart.sources.sinks import write_all, write_sorted, write_table
 from salesmart.sources.versions import new_version_dir, publish_tables, read_layer
@@ -42,7 +42,8 @@ def write_star(staging: DataFrame, star_root: str) -> dict[str, str]:
     # fact is a scan with row-wise steps and is cheaper to recompute than to keep.
     dims = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star.items() if name != "fact_sales"}
     try:
-        require_valid_keys({**dims, "fact_sales": star["fact_sales"]})
+        require_valid_keys(dims)
+        require_generated_keys(star["fact_sales"], "sales_key")
         tables = {**dims, "fact_sales": date_clustered(star["fact_sales"])}
         folder = new_version_dir(star_root)
         paths = write_all({name: partial(write_table, tables[name], folder, name) for name in STAR_TABLES})

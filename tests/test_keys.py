@@ -60,6 +60,17 @@ def test_key_check_reports_and_refuses(spark, sf_small, scratch):
         checks.require_valid_keys({"dim_store": bad})
 
 
+@pytest.mark.parametrize("repeat", ["NULL", "sales_key", "sales_key + 1"])
+def test_generated_keys_are_checked_without_a_shuffle(spark, sf_small, repeat):
+    fact = star.fact_sales(spark.read.schema(STAGING).parquet(f"{sf_small}/sale_records.parquet").repartition(3))
+    checks.require_generated_keys(fact, "sales_key")
+    checks.require_generated_keys(fact.limit(0), "sales_key")
+    with pytest.raises(checks.KeyViolation):
+        checks.require_generated_keys(fact.unionByName(fact.limit(1).withColumn("sales_key", F.expr(repeat))), "sales_key")
+    with pytest.raises(checks.KeyViolation):
+        checks.require_generated_keys(fact.withColumn("sales_key", F.expr("sales_key div 2")), "sales_key")
+
+
 def test_star_write_stops_before_any_table_on_a_bad_key(spark, sf_small, scratch, monkeypatch):
     staging = spark.read.schema(STAGING).parquet(f"{sf_small}/sale_records.parquet")
     original = star.BUILDERS["dim_store"]

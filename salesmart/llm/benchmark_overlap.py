@@ -1,10 +1,11 @@
 """Find test items that leaked into training documents, also edited or paraphrased ones.
 
-Runs of words that few test items hold are seeds: a document that shares a seed
-with an item is a candidate.  The item's words are then aligned with the whole
-document by the Smith-Waterman method, which finds the best matching stretch and
-charges for every changed, missing or added word.  Common phrases thus cost at
-most an alignment, and an item is reported only if most of it is really there.
+Runs of three words that few test items hold are seeds: a document that shares two
+different seeds of an item close together is a candidate, so an edited copy needs no long
+stretch without a change.  The item's words are then aligned with the whole document by the
+Smith-Waterman method, which finds the best matching stretch and charges for every changed,
+missing or added word.  Common phrases thus cost at most an alignment, and an item is
+reported only if most of it is really there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.llm.frames import broadcast_if_small, spare_name
 from salesmart.sources.tables import checkpoint_root
@@ -32,58 +34,68 @@ def _runs(words: Column, length: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + n) for n in range(length)]))
 
 
-def rare_seeds(items: DataFrame, seed_words: int = 5, max_items: int = 20) -> DataFrame:
-    """``(run, item)``: the rare runs of ``seed_words`` words of every item in ``items (item, words)``.
+def rare_seeds(items: DataFrame, seed_words: int = 3, max_items: int = 20) -> DataFrame:
+    """``(run, item, n_words)``: the rare runs of ``seed_words`` words of every item in ``items (item, words)``.
 
     Rare means that at most ``max_items`` items hold the run.  How often documents
     hold it does not matter: a test item that leaked into many documents must be
     found in all of them.  An item made of common phrases alone keeps its rarest ones.
     """
-    runs = items.select("item", F.explode(F.array_distinct(_runs(F.col("words"), seed_words))).alias("run"))
+    runs = items.select("item", F.size("words").alias("n_words"), F.explode(F.array_distinct(_runs(F.col("words"), seed_words))).alias("run"))
     held = runs.groupBy("run").agg(F.count(F.lit(1)).alias("held_by"))
     rated = runs.join(held, "run")
-    rarest = rated.groupBy("item").agg(F.min("held_by").alias("rarest"))
-    return rated.join(rarest, "item").where(F.col("held_by") <= F.greatest("rarest", F.lit(max_items))).select("run", "item")
+    # The second rarest counts, since two seeds are needed.
+    rarest = rated.groupBy("item").agg(F.element_at(F.slice(F.sort_array(F.collect_list("held_by")), 1, 2), -1).alias("rarest"))
+    return rated.join(rarest, "item").where(F.col("held_by") <= F.greatest("rarest", F.lit(max_items))).select("run", "item", "n_words")
 
 
-def with_leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, seed_words: int = 5,
+def _candidates(docs: DataFrame, seeds: DataFrame, seed_words: int, text: str, key: str) -> DataFrame:
+    """``(key, item)``: texts that hold two different seeds of an item within twice its length."""
+    # The words must be a column before runs are taken: within the run expression they would be split anew for each run.
+    hits = docs.select(F.md5(text).alias(key), compared_words(text).alias("words")).select(
+        key, F.posexplode(_runs(F.col("words"), seed_words)).alias("place", "run")).join(seeds, "run")
+    # Stretches overlap by half, so seeds an item's length apart share one.
+    stretch = F.floor(F.col("place") / F.col("n_words"))
+    shared = hits.select(key, "item", "run", "n_words", F.explode(F.array(stretch, stretch + 1)).alias("stretch")).groupBy(
+        key, "item", "n_words", "stretch").agg(F.min("run").alias("one"), F.max("run").alias("other"))
+    return shared.where((F.col("one") != F.col("other")) | (F.col("n_words") == seed_words)).select(key, "item").distinct()
+
+
+def with_leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, seed_words: int = 3, exact_below: int = 5,
                       text: str = "text", item_id: str = "item_id", column: str = "leaked_items") -> DataFrame:
     """``docs`` with the test items found in each text, as an array ``column`` of ``(item_id, score)``.
 
     ``score`` is the alignment score per word of the item: 1 for a full copy, 0.6
     for one with a fifth of its words replaced.  Items below ``min_score`` are not
-    listed.  Null and empty texts and an empty benchmark give empty arrays, and
-    items with fewer than ``seed_words`` words, which any text may hold by chance,
-    are not looked for.  All rows are kept; a column named ``column`` is replaced.
+    listed.  Items of fewer than ``exact_below`` words must be there unchanged, and those of
+    fewer than ``seed_words`` words, which any text may hold by chance, are not looked for.
+    Null and empty texts and an empty benchmark give empty arrays.  All rows are kept, equal
+    texts are aligned once, and equal items are all listed; a column named ``column`` is replaced.
     """
     checkpoint_root(docs.sparkSession)
-    key, found, candidates = (spare_name(docs, name) for name in ("_text_key", "_found_key", "_candidates"))
+    key, found, leaks = (spare_name(docs, name) for name in ("_text_key", "_found_key", "_leaks"))
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), compared_words("text").alias("words")).where(
         F.size("words") >= seed_words).groupBy("words").agg(F.collect_set("item_id").alias("ids")).select(
         F.md5(F.array_join("words", " ")).alias("item"), "ids", "words").checkpoint()
     seeds = broadcast_if_small(rare_seeds(items, seed_words).checkpoint())
-    # Documents are told apart by their text, so ids may be missing or repeated.
-    # The words must be a column before runs are taken: within the run expression they would be split anew for each run.
-    hits = docs.select(F.md5(text).alias(found), compared_words(text).alias("words")).select(
-        found, F.explode(_runs(F.col("words"), seed_words)).alias("run")).join(seeds, "run").select(found, "item").distinct()
-    pairs = hits.join(broadcast_if_small(items), "item").groupBy(found).agg(
-        F.collect_list(F.struct("ids", "words")).alias(candidates)).checkpoint()
-
-    @F.arrow_udf("array<struct<item_id:long,score:double>>")
-    def aligned(texts: pa.Array, items: pa.Array) -> pa.Array:
-        return pa.array([_leaks(t, c, min_score) for t, c in zip(texts.to_pylist(), items.to_pylist())],
-                        pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())])))
-
-    joined = docs.withColumn(key, F.md5(text)).join(broadcast_if_small(pairs), F.col(key) == F.col(found), "left")
-    searched = F.when(F.col(candidates).isNotNull(), compared_words(text))
+    pairs = _candidates(docs, seeds, seed_words, text, found).checkpoint()
+    least = F.when(F.size("words") < exact_below, F.lit(1.0)).otherwise(F.lit(min_score))
+    # Each pair is a row of its own, so a text that holds the whole benchmark is spread over tasks.
+    texts = docs.select(F.md5(text).alias(found), F.col(text).alias("text")).join(
+        broadcast_if_small(pairs.select(found).distinct().checkpoint()), found, "left_semi").groupBy(found).agg(F.max("text").alias("text"))
+    aligned = texts.join(pairs, found).repartition(found, "item").join(broadcast_if_small(items), "item").withColumn(
+        "score", alignment(compared_words("text"), F.col("words"))).where(F.col("score") >= least)
+    listed = aligned.select(found, "score", F.explode("ids").alias("item_id")).groupBy(found).agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias(leaks)).checkpoint()
+    joined = docs.withColumn(key, F.md5(text)).join(broadcast_if_small(listed), F.col(key) == F.col(found), "left")
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != column.lower()],
-                         aligned(searched, F.col(candidates)).alias(column))
+                         F.coalesce(leaks, F.array().cast("array<struct<item_id:long,score:double>>")).alias(column))
 
 
-def _leaks(words: list[str] | None, items: list[dict] | None, min_score: float) -> list[dict]:
-    scored = [(item["ids"], alignment_score(item["words"], words)) for item in items or ()]
-    return [{"item_id": n, "score": score} for n, score in sorted(
-        (n, score) for ids, score in scored if score >= min_score for n in ids)]
+@F.arrow_udf(T.DoubleType())
+def alignment(texts: pa.Array, items: pa.Array) -> pa.Array:
+    """``alignment_score`` of each item within the text beside it, both as arrays of words."""
+    return pa.array([alignment_score(item.as_py(), text.as_py()) for text, item in zip(texts, items)], pa.float64())
 
 
 def alignment_score(item: list[str], words: list[str]) -> float:

@@ -38,7 +38,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text counts and whether the base checks and the learned rules keep it."""
     docs = read_table(spark, tables_dir, "documents")
     rules = quality_rules.fit_rules(docs, read_table(spark, tables_dir, "labels"))
-    return quality_rules.judge_quality(docs.select("doc_id", "text"), rules).drop("text")
+    judged = quality_rules.judge_quality(docs.select("doc_id", "text"), rules).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,6 +200,21 @@ def judge_quality(docs: DataFrame, rules: list[Rule], text: str = "text", min_wo
     unless a rule rejects them.  Null and empty texts fail.
     """
     counts = spare_name(docs, "_counts")
+    failed, kept = _verdict(counts, rules, min_words, max_repeat_percent)
+    added = {name: F.col(f"{counts}.{name}") for name in _COUNTS} | {"base_failed": failed, "kept": kept}
+    return docs.withColumn(counts, text_counts(text)).withColumns(added).drop(counts)
+
+
+def keep_good(docs: DataFrame, rules: list[Rule], text: str = "text", min_words: int = 50,
+              max_repeat_percent: int = 50) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns only."""
+    counts = spare_name(docs, "_counts")
+    _, kept = _verdict(counts, rules, min_words, max_repeat_percent)
+    return docs.withColumn(counts, text_counts(text)).where(kept).drop(counts)
+
+
+def _verdict(counts: str, rules: list[Rule], min_words: int, max_repeat_percent: int) -> tuple[Column, Column]:
+    """``base_failed`` and ``kept`` from a column of counts."""
     columns = features(counts)
     words, repeated = F.col(f"{counts}.n_words"), F.col(f"{counts}.n_repeat_words")
     failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
@@ -209,6 +224,4 @@ def judge_quality(docs: DataFrame, rules: list[Rule], text: str = "text", min_wo
         for condition in rule:
             matches &= condition.column(columns)
         verdict = verdict.when(matches, F.lit(False))
-    added = {name: F.col(f"{counts}.{name}") for name in _COUNTS} | {
-        "base_failed": failed, "kept": verdict.otherwise(F.lit(True))}
-    return docs.withColumn(counts, text_counts(text)).withColumns(added).drop(counts)
+    return failed, verdict.otherwise(F.lit(True))

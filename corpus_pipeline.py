@@ -10,8 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.llm import benchmark_overlap, near_duplicates, quality_rules, shard_placement, source_mixing
+from salesmart.llm.frames import spare_name
 from salesmart.llm.jobs import SHARDS
 from salesmart.sources.tables import checkpoint_root, read_table
 
@@ -19,7 +21,7 @@ from salesmart.sources.tables import checkpoint_root, read_table
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base checks and the rules learned from the labels."""
     rules = quality_rules.fit_rules(docs, read_table(spark, tables_dir, "labels"))
-    return quality_rules.judge_quality(docs, rules).where("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, rules)
 
 
 def near_duplicates_removed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,14 +31,16 @@ def near_duplicates_removed(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def benchmark_removed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    flagged = benchmark_overlap.with_leaked_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return flagged.where("size(leaked_items) = 0").select(docs.columns)
+    leaks = spare_name(docs, "_leaked_items")
+    flagged = benchmark_overlap.with_leaked_items(docs, read_table(spark, tables_dir, "benchmark"), column=leaks)
+    return flagged.where(F.size(leaks) == 0).drop(leaks)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated to their sources' target weights, in random order."""
     rates = source_mixing.repetition_rates(docs, source_mixing.tempered_weights(docs))
-    return source_mixing.mix_sources(docs, rates).select(docs.columns)
+    copy = spare_name(docs, "_copy")
+    return source_mixing.mix_sources(docs, rates, copy_column=copy).drop(copy)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, anomalies, checks, cross_selling, marts, reports, staging_audit, star, stock
-from salesmart.plans import customer_history, erasure, merge, refresh
+from salesmart.plans import cube, customer_history, erasure, merge, refresh
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
@@ -287,6 +287,11 @@ def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_selling.recommend_products(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_product"))
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and revenue by year, store country and product category, with every subtotal."""
+    return cube.sales_cube(*_star(spark, tables_dir, "fact_sales", "dim_date", "dim_store", "dim_product"))
+
+
 def stores_sharing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store names used by several stores, with their cities, so reports never group by name."""
     return analytics.stores_sharing_names(*_star(spark, tables_dir, "dim_store"))

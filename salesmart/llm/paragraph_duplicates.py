@@ -11,7 +11,8 @@ many different paragraphs are compared in blocks by separate tasks.
 Copied passages need not be whole lines.  Of all runs of words in a text, those with
 the lowest hash among their neighbours are therefore compared too, whatever the line
 breaks.  The choice depends on the words alone, so two texts that share a passage of
-a given length always have such a run in common.
+a given length always have such a run in common.  From there the passage is followed
+in both directions for as long as other texts go on with the same words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import broadcast_if_small
@@ -30,7 +31,7 @@ from salesmart.sources.tables import checkpoint_root
 
 # Paragraphs of one band that are compared in one piece.
 _BLOCK = 1024
-_PRIME = (1 << 31) - 1
+_FACTOR, _MIX, _BACKWARD = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA5A5A5A5A5A5A5A5))
 
 
 def tune_bands(similarity: float, recall: float = 0.99, hashes: int = 64) -> tuple[int, int]:
@@ -45,25 +46,41 @@ def tune_bands(similarity: float, recall: float = 0.99, hashes: int = 64) -> tup
     return hashes, 1
 
 
-def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
-    """Distinct 31-bit hashes of all runs of ``shingle`` words; of the whole text if it has fewer."""
-    digest = xxhash.xxh32_intdigest
-    return sorted({digest(b" ".join(words[n:n + shingle])) % _PRIME for n in range(max(1, len(words) - shingle + 1))})
+def hashed_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each lower-case word of a text, and for each line the number of words up to its end."""
+    lines = [lower_byte_words(line) for line in (text or "").split("\n")]
+    ends = np.cumsum([len(line) for line in lines])
+    return np.fromiter((xxhash.xxh64_intdigest(word) for line in lines for word in line), np.uint64, ends[-1]), ends
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(32)) * _MIX
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` hashed words."""
+    count = len(words) - length + 1
+    runs = np.zeros(count, np.uint64)
+    for n in range(length):
+        runs = runs * _FACTOR + words[n:n + count]
+    return _mixed(runs)
+
+
+def shingle_hashes(words: np.ndarray, shingle: int) -> np.ndarray:
+    """Distinct 31-bit hashes of all runs of ``shingle`` words; of the whole paragraph if it has fewer."""
+    return np.unique(run_hashes(words, min(shingle, len(words))) >> np.uint64(33))
 
 
-def _key(words: list[bytes]) -> int:
-    return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
+def _key(words: np.ndarray) -> int:
+    return xxhash.xxh64_intdigest(words.tobytes()) - (1 << 63)
 
 
-def _paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes], int]]:
+def _paragraphs(words: np.ndarray, ends: np.ndarray, min_words: int) -> list[tuple[int, int, np.ndarray, int]]:
     """Line number, place of the first word in the text, words and key of each line with ``min_words`` words or more."""
-    found, before = [], 0
-    for n, line in enumerate((text or "").split("\n")):
-        words = lower_byte_words(line)
-        if len(words) >= min_words:
-            found.append((n, before, words, _key(words)))
-        before += len(words)
-    return found
+    sizes = np.diff(ends, prepend=0)
+    lines = np.flatnonzero(sizes >= max(1, min_words)).tolist()
+    spans = [(n, int(ends[n] - sizes[n]), words[ends[n] - sizes[n]:ends[n]]) for n in lines]
+    return [(n, at, own, _key(own)) for n, at, own in spans]
 
 
 def _over_window(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
@@ -76,35 +93,30 @@ def _over_window(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarra
     return values
 
 
-def chosen_runs(words: list[bytes], passage: int) -> tuple[list[int], list[int]]:
-    """Starts and hashes of the runs of ``passage // 2 + 1`` words that stand for a text.
+def chosen_runs(words: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``passage // 2 + 1`` hashed words that stand for a text.
 
     Of any ``passage`` words in a row at least one run inside is chosen, and by the
     words alone; the chosen runs of a long passage leave no gap between them.
     """
     length = passage // 2 + 1
     if len(words) < length:
-        return [], []
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    count = len(words) - length + 1
-    runs = np.zeros(count, np.uint64)
-    for n in range(length):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[n:n + count]
-    runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs = run_hashes(words, length)
+    count = len(runs)
     width = min(passage - length + 1, count)
     # Equal runs that are close together, as in "la la la", are told apart by their place: one of them is enough.
     order = (runs >> np.uint64(16) << np.uint64(16)) + np.arange(count, dtype=np.uint64) % np.uint64(width)
     lowest = _over_window(order, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     starts = np.flatnonzero(_over_window(np.concatenate([edge, lowest, edge]), width, np.maximum) == order)
-    return starts.tolist(), runs[starts].view(np.int64).tolist()
+    return starts, runs[starts]
 
 
-def _signature_bands(shingles: list[int], factors: np.ndarray, offsets: np.ndarray, bands: int) -> list[int]:
-    values = np.array(shingles, np.uint64)
-    lowest = np.full(len(factors), _PRIME, np.uint64)
-    for at in range(0, len(values), 4096):
-        mixed = (np.outer(factors, values[at:at + 4096]) + offsets[:, None]) % np.uint64(_PRIME)
+def _signature_bands(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> list[int]:
+    lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 4096):
+        mixed = np.outer(factors, shingles[at:at + 4096]) + offsets[:, None]
         lowest = np.minimum(lowest, mixed.min(axis=1))
     rows = lowest.reshape(bands, -1)
     return [xxhash.xxh64_intdigest(row.tobytes(), n) - (1 << 63) for n, row in enumerate(rows)]
@@ -120,41 +132,49 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     share a cluster.  All but the first occurrence, by document id and line, are
     marked as ``removed``.  Null and empty texts have no paragraphs.
 
-    Passages of ``passage`` words or more that also stand elsewhere, but not as
-    whole lines, are listed as runs of ``passage // 2 + 1`` words, which may overlap.
-    ``first_word`` is where a paragraph or run begins, in words from 0, and ``line``
-    the line with the run's middle word.  Runs in removed lines are not listed again.
+    Passages of ``passage`` words or more that also stand elsewhere, but not as whole
+    lines, are listed in pieces that together cover them and may overlap.
+    ``first_word`` is where a paragraph or piece begins, in words from 0, and ``line``
+    the line that holds most of it.  A word is a copy if any ``removed`` row covers it;
+    the first occurrence of every word stays.  Pieces in removed lines are not listed again.
     """
     checkpoint_root(docs.sparkSession)
     bands, rows = tune_bands(similarity)
     random = np.random.default_rng(1)
-    factors = random.integers(1, _PRIME, bands * rows, dtype=np.uint64)
-    offsets = random.integers(0, _PRIME, bands * rows, dtype=np.uint64)
-
-    @F.arrow_udf("array<struct<line:int,first_word:int,n_words:int,paragraph:long,bands:array<long>>>")
+    factors = random.integers(1 << 63, size=bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    offsets = random.integers(1 << 63, size=bands * rows, dtype=np.uint64)
+    line_type = pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("n_words", pa.int32()),
+                           ("paragraph", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    run_type = pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("run", pa.int64()), ("paragraph", pa.int64())])
+
+    @F.arrow_udf("struct<lines:array<struct<line:int,first_word:int,n_words:int,paragraph:long,bands:array<long>>>,"
+                 "runs:array<struct<line:int,first_word:int,run:long,paragraph:long>>>")
     def signed(texts: pa.Array) -> pa.Array:
-        found = []
+        lines, runs = [], []
         for value in texts.to_pylist():
             known: dict[int, list[int]] = {}
-            paragraphs = _paragraphs(value, min_words)
-            for _, _, words, key in paragraphs:
+            words, ends = hashed_lines(value)
+            paragraphs = _paragraphs(words, ends, min_words)
+            for _, _, own, key in paragraphs:
                 if key not in known:
-                    known[key] = _signature_bands(shingle_hashes(words, shingle), factors, offsets, bands)
-            found.append([{"line": line, "first_word": at, "n_words": len(words), "paragraph": key, "bands": known[key]}
-                          for line, at, words, key in paragraphs])
-        return pa.array(found, pa.list_(pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("n_words", pa.int32()),
-                                                   ("paragraph", pa.int64()), ("bands", pa.list_(pa.int64()))])))
+                    known[key] = _signature_bands(shingle_hashes(own, shingle), factors, offsets, bands)
+            lines.append([{"line": line, "first_word": at, "n_words": len(own), "paragraph": key, "bands": known[key]}
+                          for line, at, own, key in paragraphs])
+            runs.append(_runs_in_lines(words, ends, {line: key for line, _, _, key in paragraphs}, passage))
+        return pa.StructArray.from_arrays([pa.array(lines, pa.list_(line_type)), pa.array(runs, pa.list_(run_type))],
+                                          ["lines", "runs"])
 
     @F.arrow_udf("array<struct<paragraph:long,shingles:array<int>>>")
     def shingled(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(words, shingle)} for _, _, words, key in _paragraphs(t, min_words)]
-                         for t in texts.to_pylist()],
+        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(own, shingle).astype(np.int32)}
+                          for _, _, own, key in _paragraphs(*hashed_lines(t), min_words)] for t in texts.to_pylist()],
                         pa.list_(pa.struct([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int32()))])))
 
-    paragraphs = docs.select(F.col(doc_id).alias("doc_id"), F.explode(signed(text)).alias("p")).select(
-        "doc_id", "p.*").checkpoint()
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    read = docs.select("doc_id", _row().alias("row"), signed("text").alias("found")).checkpoint()
+    paragraphs = read.select("doc_id", F.explode("found.lines").alias("p")).select("doc_id", "p.*")
     # Shingles are large and few are compared, so they are derived again where they are needed.
-    links = _similar(paragraphs, docs.select(F.explode(shingled(text)).alias("p")).select("p.*"), similarity)
+    links = _similar(paragraphs, docs.select(F.explode(shingled("text")).alias("p")).select("p.*"), similarity)
     clusters = components_of_links(links).withColumnRenamed("node", "paragraph")
     places = paragraphs.select("doc_id", "line", "first_word", "n_words", "paragraph")
     # One row per different paragraph: how often it occurs and where first.
@@ -167,41 +187,108 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     lines = skew_split_join(places, found, "paragraph", "inner").select(
         "doc_id", "line", "first_word", "n_words", "cluster_id", F.col("first.doc_id").alias("first_doc_id"),
         (~F.struct("doc_id", "line").eqNullSafe(F.col("first"))).alias("removed"))
-    return lines.unionByName(_repeated_runs(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                            found, min_words, passage))
+    runs = read.select("doc_id", "row", F.explode("found.runs").alias("r")).select("doc_id", "row", "r.*")
+    return lines.unionByName(_repeated_passages(docs, runs, found, passage))
+
 
+def _row() -> Column:
+    """Names a row by its content; rows equal in id and text need no telling apart."""
+    return F.xxhash64("doc_id", "text")
 
-def _repeated_runs(docs: DataFrame, found: DataFrame, min_words: int, passage: int) -> DataFrame:
-    """Chosen runs of words that occur more than once, without those that the repeated lines in ``found`` account for."""
-    @F.arrow_udf("array<struct<line:int,first_word:int,run:long,paragraph:long>>")
-    def chosen(texts: pa.Array) -> pa.Array:
-        return pa.array([_runs_in_lines(t, min_words, passage) for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("line", pa.int32()), ("first_word", pa.int32()), ("run", pa.int64()),
-                                            ("paragraph", pa.int64())])))
 
-    runs = docs.select("doc_id", F.explode(chosen("text")).alias("r")).select("doc_id", "r.*").checkpoint()
+def _repeated_passages(docs: DataFrame, runs: DataFrame, found: DataFrame, passage: int) -> DataFrame:
+    """Repeated passages around the chosen ``runs``, without those that the repeated lines in ``found`` account for."""
+    length = passage // 2 + 1
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint()
     copies = skew_split_join(runs, repeated, "run", "inner").checkpoint()
     # A removed line takes its runs with it; what is left of a run is compared with the rest of the corpus.
     left = skew_split_join(copies, found, "paragraph", "left").where(
         F.col("first").isNull() | F.struct("doc_id", "line").eqNullSafe(F.col("first"))).select(
-        "doc_id", "line", "first_word", "run", F.col("first").isNotNull().alias("listed")).checkpoint()
+        "doc_id", "row", "line", "first_word", "run", F.col("first").isNotNull().alias("listed")).checkpoint()
     firsts = left.groupBy("run").agg(F.count(F.lit(1)).alias("times"),
                                      F.min(F.struct("doc_id", "first_word")).alias("first")).checkpoint()
-    return skew_split_join(left, firsts, "run", "inner").where("times > 1 OR NOT listed").select(
-        "doc_id", "line", "first_word", F.lit(passage // 2 + 1).alias("n_words"), F.col("run").alias("cluster_id"),
-        F.col("first.doc_id").alias("first_doc_id"),
-        (~F.struct("doc_id", "first_word").eqNullSafe(F.col("first"))).alias("removed"))
-
-
-def _runs_in_lines(text: str | None, min_words: int, passage: int) -> list[dict]:
+    kept = skew_split_join(left, firsts, "run", "inner").where("times > 1 OR NOT listed").withColumn(
+        "copy", ~F.struct("doc_id", "first_word").eqNullSafe(F.col("first"))).checkpoint()
+    longer = _words_around(docs, kept, length, passage - length)
+    shared, copied = ([F.coalesce(f"{kind}_{side}", F.lit(0)) for side in ("before", "after")] for kind in ("shared", "copied"))
+
+    def piece(before: Column, after: Column, removed: Column) -> Column:
+        return F.struct((F.col("first_word") - before).alias("first_word"), (length + before + after).alias("n_words"),
+                        removed.alias("removed"))
+
+    # Words that only later texts share with a copy are listed with it, but stay.
+    more = ~F.col("copy") | (shared[0] > copied[0]) | (shared[1] > copied[1])
+    pieces = F.array_compact(F.array(F.when(F.col("copy"), piece(*copied, F.lit(True))),
+                                     F.when(more, piece(*shared, F.lit(False)))))
+    return kept.join(longer, ["row", "first_word"], "left").select(
+        "doc_id", "line", F.col("run").alias("cluster_id"), F.col("first.doc_id").alias("first_doc_id"),
+        F.explode(pieces).alias("piece")).select("doc_id", "line", "cluster_id", "first_doc_id", "piece.*")
+
+
+def _words_around(docs: DataFrame, kept: DataFrame, length: int, most: int) -> DataFrame:
+    """How many words next to each run in ``kept`` are repeated with it: ``row, first_word`` and four numbers.
+
+    ``shared_before`` and ``shared_after`` count words that any other occurrence of the
+    run also has there, ``copied_before`` and ``copied_after`` those that an earlier
+    one has.  All are ``most`` at the most: beyond that, another run would be chosen.
+    """
+    found_type = pa.struct([("first_word", pa.int32()), ("after", pa.bool_()), ("ways", pa.list_(pa.int64()))])
+
+    @F.arrow_udf("array<struct<first_word:int,after:boolean,ways:array<long>>>")
+    def followed(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array([_ways_on(hashed_lines(t)[0], r, length, most) for t, r in zip(texts.to_pylist(), runs.to_pylist())],
+                        pa.list_(found_type))
+
+    # Where another listed run follows in the same text, it covers the words between.  A run that
+    # ends a passage in one text is followed in all texts that have it.
+    places, nearby = kept.select("row", "first_word", "run").distinct().checkpoint(), Window.partitionBy("row").orderBy("first_word")
+    passed = places.select(
+        "run", F.coalesce(F.lag("first_word").over(nearby) + length < F.col("first_word"), F.lit(True)).alias("before"),
+        F.coalesce(F.col("first_word") + length < F.lead("first_word").over(nearby), F.lit(True)).alias("after")).groupBy(
+        "run").agg(F.max("before").alias("before"), F.max("after").alias("after")).where("before OR after").checkpoint()
+    spots = skew_split_join(places, passed, "run", "inner").groupBy("row").agg(
+        F.collect_list(F.struct("first_word", "run", "before", "after")).alias("spots")).checkpoint()
+    ways = docs.withColumn("row", _row()).join(broadcast_if_small(spots), "row").select(
+        "doc_id", "row", F.explode(followed("text", "spots")).alias("w")).select("doc_id", "row", "w.*").checkpoint()
+    steps = ways.select("row", "first_word", "after", F.struct("doc_id", "first_word").alias("place"),
+                        F.posexplode("ways").alias("step", "way"))
+    met = steps.groupBy("way").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("first_place")).where(
+        "times > 1").drop("times").checkpoint()
+    words, earlier = F.col("step") + 1, F.col("first_place") < F.col("place")
+    return skew_split_join(steps, met, "way", "inner").groupBy("row", "first_word").agg(
+        F.max(F.when(~F.col("after"), words)).alias("shared_before"), F.max(F.when(F.col("after"), words)).alias("shared_after"),
+        F.max(F.when(~F.col("after") & earlier, words)).alias("copied_before"),
+        F.max(F.when(F.col("after") & earlier, words)).alias("copied_after"))
+
+
+def _ways_on(words: np.ndarray, spots: list[dict], length: int, most: int) -> list[dict]:
+    """Hashes of each run with its next 1, 2, ... ``most`` words, on the sides that ``spots`` ask for."""
+    found = []
+    for spot in spots:
+        start, end = spot["first_word"], spot["first_word"] + length
+        for after, around in ((False, words[max(0, start - most):start][::-1]), (True, words[end:end + most])):
+            if spot["after" if after else "before"]:
+                found.append((start, after, spot["run"], around))
+    if not found:
+        return []
+    ways = np.array([run for _, _, run, _ in found], np.int64).view(np.uint64)
+    ways ^= np.where([after for _, after, _, _ in found], np.uint64(0), _BACKWARD)
+    table = np.zeros((len(found), most), np.uint64)
+    for n, (_, _, _, around) in enumerate(found):
+        table[n, :len(around)] = around
+    for step in range(most):
+        ways = ways * _FACTOR + table[:, step]
+        table[:, step] = _mixed(ways)
+    return [{"first_word": start, "after": after, "ways": row[:len(around)]}
+            for (start, after, _, around), row in zip(found, table.view(np.int64))]
+
+
+def _runs_in_lines(words: np.ndarray, ends: np.ndarray, keys: dict[int, int], passage: int) -> list[dict]:
     """The chosen runs of a text, each with the line of its middle word and that line's key if it is a paragraph."""
-    lines = [lower_byte_words(line) for line in (text or "").split("\n")]
-    starts, runs = chosen_runs([word for line in lines for word in line], passage)
-    ends = np.cumsum([len(line) for line in lines])
-    within = np.searchsorted(ends, np.array(starts, np.int64) + passage // 4, "right").tolist()
-    keys = {n: _key(lines[n]) for n in set(within) if len(lines[n]) >= min_words}
-    return [{"line": n, "first_word": at, "run": run, "paragraph": keys.get(n)} for n, at, run in zip(within, starts, runs)]
+    starts, runs = chosen_runs(words, passage)
+    within = np.searchsorted(ends, starts + passage // 4, "right").tolist()
+    return [{"line": n, "first_word": at, "run": run, "paragraph": keys.get(n)}
+            for n, at, run in zip(within, starts.tolist(), runs.view(np.int64).tolist())]
 
 
 def _similar(paragraphs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:

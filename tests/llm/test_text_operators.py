@@ -172,8 +172,25 @@ def test_passages_repeat_across_line_breaks(spark):
         rows.append((100 + n, " ".join(own[2]) + "\n" + "\n".join(" ".join(words[k:k + 7]) for k in range(0, 50, 7)) + "\n" + " ".join(own[3])))
     found = paragraph_duplicates.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["removed"]) for r in found} == {(n, False) for n in range(30)} | {(100 + n, True) for n in range(30)}
-    assert all(r["first_doc_id"] == r["doc_id"] % 100 and 90 <= r["first_word"] <= 114 for r in found)
-    assert len(paragraph_duplicates.chosen_runs([b"la"] * 1000, 50)[0]) < 50
+    assert all(r["first_doc_id"] == r["doc_id"] % 100 for r in found)
+    listed = {(r["doc_id"], at) for r in found for at in range(r["first_word"], r["first_word"] + r["n_words"])}
+    assert listed == {(n + copy, at) for n in range(30) for copy in (0, 100) for at in range(90, 140)}
+    assert len(paragraph_duplicates.chosen_runs(paragraph_duplicates.hashed_lines("la " * 1000)[0], 50)[0]) < 50
+
+
+def test_every_word_of_a_passage_keeps_its_first_occurrence(spark):
+    passage = made_up_words(7, 120, 10**6)
+    pieces = [(0, 60), (0, 120), (30, 120), (0, 120), (60, 115), (0, 0)]
+    rows = [(n, " ".join([*made_up_words(300 + n, 40, 10**6), *passage[a:b], *made_up_words(400 + n, 40, 10**6)]))
+            for n, (a, b) in enumerate(pieces)]
+    found = paragraph_duplicates.repeated_paragraphs(spark.createDataFrame([*rows, (None, None), (9, "")], "doc_id long, text string"))
+    words = {True: set(), False: set()}
+    for r in found.collect():
+        words[r["removed"]] |= {(r["doc_id"], r["first_word"] + n) for n in range(r["n_words"])}
+    places = {(n, 40 + at - a): at for n, (a, b) in enumerate(pieces) for at in range(a, b)}
+    assert words[True] | words[False] == set(places)
+    left = [at for place, at in places.items() if place not in words[True]]
+    assert set(left) == set(range(120)) and all(n > 0 for n, _ in words[True])
 
 
 def test_shards_are_even_and_stable(docs):

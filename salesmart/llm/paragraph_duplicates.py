@@ -67,20 +67,17 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def shingle_hashes(words: np.ndarray, shingle: int) -> np.ndarray:
-    """Distinct 31-bit hashes of all runs of ``shingle`` words; of the whole paragraph if it has fewer."""
-    return np.unique(run_hashes(words, min(shingle, len(words))) >> np.uint64(33))
+    """31-bit hashes of all runs of ``shingle`` hashed words."""
+    return run_hashes(words, shingle) >> np.uint64(33) if len(words) >= shingle else np.empty(0, np.uint64)
 
 
-def _key(words: np.ndarray) -> int:
-    return xxhash.xxh64_intdigest(words.tobytes()) - (1 << 63)
-
-
-def _paragraphs(words: np.ndarray, ends: np.ndarray, min_words: int) -> list[tuple[int, int, np.ndarray, int]]:
-    """Line number, place of the first word in the text, words and key of each line with ``min_words`` words or more."""
+def _paragraphs(words: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Of each line with ``min_words`` words or more: its number, place of its first word, number of words, and key."""
     sizes = np.diff(ends, prepend=0)
-    lines = np.flatnonzero(sizes >= max(1, min_words)).tolist()
-    spans = [(n, int(ends[n] - sizes[n]), words[ends[n] - sizes[n]:ends[n]]) for n in lines]
-    return [(n, at, own, _key(own)) for n, at, own in spans]
+    lines = np.flatnonzero(sizes >= min_words)
+    starts, sizes = ends[lines] - sizes[lines], sizes[lines]
+    keys = [xxhash.xxh64_intdigest(words[at:at + n].tobytes()) - (1 << 63) for at, n in zip(starts.tolist(), sizes.tolist())]
+    return lines, starts, sizes, keys
 
 
 def _over_window(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
@@ -113,13 +110,22 @@ def chosen_runs(words: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray
     return starts, runs[starts]
 
 
-def _signature_bands(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> list[int]:
-    lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        mixed = np.outer(factors, shingles[at:at + 4096]) + offsets[:, None]
-        lowest = np.minimum(lowest, mixed.min(axis=1))
-    rows = lowest.reshape(bands, -1)
-    return [xxhash.xxh64_intdigest(row.tobytes(), n) - (1 << 63) for n, row in enumerate(rows)]
+def signature_bands(shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray, factors: np.ndarray,
+                    offsets: np.ndarray, bands: int) -> np.ndarray:
+    """For each paragraph, given by where its shingles start and how many it has, a hash of every band of its signature."""
+    if not len(starts):
+        return np.empty((0, bands), np.int64)
+    edges = np.column_stack([starts, starts + counts]).ravel()
+    padded = np.append(shingles, np.uint64(0))
+    # As many hash functions at once as keep the table small, one at a time for very long texts.
+    step = max(1, (1 << 15) // len(padded))
+    lowest = np.concatenate([
+        np.minimum.reduceat(np.outer(factors[n:n + step], padded) + offsets[n:n + step, None], edges, axis=1)[:, ::2]
+        for n in range(0, len(factors), step)])
+    keys = np.arange(bands, dtype=np.uint64)[:, None]
+    for row in lowest.reshape(-1, bands, len(starts)):
+        keys = keys * _FACTOR + row
+    return _mixed(keys).view(np.int64).T
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, min_words: int = 20,
@@ -138,6 +144,8 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     the line that holds most of it.  A word is a copy if any ``removed`` row covers it;
     the first occurrence of every word stays.  Pieces in removed lines are not listed again.
     """
+    if min_words < shingle:
+        raise ValueError("paragraphs need at least as many words as a shingle")
     checkpoint_root(docs.sparkSession)
     bands, rows = tune_bands(similarity)
     random = np.random.default_rng(1)
@@ -152,23 +160,25 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, shingle: int =
     def signed(texts: pa.Array) -> pa.Array:
         lines, runs = [], []
         for value in texts.to_pylist():
-            known: dict[int, list[int]] = {}
             words, ends = hashed_lines(value)
-            paragraphs = _paragraphs(words, ends, min_words)
-            for _, _, own, key in paragraphs:
-                if key not in known:
-                    known[key] = _signature_bands(shingle_hashes(own, shingle), factors, offsets, bands)
-            lines.append([{"line": line, "first_word": at, "n_words": len(own), "paragraph": key, "bands": known[key]}
-                          for line, at, own, key in paragraphs])
-            runs.append(_runs_in_lines(words, ends, {line: key for line, _, _, key in paragraphs}, passage))
+            numbers, starts, sizes, keys = _paragraphs(words, ends, min_words)
+            signatures = signature_bands(shingle_hashes(words, shingle), starts, sizes - shingle + 1, factors, offsets, bands)
+            lines.append([{"line": line, "first_word": at, "n_words": n, "paragraph": key, "bands": signature}
+                          for line, at, n, key, signature in zip(numbers.tolist(), starts.tolist(), sizes.tolist(), keys, signatures)])
+            runs.append(_runs_in_lines(words, ends, dict(zip(numbers.tolist(), keys)), passage))
         return pa.StructArray.from_arrays([pa.array(lines, pa.list_(line_type)), pa.array(runs, pa.list_(run_type))],
                                           ["lines", "runs"])
 
     @F.arrow_udf("array<struct<paragraph:long,shingles:array<int>>>")
     def shingled(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"paragraph": key, "shingles": shingle_hashes(own, shingle).astype(np.int32)}
-                          for _, _, own, key in _paragraphs(*hashed_lines(t), min_words)] for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int32()))])))
+        found = []
+        for value in texts.to_pylist():
+            words, ends = hashed_lines(value)
+            _, starts, sizes, keys = _paragraphs(words, ends, min_words)
+            shingles = shingle_hashes(words, shingle).astype(np.int32)
+            found.append([{"paragraph": key, "shingles": shingles[at:at + n - shingle + 1]}
+                          for key, at, n in zip(keys, starts.tolist(), sizes.tolist())])
+        return pa.array(found, pa.list_(pa.struct([("paragraph", pa.int64()), ("shingles", pa.list_(pa.int32()))])))
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     read = docs.select("doc_id", _row().alias("row"), signed("text").alias("found")).checkpoint()

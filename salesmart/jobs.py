@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, anomalies, checks, cross_selling, marts, reports, staging_audit, star, stock
-from salesmart.plans import cube, customer_history, erasure, merge, refresh
+from salesmart.plans import cube, customer_documents, customer_history, email_recovery, erasure, merge, persons, refresh, win_back
 from salesmart.schemas import LOADED_STAGING, STAGING, STAR_SCHEMAS
 from salesmart.sources import csv_exports
 from salesmart.sources.sinks import write_table
@@ -386,6 +386,19 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return staging_audit.customer_identity_clusters(_staging(spark, tables_dir))
 
 
+def unify_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One customer per person instead of per email, with their sales; written, then sales per person returned."""
+    return persons.unify_customers(spark, _staging(spark, tables_dir), f"{output_root(spark)}/persons")
+
+
+def recover_missing_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write staging with missing emails filled in from records of the same entity; returns the filled ones."""
+    filled, recovered = email_recovery.recover_emails(_staging(spark, tables_dir))
+    root = f"{output_root(spark)}/recovered"
+    publish_tables(spark, root, {"sale_records": write_table(filled, new_version_dir(root), "sale_records")})
+    return recovered
+
+
 def late_loads_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: dated records, those loaded too late for the daily figures, longest delay."""
     return staging_audit.late_loads_by_file(_staging(spark, tables_dir))
@@ -447,6 +460,17 @@ def erase_inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return erasure.erase_inactive_customers(spark, refresh.read_star(spark, tables_dir), f"{root}/star", f"{root}/marts")
 
 
+def export_customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with their purchases as JSON documents; written, then returned."""
+    star_tables = refresh.read_star(spark, tables_dir)
+    return customer_documents.export_customer_documents(spark, star_tables, f"{output_root(spark)}/documents")
+
+
+def repurchase_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: last purchase, number of purchases, and how likely another one is within 90 days."""
+    return win_back.repurchase_probability(*_star(spark, tables_dir, "fact_sales", "dim_customer", "dim_date"))
+
+
 # Incremental merge ------------------------------------------------------------------------
 
 def merge_batch_into_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,6 +484,15 @@ def merge_batch_into_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, star_root, {"dim_customer": STAR_SCHEMAS["dim_customer"]})["dim_customer"]
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all of staging into the warehouse star and bring the six marts up to date; rows and revenue per mart.
+
+    The maintained star and marts lie under the output root, as for ``merge_batch_into_star``.
+    """
+    root = f"{output_root(spark)}/incremental/{location_tag(tables_dir)}"
+    return refresh.incremental_refresh(spark, _staging(spark, tables_dir), tables_dir, root)
+
+
 # Streaming jobs over the sale-record feed -------------------------------------------------
 
 def _records(tables_dir: str) -> str:

@@ -102,6 +102,21 @@ def nightly_refresh(spark: SparkSession, staging: DataFrame, out_root: str) -> D
     return marts_summary(spark, mart_root)
 
 
+def incremental_refresh(spark: SparkSession, batch: DataFrame, base_dir: str, out_root: str) -> DataFrame:
+    """Merge a staging batch into the maintained star, then publish the six marts from it.
+
+    Staging of earlier loads is not needed.  A batch that the star already holds adds
+    nothing, and after a stop between the two steps a rerun publishes the missing marts.
+    Returns rows and revenue per mart.
+    """
+    from salesmart.plans.merge import merge_batch
+
+    star_root, mart_root = f"{out_root}/star", f"{out_root}/marts"
+    merge_batch(spark, batch, base_dir, star_root)
+    publish_marts(read_star(spark, star_root), mart_root)
+    return marts_summary(spark, mart_root)
+
+
 def end_to_end_refresh(spark: SparkSession, exports: DataFrame, out_root: str) -> DataFrame:
     """Raw CSV exports to published marts: quarantining load, star build, mart build.
 

@@ -6,7 +6,8 @@ import pytest
 
 from salesmart import jobs
 from salesmart.plans import (
-    analytics, anomalies, checks, cross_selling, cube, customer_history, erasure, marts, refresh, reports, staging_audit, star, stock)
+    analytics, anomalies, checks, cross_selling, cube, customer_history, email_recovery, erasure, marts, refresh, reports,
+    staging_audit, star, stock)
 from tests.compare import assert_same_rows
 
 UNORDERED = {
@@ -50,6 +51,7 @@ UNORDERED = {
     "staging_total_audit": (jobs.staging_total_audit, staging_audit.STAGING_TOTAL_AUDIT_SQL),
     "build_customer_history": (jobs.build_customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "erase_inactive_customers": (jobs.erase_inactive_customers, erasure.ERASE_INACTIVE_CUSTOMERS_SQL),
+    "recover_missing_emails": (jobs.recover_missing_emails, email_recovery.RECOVERED_EMAILS_SQL),
     "product_affinity": (jobs.product_affinity, cross_selling.PRODUCT_AFFINITY_SQL),
     "sales_cube": (jobs.sales_cube, cube.SALES_CUBE_SQL),
     "stock_cover": (jobs.stock_cover, stock.STOCK_COVER_SQL),

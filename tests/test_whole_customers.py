@@ -113,3 +113,11 @@ def test_repurchases_of_few_sales(spark, sf_small):
         rows = win_back.repurchase_probability(fact, star["dim_customer"], star["dim_date"]).collect()
         assert [r["purchases"] for r in rows] == [len(date_keys)] * bool(date_keys)
         assert all(0 <= r["probability"] <= 1 for r in rows) and probabilities in (None, {r["probability"] for r in rows})
+
+
+def test_odd_tables_give_marts_and_probabilities(spark, odd_dir):
+    summary = {r["mart_name"]: r["row_count"] for r in jobs.incremental_refresh(spark, odd_dir).collect()}
+    assert summary.keys() == set(refresh.MART_TABLES) and all(summary.values())
+    rows = jobs.repurchase_probability(spark, odd_dir).collect()
+    assert rows and len({r["customer_key"] for r in rows}) == len(rows)
+    assert all(0 <= r["probability"] <= 1 and r["last_purchase"] and r["purchases"] > 0 for r in rows)

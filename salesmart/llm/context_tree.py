@@ -5,16 +5,19 @@ preceding bytes keeps a Krichevsky-Trofimov estimate, and context-tree weighting
 mixes the estimates of all depths: each context weighs what it predicts itself
 against what its longer contexts predict, by how well either codes the corpus.
 
-Spark counts byte runs over all training texts.  The most frequent contexts become
-the tree; rarer ones share an estimate under the longest context that is kept.  The
-number of contexts is thus a fixed property of the model, like its depth, and the
-finished table of log probabilities can be sent to every worker.
+The model keeps every context that occurs, so it grows with the corpus.  Spark
+counts byte runs over all texts, adds the tree up from the longest contexts to the
+shortest with one grouping per depth, and mixes the estimates on the way back with
+one join per depth.  The result is a table of runs with the log probability of their
+last byte.  Workers get its most frequent runs, a fixed number; what a text holds of
+all others is joined.  How many are sent changes the speed only, not the scores.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -38,35 +41,37 @@ def _token_hash(word: bytes) -> int:
 _END = _token_hash(b"")
 
 
-def _chunks(texts: list[str | None], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lower-case bytes of texts, each after ``depth`` zero bytes, in pieces of limited size; where each text starts.
+def _byte_runs(texts: list[str | None], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of the lower-case texts, and a zero that ends each: its text's position in the list, and the run.
 
-    The first zero after a text is its end, which the model predicts too.
+    A run is the byte with the ``depth`` bytes before it, nearest first, as one
+    number; zeros stand before a text.  Runs come in pieces of limited size, and
+    long texts are cut.
     """
-    gap, pieces, starts, size = bytes(depth), [], [], 0
-    for text in texts:
-        data = (text or "").encode().lower()
-        starts.append(size + depth)
-        pieces += [gap, data]
-        size += depth + len(data)
-        if size >= _CHUNK:
-            yield np.frombuffer(b"".join([*pieces, gap]), np.uint8), np.array(starts)
-            pieces, starts, size = [], [], 0
-    if starts:
-        yield np.frombuffer(b"".join([*pieces, gap]), np.uint8), np.array(starts)
-
-
-def _byte_runs(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """Each predicted byte with the ``depth`` bytes before it, nearest first, as one number."""
-    runs = np.zeros(len(data) - depth, np.uint64)
+    pieces, owners, held = [], [], 0
+    for position, text in enumerate(texts):
+        data = bytes(depth) + (text or "").encode().lower() + b"\0"
+        for start in range(0, len(data) - depth, _CHUNK):
+            pieces.append(data[start:start + _CHUNK + depth])
+            owners.append(position)
+            held += len(pieces[-1])
+            if held >= _CHUNK:
+                yield _joined_runs(pieces, owners, depth)
+                pieces, owners, held = [], [], 0
+    if pieces:
+        yield _joined_runs(pieces, owners, depth)
+
+
+def _joined_runs(pieces: list[bytes], owners: list[int], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    runs = np.zeros(len(data) - depth, np.int64)
     for back in range(depth + 1):
-        runs |= data[depth - back:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-    # Only the first of the zeros between two texts is predicted.
-    wanted = np.ones(len(runs), bool)
-    for n in range(1, depth):
-        wanted[starts[1:] - depth + n - depth] = False
-        wanted[len(runs) - depth + n] = False
-    return runs[wanted]
+        runs |= data[depth - back:len(data) - back].astype(np.int64) << 8 * back
+    # The first bytes of a piece only serve as context.
+    owner = np.repeat(np.column_stack([np.full(len(owners), -1), owners]).ravel(),
+                      [n for piece in pieces for n in (depth, len(piece) - depth)])[depth:]
+    predicted = owner >= 0
+    return owner[predicted], runs[predicted]
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,22 +79,30 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
 
 
-def corpus_counts(docs: DataFrame, depth: int, text: str = "text") -> DataFrame:
-    """``(kind, key, n)``: how often each run of ``depth + 1`` bytes and each word occurs in all texts."""
+def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
+    """``(kind, key, n)``: how often each run of ``depth + 1`` bytes and each word occurs in the texts to learn from.
+
+    ``docs`` has the columns ``text`` and ``held_out``.  Runs that only held-out texts have are listed with 0.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, words, held = [], [], Counter(), 0
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for data, starts in _chunks(texts, depth):
-                found, n = np.unique(_byte_runs(data, starts, depth), return_counts=True)
-                keys.append(found)
-                counts.append(n)
-                held += len(found)
-                if held > _CHUNK:
-                    merged = _merged(keys, counts)
-                    keys, counts, held = [merged[0]], [merged[1]], 0
-            for value in texts:
-                words.update(lower_byte_words(value))
+            texts, learned = batch.column("text").to_pylist(), ~np.array(batch.column("held_out").to_pylist(), bool)
+            for weight in (0, 1):
+                chosen = [texts[i] for i in np.flatnonzero(learned == weight)]
+                for _, runs in _byte_runs(chosen, depth):
+                    found, n = np.unique(runs, return_counts=True)
+                    keys.append(found)
+                    counts.append(n * weight)
+                    held += len(found)
+                    if held > _CHUNK:
+                        merged = _merged(keys, counts)
+                        keys, counts, held = [merged[0]], [merged[1]], 0
+                        if len(merged[0]) > _CHUNK // 2:
+                            yield _count_batch(_GRAM, *merged)
+                            keys, counts = [], []
+            for i in np.flatnonzero(learned):
+                words.update(lower_byte_words(texts[i]))
                 words[b""] += 1
                 if len(words) > _CHUNK // 4:
                     yield _count_batch(_TOKEN, [_token_hash(w) for w in words], list(words.values()))
@@ -98,7 +111,7 @@ def corpus_counts(docs: DataFrame, depth: int, text: str = "text") -> DataFrame:
             yield _count_batch(_GRAM, *_merged(keys, counts))
         yield _count_batch(_TOKEN, [_token_hash(w) for w in words], list(words.values()))
 
-    return docs.select(text).mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(
+    return docs.select("text", "held_out").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(
         F.sum("n").alias("n"))
 
 
@@ -108,146 +121,152 @@ def _count_batch(kind: int, keys, counts) -> pa.RecordBatch:
                                        pa.array(np.asarray(counts, np.int64))], names=["kind", "key", "n"])
 
 
-def fit_tree(runs: DataFrame, depth: int, max_contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tables of the model from counted byte ``runs (key, n)``, which must be stored.
-
-    The first gives log10 of every byte's probability in every context, the second
-    the next longer context for every context and preceding byte, or 0.
-    """
-    parts = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright(F.col("key").bitwiseAND(
-        F.lit((1 << 8 * (d + 1)) - 1)), 8).alias("context")) for d in range(depth + 1)])
-    by_context = runs.select(F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n",
-                             F.explode(parts).alias("c")).groupBy("c.depth", "c.context", "byte").agg(
-        F.sum("n").alias("n")).checkpoint()
-    # A context is at least as frequent as those that extend it, so what is kept is a tree.
-    kept = by_context.groupBy("depth", "context").agg(F.sum("n").alias("total")).orderBy(
-        F.desc("total"), "depth", "context").limit(max_contexts).select("depth", "context").checkpoint()
-    table = by_context.join(F.broadcast(kept), ["depth", "context"]).toPandas()
-    if table.empty:
-        return np.full((1, 256), -np.log10(256), np.float32), np.zeros(256, np.uint16)
-    names = table["depth"].to_numpy(np.int64) << 8 * depth | table["context"].to_numpy(np.int64)
-    contexts, where = np.unique(names, return_inverse=True)
-    counts = np.zeros((len(contexts), 256))
-    counts[where, table["byte"].to_numpy()] = table["n"].to_numpy()
-    depths, bytes_before = contexts >> 8 * depth, contexts & ((1 << 8 * depth) - 1)
-    longest = np.where(depths > 0, bytes_before >> 8 * np.maximum(depths - 1, 0), 0)
-    shorter = np.maximum(depths - 1, 0)
-    parents = np.searchsorted(contexts, shorter << 8 * depth | bytes_before & ((1 << 8 * shorter) - 1))
-    longer = np.zeros(len(contexts) * 256, np.min_scalar_type(len(contexts)))
-    longer[parents[1:] * 256 + longest[1:]] = np.arange(1, len(contexts))
-    return _weighted(counts, parents, depths, depth), longer
-
-
-def _weighted(counts: np.ndarray, parents: np.ndarray, depths: np.ndarray, depth: int) -> np.ndarray:
-    """log10 probability of every byte in every context by context-tree weighting."""
-    result = np.zeros(counts.shape, np.float32)
-    layers = [np.flatnonzero(depths == d) for d in range(depth + 1)]
-    symbols = np.arange(256)
-    for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, -1).sum(-1)
-        rest = halves.copy()
-        np.subtract.at(rest, parents[1:], halves[1:])
-        own, coded = _log_kt(halves), _log_kt(rest)
-        total = own.copy()
-        for d in range(depth, -1, -1):
-            layer = layers[d]
-            if d < depth:
-                total[layer] = np.logaddexp(own[layer], coded[layer]) - np.log(2)
-            if d:
-                np.add.at(coded, parents[layer], total[layer])
-        stop = np.exp(own - np.log(2) - total)
-        stop[depths == depth] = 1.0
-        one, rest_one = ((x[..., 1] + 0.5) / (x.sum(-1) + 1) for x in (halves, rest))
-        mixed, open_weight = np.zeros_like(stop), np.ones_like(stop)
-        for d, layer in enumerate(layers):
-            if d:
-                mixed[layer], open_weight[layer] = mixed[parents[layer]], open_weight[parents[layer]]
-            mixed[layer] += open_weight[layer] * stop[layer] * one[layer]
-            open_weight[layer] *= 1 - stop[layer]
-        chance = np.clip(mixed + open_weight * rest_one, 1e-12, 1 - 1e-12)[:, symbols >> (8 - bit)]
-        result += np.log10(np.where(symbols >> (7 - bit) & 1, chance, 1 - chance))
-    return result
-
-
-def _log_kt(halves: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov estimator gives to these numbers of zeros and ones."""
-    zeros, ones = halves[..., 0], halves[..., 1]
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Stirling's series for x + 8, taken back to x."""
-    y = x + 8
-    below = x.copy()
+    x = x.cast("double")
+    y, below = x + 8, x
     for n in range(1, 8):
-        below *= x + n
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(below)
-
-
-def log_probabilities(texts: list[str | None], table: np.ndarray, longer: np.ndarray, depth: int) -> list[float]:
-    """log10 probability of each whole text in lower case, its end included."""
-    scores: list[float] = []
-    for data, starts in _chunks(texts, depth):
-        node, going = np.zeros(len(data) - depth, np.int64), np.ones(len(data) - depth, bool)
-        for back in range(1, depth + 1):
-            following = longer[node * 256 + data[depth - back:len(data) - back]]
-            going &= following > 0
-            np.copyto(node, following, where=going)
-        sums = np.concatenate([[0.0], np.cumsum(table[node, data[depth:]], dtype=float)])
-        ends = np.append(starts[1:] - depth, len(data) - depth)
-        scores += (sums[ends + 1 - depth] - sums[starts - depth]).tolist()
-    return scores
-
-
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_contexts: int = 16_384,
+        below = below * (x + n)
+    return (y - 0.5) * F.log(y) - y + 0.5 * log(2 * pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(below)
+
+
+def _log_estimate(zeros: Column, ones: Column) -> Column:
+    """Log probability that the Krichevsky-Trofimov estimator gives to a sequence with these numbers of zeros and ones."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - log(pi)
+
+
+def _decisions(runs: DataFrame) -> DataFrame:
+    """``key, n, node, bit``: the eight decisions of each run's byte.
+
+    A node is a context followed by a one and the bits of the byte decided so far, in its last eight bits.
+    """
+    byte = F.col("key").bitwiseAND(F.lit(255))
+    context = F.col("key") - byte
+    steps = [F.struct((context + F.shiftright(byte + 256, 8 - i)).alias("node"),
+                      F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)]
+    return runs.select("key", "n", F.inline(F.array(*steps)))
+
+
+def run_probabilities(runs: DataFrame, depth: int) -> DataFrame:
+    """``key, n, log_p``: log10 probability of the last byte of every run ``(key, n)`` after the bytes before it.
+
+    ``runs`` must be stored.  Where no text to learn from has a context, the longest
+    one that it has decides in its place.
+    """
+    zeros, ones = F.col("zeros"), F.col("ones")
+    level = _decisions(runs).groupBy("node").agg(
+        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones")).select(
+        "*", _log_estimate(zeros, ones).alias("coded"), F.lit(1.0).alias("own")).checkpoint()
+    levels = [level]
+    for d in range(depth - 1, -1, -1):
+        shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
+        level = level.groupBy(shorter.alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("longer")).withColumn(
+            "estimate", _log_estimate(zeros, ones)).select(
+            "node", "zeros", "ones",
+            (F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("longer")))) - log(2)).alias("coded"),
+            (1 / (1 + F.exp(F.col("longer") - F.col("estimate")))).alias("own")).checkpoint()
+        levels.append(level)
+
+    # mixed: what the contexts so far add; open: the weight left to longer ones; last: the longest known one's estimate.
+    seen, estimate = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+    found = None
+    for d, level in enumerate(reversed(levels)):
+        if found is None:
+            level = level.withColumns({"mixed": F.lit(0.0), "open": F.lit(1.0), "last": F.lit(0.5)})
+        else:
+            shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1))
+            level = level.withColumn("shorter", shorter).join(found.withColumnRenamed("node", "shorter"), "shorter")
+        found = level.select(
+            "node", F.when(seen, F.col("mixed") + F.col("open") * F.col("own") * estimate).otherwise(F.col("mixed")).alias("mixed"),
+            F.when(seen, F.col("open") * (1 - F.col("own"))).otherwise(F.col("open")).alias("open"),
+            F.when(seen, estimate).otherwise(F.col("last")).alias("last"))
+    one = F.col("mixed") + F.col("open") * F.col("last")
+    return _decisions(runs).join(found.select("node", one.alias("one")), "node").groupBy("key").agg(
+        F.first("n").alias("n"),
+        F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log_p"))
+
+
+def _most_frequent(runs: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the ``runs``, by count; runs of similar counts are taken or left together."""
+    size = F.floor(8 * F.log2(F.col("n") + 1.0))
+    sizes = runs.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()  # at most 8 * 64 rows
+    taken, least = 0, float("inf")
+    for row in sizes:
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["size"]
+    return runs.where(size >= F.lit(least))
+
+
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: int = 1 << 20,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for every row.
 
     The models learn from all rows where ``held_out`` is false or null.  ``score``
     is the context tree's log10 probability of the whole lower-case text and its
     end.  ``base_score`` is that of a word model with one added to every count;
-    the end of a text counts as a word.  Null texts are empty ones.
+    the end of a text counts as a word.  Null texts are empty ones.  Repeated rows
+    are learned and scored one by one.  An empty table gives no rows; if all rows are
+    held out, every byte has the probability 1/256.  ``depth`` is at most 6.
+    ``sent_runs`` bounds what is broadcast, at 16 bytes a run.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"))
-    counts = corpus_counts(rows.where(~F.col("held_out")), depth).checkpoint()
-    table, longer = fit_tree(counts.where(F.col("kind") == _GRAM), depth, max_contexts)
+    counts = corpus_counts(rows, depth).checkpoint()
+    runs = run_probabilities(counts.where(F.col("kind") == _GRAM).select("key", "n"), depth).checkpoint()
     words = counts.where(F.col("kind") == _TOKEN).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.where(F.col("n") >= max(1.0, _COMMON_SHARE * total)).toPandas()
-    model = spark.sparkContext.broadcast((table, longer, dict(zip(common["key"].tolist(), np.log10(common["n"] + 1.0).tolist()))))
+    sent = _most_frequent(runs, sent_runs).select("key", "log_p").toPandas().sort_values("key")
+    # A last key above all runs, so that every search ends within the table.
+    model = spark.sparkContext.broadcast((
+        np.append(sent["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(sent["log_p"].to_numpy(float), 0.0),
+        dict(zip(common["key"].tolist(), np.log10(common["n"] + 1.0).tolist()))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, longer, known = model.value
+        keys, logs, known = model.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
             sizes, found, sums, others = [], [], [], []
             for value in texts:
                 hashes = [*map(_token_hash, lower_byte_words(value)), _END]
-                logs = [known[h] for h in hashes if h in known]
+                word_logs = [known[h] for h in hashes if h in known]
                 sizes.append(len(hashes))
-                found.append(len(logs))
-                sums.append(sum(logs))
+                found.append(len(word_logs))
+                sums.append(sum(word_logs))
                 others.append([h for h in hashes if h not in known])
+            scores, owners, rare = np.zeros(len(texts)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for owner, runs in _byte_runs(texts, depth):
+                where = np.searchsorted(keys, runs)
+                missing = keys[where] != runs
+                scores += np.bincount(owner, np.where(missing, 0.0, logs[where]), len(texts))
+                owners.append(owner[missing])
+                rare.append(runs[missing])
+            ends = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1))
             columns = [pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(sums, pa.float64()),
-                       pa.array(others, pa.list_(pa.int64())),
-                       pa.array(log_probabilities(texts, table, longer, depth), pa.float64()),
+                       pa.array(others, pa.list_(pa.int64())), pa.array(scores),
+                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare))),
                        pa.array([len((t or "").encode()) + 1 for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), *columns],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare", "score", "n_bytes"])
+                names=["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare_words", "score", "rare_runs", "n_bytes"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, log_sum double, "
-                                    "rare array<long>, score double, n_bytes long").withColumn(
+                                    "rare_words array<long>, score double, rare_runs array<long>, n_bytes long").withColumn(
         "row", F.monotonically_increasing_id()).checkpoint()
-    rare = found.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
+    more_words = found.select("row", F.explode("rare_words").alias("key")).join(words, "key").groupBy("row").agg(
         F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
-    return found.drop("rare").join(rare, "row", "left").select(
+    more_runs = found.select("row", F.explode("rare_runs").alias("key")).join(runs, "key").groupBy("row").agg(
+        F.sum("log_p").alias("more_score"))
+    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
+    return found.drop("rare_words", "rare_runs").join(more_words, "row", "left").join(more_runs, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_sum") + F.coalesce("more_logs", F.lit(0.0))
          - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+        score.alias("score"), (-score * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))

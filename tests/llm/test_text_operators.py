@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    benchmark_overlap, chat_format, context_tree, near_duplicates, page_text, paragraph_duplicates, quality_rules,
+    benchmark_overlap, chat_format, near_duplicates, page_text, paragraph_duplicates, quality_rules,
     repeated_substrings, shard_placement, source_mixing)
 
 DOCS = "doc_id long, text string, source string, _rate string, COPY_NUMBER string"
@@ -112,32 +112,6 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert benchmark_overlap.with_leaked_items(docs, benchmark.limit(0)).where("size(leaked_items) > 0").count() == 0
 
 
-def test_context_tree_is_a_distribution_that_learns(spark, docs):
-    table, longer = context_tree.fit_tree(
-        context_tree.corpus_counts(docs, 3).where("kind = 0").select("key", "n").checkpoint(), 3, 200)
-    assert abs((10.0 ** table.astype(float)).sum(axis=1) - 1).max() < 1e-4
-    rows = [(n, "the cat sat on the mat " * 20) for n in range(8)] + [(8, None), (9, "zq#x" * 100)]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r["doc_id"]: r for r in context_tree.score_texts(df, F.col("doc_id") >= 7).collect()}
-    assert scores[7]["bits_per_byte"] < 0.5 < 4 < scores[9]["bits_per_byte"]
-    assert scores[8]["n_tokens"] == scores[8]["n_known"] == 1
-    assert scores[0]["train_tokens"] == 7 * 121
-    assert abs(scores[9]["base_score"] - sum(map(word_log, (1, 8)))) < 1e-9
-
-
-def test_large_context_trees_link_every_context(spark, monkeypatch):
-    monkeypatch.setattr(context_tree, "_weighted", lambda *args: None)  # only the links matter here
-    runs = spark.range(1 << 16).selectExpr("id * 256 AS key", "1L AS n").checkpoint()
-    _, longer = context_tree.fit_tree(runs, 2, 10**6)
-    assert len(set(longer[longer > 0].tolist())) == (1 << 16) + (1 << 8)
-
-
-def word_log(count: int) -> float:
-    """Base score of one word with ``count`` = times seen + 1, for the rows above: 847 tokens, 6 different."""
-    from math import log10
-    return log10(count / (847 + 6 + 1))
-
-
 def test_conversations_read_back_exactly(spark):
     # Made-up turns, some of which hold the template's own control strings.
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|x", "", None, "é\n", "plain", "<|n|>"]

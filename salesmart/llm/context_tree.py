@@ -15,6 +15,7 @@ all others is joined.  How many are sent changes the speed only, not the scores.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from math import log, pi
@@ -34,6 +35,14 @@ _GRAM, _TOKEN = 0, 1
 _COMMON_SHARE = 1e-5
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to the session's checkpoint folder as a table, which takes a third of a checkpoint's space."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/context-tree-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _token_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
@@ -154,18 +163,18 @@ def run_probabilities(runs: DataFrame, depth: int) -> DataFrame:
     one that it has decides in its place.
     """
     zeros, ones = F.col("zeros"), F.col("ones")
-    level = _decisions(runs).groupBy("node").agg(
-        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones")).select(
-        "*", _log_estimate(zeros, ones).alias("coded"), F.lit(1.0).alias("own")).checkpoint()
+    level = _stored(_decisions(runs).groupBy("node").agg(
+        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))).select(
+        "*", _log_estimate(zeros, ones).alias("coded"), F.lit(1.0).alias("own"))
     levels = [level]
     for d in range(depth - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
-        level = level.groupBy(shorter.alias("node")).agg(
+        level = _stored(level.groupBy(shorter.alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("longer")).withColumn(
             "estimate", _log_estimate(zeros, ones)).select(
             "node", "zeros", "ones",
             (F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("longer")))) - log(2)).alias("coded"),
-            (1 / (1 + F.exp(F.col("longer") - F.col("estimate")))).alias("own")).checkpoint()
+            (1 / (1 + F.exp(F.col("longer") - F.col("estimate")))).alias("own")))
         levels.append(level)
 
     # mixed: what the contexts so far add; open: the weight left to longer ones; last: the longest known one's estimate.
@@ -200,7 +209,7 @@ def _most_frequent(runs: DataFrame, most: int) -> DataFrame:
     return runs.where(size >= F.lit(least))
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: int = 1 << 20,
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: int = 1 << 19,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for every row.
 
@@ -213,19 +222,19 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: in
     ``sent_runs`` bounds what is broadcast, at 16 bytes a run.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"))
-    counts = corpus_counts(rows, depth).checkpoint()
-    runs = run_probabilities(counts.where(F.col("kind") == _GRAM).select("key", "n"), depth).checkpoint()
+    counts = _stored(corpus_counts(rows, depth))
+    runs = _stored(run_probabilities(counts.where(F.col("kind") == _GRAM).select("key", "n"), depth))
     words = counts.where(F.col("kind") == _TOKEN).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.where(F.col("n") >= max(1.0, _COMMON_SHARE * total)).toPandas()
-    sent = _most_frequent(runs, sent_runs).select("key", "log_p").toPandas().sort_values("key")
+    common = words.where(F.col("n") >= max(1.0, _COMMON_SHARE * total)).select("key", F.log10(F.col("n") + 1.0)).toArrow()
+    sent = _most_frequent(runs, sent_runs).select("key", "log_p").toArrow()
     # A last key above all runs, so that every search ends within the table.
+    keys = np.append(sent["key"].to_numpy(), np.iinfo(np.int64).max)
+    order = np.argsort(keys)
     model = spark.sparkContext.broadcast((
-        np.append(sent["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(sent["log_p"].to_numpy(float), 0.0),
-        dict(zip(common["key"].tolist(), np.log10(common["n"] + 1.0).tolist()))))
+        keys[order], np.append(sent["log_p"].to_numpy(), 0.0)[order], dict(zip(*(c.to_pylist() for c in common.columns)))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, logs, known = model.value
@@ -241,9 +250,11 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: in
                 others.append([h for h in hashes if h not in known])
             scores, owners, rare = np.zeros(len(texts)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for owner, runs in _byte_runs(texts, depth):
-                where = np.searchsorted(keys, runs)
-                missing = keys[where] != runs
-                scores += np.bincount(owner, np.where(missing, 0.0, logs[where]), len(texts))
+                different, which = np.unique(runs, return_inverse=True)
+                where = np.searchsorted(keys, different)
+                unsent = keys[where] != different
+                scores += np.bincount(owner, np.where(unsent, 0.0, logs[where])[which], len(texts))
+                missing = unsent[which]
                 owners.append(owner[missing])
                 rare.append(runs[missing])
             ends = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1))
@@ -256,9 +267,9 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, sent_runs: in
                 names=["doc_id", "held_out", "n_tokens", "n_known", "log_sum", "rare_words", "score", "rare_runs", "n_bytes"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, log_sum double, "
+    found = _stored(rows.mapInArrow(scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, log_sum double, "
                                     "rare_words array<long>, score double, rare_runs array<long>, n_bytes long").withColumn(
-        "row", F.monotonically_increasing_id()).checkpoint()
+        "row", F.monotonically_increasing_id()))
     more_words = found.select("row", F.explode("rare_words").alias("key")).join(words, "key").groupBy("row").agg(
         F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     more_runs = found.select("row", F.explode("rare_runs").alias("key")).join(runs, "key").groupBy("row").agg(

@@ -145,55 +145,74 @@ def _log_estimate(zeros: Column, ones: Column) -> Column:
 
 
 def _decisions(runs: DataFrame) -> DataFrame:
-    """``key, n, node, bit``: the eight decisions of each run's byte.
+    """``context, node, zeros, ones``: how each of the eight decisions about a byte went in its context.
 
     A node is a context followed by a one and the bits of the byte decided so far, in its last eight bits.
     """
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    context = F.col("key") - byte
-    steps = [F.struct((context + F.shiftright(byte + 256, 8 - i)).alias("node"),
-                      F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)]
-    return runs.select("key", "n", F.inline(F.array(*steps)))
-
-
-def run_probabilities(runs: DataFrame, depth: int) -> DataFrame:
-    """``key, n, log_p``: log10 probability of the last byte of every run ``(key, n)`` after the bytes before it.
-
-    ``runs`` must be stored.  Where no text to learn from has a context, the longest
-    one that it has decides in its place.
-    """
+    byte, context = F.col("key").bitwiseAND(F.lit(255)), F.col("context")
+    bits = [F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1)) for i in range(8)]
+    steps = [F.struct((F.shiftleft(context, 8) + F.shiftright(byte + 256, 8 - i)).alias("node"),
+                      (F.col("n") * (1 - bit)).alias("zeros"), (F.col("n") * bit).alias("ones")) for i, bit in enumerate(bits)]
+    # Once the runs lie together by context, at most 256 each, their nodes add up without another shuffle.
+    return runs.select(F.shiftright("key", 8).alias("context"), "key", "n").repartition("context").select(
+        "context", F.inline(F.array(*steps))).groupBy("context", "node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+
+
+def _weighted_levels(runs: DataFrame, depth: int) -> list[DataFrame]:
+    """For contexts of no bytes up to ``depth``: ``node, zeros, ones`` and its ``own`` weight against longer contexts."""
     zeros, ones = F.col("zeros"), F.col("ones")
-    level = _stored(_decisions(runs).groupBy("node").agg(
-        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))).select(
-        "*", _log_estimate(zeros, ones).alias("coded"), F.lit(1.0).alias("own"))
+    level = _stored(_decisions(runs).drop("context")).select("*", _log_estimate(zeros, ones).alias("coded"), F.lit(1.0).alias("own"))
     levels = [level]
+    estimate, longer = F.col("estimate"), F.col("longer")
     for d in range(depth - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
         level = _stored(level.groupBy(shorter.alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("longer")).withColumn(
             "estimate", _log_estimate(zeros, ones)).select(
             "node", "zeros", "ones",
-            (F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("longer")))) - log(2)).alias("coded"),
-            (1 / (1 + F.exp(F.col("longer") - F.col("estimate")))).alias("own")))
-        levels.append(level)
+            (F.greatest(estimate, longer) + F.log1p(F.exp(-F.abs(estimate - longer))) - log(2)).alias("coded"),
+            (1 / (1 + F.exp(longer - estimate))).alias("own")))
+        levels.insert(0, level)
+    return levels
 
-    # mixed: what the contexts so far add; open: the weight left to longer ones; last: the longest known one's estimate.
-    seen, estimate = zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)
+
+def run_probabilities(runs: DataFrame, depth: int) -> DataFrame:
+    """``key, n, log_p``: log10 probability of the last byte of every run ``(key, n)`` after the bytes before it.
+
+    Where no text to learn from has a context, the longest one that it has decides
+    in its place.  Bytes that differ from a given one in the last bit are listed too.
+    """
+    zeros, ones = F.col("zeros"), F.col("ones")
     found = None
-    for d, level in enumerate(reversed(levels)):
+    for d, level in enumerate(_weighted_levels(runs, depth)):
+        # mixed: what the contexts so far add; open: the weight left to longer ones; last: the longest known one's estimate.
+        level = level.select("node", "own", F.when(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1)).alias("estimate"),
+                             *(["zeros", "ones"] if d == depth else []))
         if found is None:
             level = level.withColumns({"mixed": F.lit(0.0), "open": F.lit(1.0), "last": F.lit(0.5)})
         else:
             shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1))
-            level = level.withColumn("shorter", shorter).join(found.withColumnRenamed("node", "shorter"), "shorter")
-        found = level.select(
-            "node", F.when(seen, F.col("mixed") + F.col("open") * F.col("own") * estimate).otherwise(F.col("mixed")).alias("mixed"),
-            F.when(seen, F.col("open") * (1 - F.col("own"))).otherwise(F.col("open")).alias("open"),
-            F.when(seen, estimate).otherwise(F.col("last")).alias("last"))
-    one = F.col("mixed") + F.col("open") * F.col("last")
-    return _decisions(runs).join(found.select("node", one.alias("one")), "node").groupBy("key").agg(
-        F.first("n").alias("n"),
-        F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log_p"))
+            level = level.withColumn("shorter", shorter).join(found.withColumnRenamed("node", "shorter"), "shorter").drop("shorter")
+        seen = F.col("estimate").isNotNull()
+        found = level.withColumns({
+            "mixed": F.when(seen, F.col("mixed") + F.col("open") * F.col("own") * F.col("estimate")).otherwise(F.col("mixed")),
+            "open": F.when(seen, F.col("open") * (1 - F.col("own"))).otherwise(F.col("open")),
+            "last": F.coalesce("estimate", "last")}).drop("own", "estimate")
+
+    # A context has at most 255 nodes.  Those of the eighth decision lead to two bytes each.
+    place = F.col("node").bitwiseAND(F.lit(255)).cast("int")
+    contexts = found.select(F.shiftright("node", 8).alias("context"), place.alias("place"), "zeros", "ones",
+                            (F.col("mixed") + F.col("open") * F.col("last")).alias("one")).groupBy("context").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "one"))).alias("chances"),
+        F.collect_list(F.when(F.col("place") >= 128, F.struct("place", "zeros", "ones"))).alias("ends"))
+    last = contexts.select("context", "chances", F.inline("ends")).select("context", "chances", F.inline(F.array(
+        F.struct((F.col("place") * 2).alias("path"), zeros.alias("n")), F.struct((F.col("place") * 2 + 1).alias("path"), ones.alias("n")))))
+    log_p = F.lit(0.0)
+    for i in range(8):
+        one = F.element_at("chances", F.shiftright("path", 8 - i))
+        log_p += F.log10(F.when(F.shiftright("path", 7 - i).bitwiseAND(F.lit(1)) == 1, one).otherwise(1 - one))
+    return last.select((F.shiftleft("context", 8) + F.col("path") - 256).alias("key"), "n", log_p.alias("log_p"))
 
 
 def _most_frequent(runs: DataFrame, most: int) -> DataFrame:

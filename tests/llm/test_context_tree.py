@@ -85,7 +85,8 @@ def test_every_context_of_the_corpus_is_kept_and_predicts_a_distribution(spark):
     rows = spark.createDataFrame([*seen.items(), *((c << 8 | b, 0) for c in contexts for b in range(256))], "key long, n long")
     runs = rows.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     found = context_tree.run_probabilities(runs, 3).checkpoint()
-    assert found.count() == runs.count()
+    assert runs.exceptAll(found.select("key", "n")).count() == 0
+    assert found.select("key").distinct().count() == found.count()
     sums = found.where(F.shiftright("key", 8).isin(contexts)).groupBy(F.shiftright("key", 8)).agg(
         F.sum(F.pow(F.lit(10.0), "log_p")).alias("p")).collect()
     assert len(sums) == len(contexts)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.functions.dates import parse_us_date
+from salesmart.operators.relational import dense_row_ids
 from salesmart.plans import customer_documents, email_recovery, marts, refresh, win_back
 from salesmart.schemas import STAGING
 from salesmart.sources.tables import output_root
@@ -70,6 +71,15 @@ def test_documents_hold_every_purchase_once(spark, sf_small, per_document):
     assert found == wanted
 
 
+def test_only_customers_with_many_purchases_are_numbered(spark, sf_small, monkeypatch):
+    """Sales of customers with one document take a single shuffle; only the others are sorted across tasks."""
+    star, numbered = refresh.read_star(spark, sf_small), []
+    monkeypatch.setattr(customer_documents, "dense_row_ids", lambda df, **names: numbered.append(df) or dense_row_ids(df, **names))
+    customer_documents.customer_documents(star, 50)
+    sales = Counter(r[0] for r in star["fact_sales"].select("customer_key").collect() if r[0] is not None)
+    assert numbered[0].count() == sum(n for n in sales.values() if n > 50) < sum(sales.values())
+
+
 def test_written_documents_read_back(spark, odd_dir):
     star = refresh.read_star(spark, odd_dir)
     for _ in range(2):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
-from salesmart.plans import star
+from salesmart.plans import cube, star
 from salesmart.schemas import STAGING
+from tests.compare import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -60,3 +61,11 @@ def test_skew_split_join_equals_plain_join(spark):
                          .collect()), key=str)
         want = sorted(map(tuple, big.join(small, "k", how).select("k", "v", "attr").collect()), key=str)
         assert got == want
+
+
+def test_cube_tasks_grow_with_the_sales(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(cube, "SALES_PER_TASK", 500)
+    found = jobs.sales_cube(spark, sf_small)
+    assert "RepartitionByExpression [customer_key" in (plan := found._jdf.queryExecution().analyzed().toString())
+    assert {line.rsplit(", ", 1)[1] for line in plan.splitlines() if "RepartitionByExpression" in line} == {"8"}
+    assert_same_rows(found, sf_small, cube.SALES_CUBE_SQL)
